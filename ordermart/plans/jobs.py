@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.plans import dimensions as dims
-from ordermart.plans import metrics, summaries
+from ordermart.plans import gates, metrics, profiling, summaries
 from ordermart.plans.model import OrderModel
 from ordermart.session import warehouse_root
 from ordermart.sources.snapshots import store
@@ -241,3 +241,178 @@ def approx_delivery_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
     return metrics.approx_delivery_quantiles(model_of(spark, source_dir).delivery_with_state)
 
 
+
+
+# ---------------------------------------------------------------- profiling
+
+def _raw_dict(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return RawTables(spark, source_dir).as_dict()
+
+
+def table_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.table_sizes(_raw_dict(spark, source_dir))
+
+
+def key_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.key_uniqueness(_raw_dict(spark, source_dir))
+
+
+def identity_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.identity_ratio(RawTables(spark, source_dir).customers)
+
+
+def items_per_order_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.group_size_histogram(RawTables(spark, source_dir).order_items, "order_id")
+
+
+def orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.orphan_counts(_raw_dict(spark, source_dir))
+
+
+def join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.join_fanout(RawTables(spark, source_dir).geolocation, "geolocation_zip_code_prefix")
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.null_profile(_raw_dict(spark, source_dir))
+
+
+def date_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.date_coverage(RawTables(spark, source_dir).shop_orders)
+
+
+def rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return profiling.rule_violations(raw.order_items, raw.shop_orders)
+
+
+def payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.payment_mix(RawTables(spark, source_dir).order_payments)
+
+
+def review_score_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.value_distribution(RawTables(spark, source_dir).order_reviews, "review_score")
+
+
+def amount_match_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return profiling.amount_match_summary(raw.order_items, raw.order_payments)
+
+
+def top_amount_mismatches(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return profiling.top_amount_mismatches(raw.order_items, raw.order_payments, k)
+
+
+def amount_gap_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return profiling.amount_gap_buckets(raw.order_items, raw.order_payments)
+
+
+def key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return profiling.key_coverage(raw.order_items, raw.order_payments, "order_id")
+
+
+def duplicate_keys(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return profiling.duplicate_keys(RawTables(spark, source_dir).order_reviews, "review_id", k)
+
+
+def duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.duplicate_rows(RawTables(spark, source_dir).order_reviews, "review_id")
+
+
+def lookup_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return profiling.lookup_coverage(raw.products, raw.category_translation)
+
+
+def orders_without_items_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return profiling.childless_breakdown(raw.shop_orders, raw.order_items, "order_id", "order_status")
+
+
+def orders_without_payment_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return profiling.childless_breakdown(raw.shop_orders, raw.order_payments, "order_id", "order_status")
+
+
+def payments_without_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return profiling.payments_without_items(raw.shop_orders, raw.order_items, raw.order_payments)
+
+
+def unpaid_orders_with_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return profiling.unpaid_orders_with_items(raw.order_items, raw.order_payments)
+
+
+def join_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return profiling.join_audit(raw.order_items, raw.order_reviews, "order_id")
+
+
+# ---------------------------------------------------------------- gates and audits
+
+def key_uniqueness_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gates.key_uniqueness_check(model_of(spark, source_dir).detail_tables())
+
+
+def foreign_key_null_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gates.foreign_key_null_check(model_of(spark, source_dir).detail_tables())
+
+
+def scd2_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gates.scd2_integrity_check(model_of(spark, source_dir).dim_seller)
+
+
+def calendar_bounds_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model_of(spark, source_dir)
+    return gates.calendar_bounds_check(m.dim_date, m.calendar_start, m.calendar_end)
+
+
+def status_distribution_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model_of(spark, source_dir)
+    return gates.status_distribution_check(m.raw("shop_orders"), m.fact_delivery)
+
+
+def flag_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model_of(spark, source_dir)
+    return gates.flag_audit(m.fact_delivery, m.fact_payment, m.fact_review)
+
+
+def upper_tables(m: OrderModel) -> dict[str, DataFrame]:
+    """The tables the cross-layer checks compare, as their builders define them."""
+    return {
+        "fact_order_item": m.fact_order_item,
+        "fact_payment": m.fact_payment,
+        "fact_delivery": m.fact_delivery,
+        "summary_trade_daily": m.trade_daily,
+        "summary_payment_daily": m.payment_daily,
+        "summary_user": m.user_summary,
+        "summary_product": m.product_summary,
+        "metric_repurchase": metrics.repurchase_report(m.raw("shop_orders"), m.raw("customers")),
+        "products": m.raw("products"),
+    }
+
+
+def layer_conservation_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gates.layer_conservation_check(upper_tables(model_of(spark, source_dir)))
+
+
+def amount_identity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model_of(spark, source_dir)
+    return gates.amount_identity_check(m.trade_daily, m.payment_daily)
+
+
+def metric_completeness_check(spark: SparkSession, source_dir: str, segments: int = 8) -> DataFrame:
+    m = model_of(spark, source_dir)
+    orders, customers = m.raw("shop_orders"), m.raw("customers")
+    return gates.metric_completeness_check(
+        orders, customers, metrics.rolling_repurchase(orders, customers), metrics.rfm_segments(m.user_summary),
+        metrics.cohort_retention(orders, customers), segments)
+
+
+def order_count_grain_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model_of(spark, source_dir)
+    return gates.order_count_grain_diff(m.fact_order_item, m.fact_delivery)
