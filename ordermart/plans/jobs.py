@@ -8,10 +8,12 @@ date (the day after the last purchase day) under the warehouse root of the sessi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ordermart.plans import dimensions as dims
-from ordermart.plans import gates, metrics, profiling, summaries
+from ordermart.operators.checks import Expectation, expect_metrics, union_reports
+from ordermart.plans import gates, layers, metrics, profiling, summaries
 from ordermart.plans.model import OrderModel
 from ordermart.session import warehouse_root
 from ordermart.sources.snapshots import store
@@ -416,3 +418,95 @@ def metric_completeness_check(spark: SparkSession, source_dir: str, segments: in
 def order_count_grain_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     m = model_of(spark, source_dir)
     return gates.order_count_grain_diff(m.fact_order_item, m.fact_delivery)
+
+
+# ---------------------------------------------------------------- layer builds
+
+def build_detail_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the nine detail tables for the batch date; report stored row counts."""
+    m = model_of(spark, source_dir)
+    _, counts = layers.build_detail_layer(m, warehouse_root(spark, source_dir), m.anchor)
+    return counts
+
+
+def _stored_detail(spark: SparkSession, source_dir: str, m: OrderModel) -> dict[str, DataFrame]:
+    root = warehouse_root(spark, source_dir)
+    detail, _ = layers.build_detail_layer(m, root, m.anchor)
+    return detail
+
+
+def build_summary_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the detail layer, then the four summaries computed from it."""
+    m = model_of(spark, source_dir)
+    detail = _stored_detail(spark, source_dir, m)
+    _, counts = layers.build_summary_layer(detail, m.anchor, warehouse_root(spark, source_dir), m.anchor)
+    return counts
+
+
+def build_metric_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write detail and summary layers, then the four metric reports."""
+    m = model_of(spark, source_dir)
+    root = warehouse_root(spark, source_dir)
+    detail = _stored_detail(spark, source_dir, m)
+    summary, _ = layers.build_summary_layer(detail, m.anchor, root, m.anchor)
+    _, counts = layers.build_metric_layer(summary, m.raw("shop_orders"), m.raw("customers"), root, m.anchor)
+    return counts
+
+
+def golden_value_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Detail-layer aggregates against values computed from the raw tables by a
+    separate route: row counts exactly, money within 0.01; a NULL actual fails."""
+    m = model_of(spark, source_dir)
+    raw_orders = m.raw("shop_orders").join(m.raw("customers").select("customer_id"), "customer_id")
+    raw_pay = m.raw("order_payments").join(raw_orders.select("order_id"), "order_id")
+    raw_items = m.raw("order_items").dropDuplicates().join(raw_orders.select("order_id", "order_status"), "order_id")
+    frozen = {
+        "delivery_rows": raw_orders.count(),
+        "payment_rows": raw_pay.count(),
+        "payment_flow": float(raw_pay.agg(F.coalesce(F.sum("payment_value"), F.lit(0))).first()[0]),
+        "delivered_item_value": float(raw_items.filter(F.col("order_status") == "delivered").agg(
+            F.coalesce(F.sum(F.col("price") + F.col("freight_value")), F.lit(0))).first()[0]),
+    }
+    return union_reports([
+        expect_metrics(m.fact_delivery, [Expectation("fact_delivery_rows", F.count(F.lit(1)), frozen["delivery_rows"])]),
+        expect_metrics(m.fact_payment, [
+            Expectation("fact_payment_rows", F.count(F.lit(1)), frozen["payment_rows"]),
+            Expectation("payment_flow", F.sum("payment_value"), frozen["payment_flow"], 0.01)]),
+        expect_metrics(m.fact_order_item, [
+            Expectation("delivered_item_value", F.sum(F.when(F.col("order_status") == "delivered",
+                                                            F.col("item_price") + F.col("freight_value"))),
+                        frozen["delivered_item_value"], 0.01)]),
+    ])
+
+
+def detail_layer_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every detail-layer gate in one report: keys, foreign keys, seller history,
+    calendar bounds, per-status order counts, and values against the raw tables."""
+    m = model_of(spark, source_dir)
+    detail = m.detail_tables()
+    status = gates.status_distribution_check(m.raw("shop_orders"), m.fact_delivery).select(
+        F.concat(F.lit("status_count_"), F.coalesce("order_status", F.lit("NULL"))).alias("check"),
+        F.col("fact_cnt").cast("double").alias("actual"), F.col("raw_cnt").cast("double").alias("expected"), "passed")
+    return union_reports([
+        gates.key_uniqueness_check(detail),
+        gates.foreign_key_null_check(detail),
+        gates.scd2_integrity_check(m.dim_seller),
+        gates.calendar_bounds_check(m.dim_date, m.calendar_start, m.calendar_end),
+        status,
+        golden_value_checks(spark, source_dir),
+    ])
+
+
+def upper_layer_checks(spark: SparkSession, source_dir: str, segments: int = 8) -> DataFrame:
+    """Summary and metric gates in one report: conservation across layers, the two
+    money identities and metric completeness."""
+    m = model_of(spark, source_dir)
+    cons = gates.layer_conservation_check(upper_tables(m))
+    cons_rows = cons.select(F.concat_ws(":", "measure", "table_name").alias("check"), F.col("value").alias("actual"),
+                            F.max(F.when(F.col("passed"), F.col("value"))).over(
+                                Window.partitionBy("measure")).alias("expected"), "passed")
+    return union_reports([
+        cons_rows,
+        gates.amount_identity_check(m.trade_daily, m.payment_daily),
+        metric_completeness_check(spark, source_dir, segments),
+    ])
