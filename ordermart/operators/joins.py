@@ -69,15 +69,17 @@ def hot_keys(df: DataFrame, on: Sequence[str], share: float | None = None,
 
 def skew_join(big: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner",
               buckets: int | None = None, max_bytes: int = BROADCAST_BYTES,
-              hot: list[tuple] | None = None) -> DataFrame:
+              hot: list[tuple] | None = None, other_rows: int | None = None) -> DataFrame:
     """Equi-join `big` to `other` on `on` ('inner' or 'left', `big` on the left).
 
-    Broadcasts `other` when it is proven small. Otherwise salts the hot keys of
-    `big` over `buckets` buckets and copies their `other` rows to every bucket."""
+    Broadcasts `other` when it is proven small (by `other_rows` when the caller
+    already knows the count, else by a bounded count). Otherwise salts the hot keys
+    of `big` over `buckets` buckets and copies their `other` rows to every bucket."""
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
     on = list(on)
-    if fits_broadcast(other, max_bytes):
+    small = (other_rows <= row_limit(other, max_bytes)) if other_rows is not None else fits_broadcast(other, max_bytes)
+    if small:
         return big.join(F.broadcast(other), on, how)
     spark = big.sparkSession
     hot = hot_keys(big, on) if hot is None else hot
@@ -104,12 +106,12 @@ def skew_join(big: DataFrame, other: DataFrame, on: Sequence[str], how: str = "i
 
 def point_in_time_join(fact: DataFrame, versions: DataFrame, on: Sequence[str], at: str | Column,
                        start: str = "effective_start_date", end: str = "effective_end_date",
-                       max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+                       max_bytes: int = BROADCAST_BYTES, versions_rows: int | None = None) -> DataFrame:
     """Match each fact row to the version of its key in force on day `at`:
     start <= at and (end is NULL or at < end). Rows with no version drop out."""
     at_col = F.col(at) if isinstance(at, str) else at
     fact = fact.withColumn("_pit_at", at_col)
-    joined = skew_join(fact, versions, on, "inner", max_bytes=max_bytes)
+    joined = skew_join(fact, versions, on, "inner", max_bytes=max_bytes, other_rows=versions_rows)
     cond = (F.col(start) <= F.col("_pit_at")) & (F.col(end).isNull() | (F.col("_pit_at") < F.col(end)))
     return joined.filter(cond).drop("_pit_at")
 

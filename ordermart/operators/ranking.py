@@ -17,6 +17,9 @@ from ordermart.session import ensure_checkpoint_dir
 
 _PID, _MID, _OFFSET = "_rank_pid", "_rank_mid", "_rank_offset"
 
+# Inputs proven to hold at most this many rows are numbered in one sorted task.
+SINGLE_TASK_ROWS = 200_000
+
 
 def _partitions(df: DataFrame) -> int:
     conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
@@ -30,10 +33,16 @@ def dense_index(df: DataFrame, order_by: Sequence[Column], name: str = "row_inde
                 partitions: int | None = None) -> tuple[DataFrame, int]:
     """Number rows 1..N in the total order `order_by` (which must break all ties).
 
-    Returns the numbered DataFrame (a long column `name`) and N. The range
-    partitioning samples its boundaries, so the partitioned rows are checkpointed
-    once to the shared checkpoint folder before they are counted and numbered;
-    both passes then see the same partitions."""
+    Returns the numbered DataFrame (a long column `name`) and N. An input that a
+    bounded count proves to hold at most SINGLE_TASK_ROWS rows is numbered by one
+    sorted window. Larger inputs are range-partitioned; the range partitioning
+    samples its boundaries, so the partitioned rows are checkpointed once to the
+    shared checkpoint folder before they are counted and numbered, and both passes
+    see the same partitions."""
+    small = df.limit(SINGLE_TASK_ROWS + 1).count()
+    if small <= SINGLE_TASK_ROWS:
+        # Proven small: a single ordered window is cheaper than range partitioning.
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("long")), small
     ensure_checkpoint_dir(df.sparkSession)
     n = partitions or _partitions(df)
     ranged = (

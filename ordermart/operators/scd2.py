@@ -13,7 +13,7 @@ from ordermart.operators.ranking import dense_index
 def apply_changes(base: DataFrame, changes: DataFrame, natural_key: str, surrogate_key: str,
                   attrs: Sequence[str], first_start: Column, change_date: str = "effective_date",
                   start: str = "effective_start_date", end: str = "effective_end_date",
-                  current: str = "is_current") -> DataFrame:
+                  current: str = "is_current", base_rows: int | None = None) -> tuple[DataFrame, int]:
     """One row per version of each entity.
 
     `base` holds one row per entity with its surrogate key and current attributes; its
@@ -23,6 +23,8 @@ def apply_changes(base: DataFrame, changes: DataFrame, natural_key: str, surroga
     ignored; any other closes that version on its date and opens a new one. New
     versions get keys after the largest count of `base`, in (start, natural key) order,
     so a rerun on the same input gives the same versions and keys.
+
+    Returns the versions and their number.
     """
     attrs = list(attrs)
     known = changes.select(natural_key, *attrs, change_date).join(
@@ -52,10 +54,10 @@ def apply_changes(base: DataFrame, changes: DataFrame, natural_key: str, surroga
         (F.col("_is_change") == 0) | F.col("_prev").isNull() | ~F.struct(*attrs).eqNullSafe(F.col("_prev"))
     ).drop("_prev")
     versions = kept.withColumn(end, F.lead(start).over(by_entity)).withColumn(current, F.col(end).isNull())
-    n_base = base.count()
+    n_base = base.count() if base_rows is None else base_rows
     old = versions.filter(F.col("_is_change") == 0)
-    new, _ = dense_index(versions.filter(F.col("_is_change") == 1),
+    new, n_new = dense_index(versions.filter(F.col("_is_change") == 1),
                          [F.col(start).asc(), F.col(natural_key).asc()], "_new_index")
     new = new.withColumn(surrogate_key, (F.col("_new_index") + F.lit(n_base)).cast("int")).drop("_new_index")
     cols = [surrogate_key, natural_key, *attrs, start, end, current]
-    return old.select(*cols).unionByName(new.select(*cols))
+    return old.select(*cols).unionByName(new.select(*cols)), n_base + n_new

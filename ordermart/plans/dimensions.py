@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.columns import date_key, has_text, zip_int
 from ordermart.functions.rules import FALLBACK_CATEGORIES, UNCATEGORIZED, UNKNOWN_CATEGORY, UNKNOWN_PLACE
-from ordermart.operators.joins import broadcast_if_small, skew_join
 from ordermart.operators.ranking import dense_index, top_k
 from ordermart.operators.scd2 import apply_changes
 
@@ -51,24 +50,24 @@ def date_dimension_between(spark, start: str, end: str) -> DataFrame:
     return date_dimension(bounds)
 
 
-def seller_surrogate_keys(sellers: DataFrame) -> DataFrame:
-    """seller_key 1..N without gaps in ascending seller_id (binary order)."""
-    numbered, _ = dense_index(sellers.select("seller_id", "seller_city", "seller_state"),
+def numbered_sellers(sellers: DataFrame) -> tuple[DataFrame, int]:
+    """Sellers with seller_key 1..N in ascending seller_id (binary order), and N."""
+    numbered, n = dense_index(sellers.select("seller_id", "seller_city", "seller_state"),
                               [F.col("seller_id").asc()], "_k")
-    return numbered.select(F.col("_k").cast("int").alias("seller_key"), "seller_id", "seller_city", "seller_state")
+    keyed = numbered.select(F.col("_k").cast("int").alias("seller_key"), "seller_id", "seller_city", "seller_state")
+    return keyed, n
 
 
-def seller_history(sellers: DataFrame, changes: DataFrame, first_start: Column) -> DataFrame:
-    """Type-2 seller dimension: the surrogate-keyed sellers as first versions from
-    `first_start`, merged with their address changes."""
-    keyed = seller_surrogate_keys(sellers)
-    return apply_changes(keyed, changes, "seller_id", "seller_key", SELLER_ATTRS, first_start)
+def seller_surrogate_keys(sellers: DataFrame) -> DataFrame:
+    """seller_key 1..N without gaps in ascending seller_id (binary order)."""
+    return numbered_sellers(sellers)[0]
 
 
-def seller_history_for_orders(sellers: DataFrame, changes: DataFrame, orders: DataFrame) -> DataFrame:
-    """Seller history whose first versions start on the calendar start of the orders."""
-    start = calendar_bounds(orders).first()["start_date"]
-    return seller_history(sellers, changes, F.lit(start))
+def seller_history(sellers: DataFrame, changes: DataFrame, first_start: Column) -> tuple[DataFrame, int]:
+    """Type-2 seller dimension: the surrogate-keyed sellers as first versions from
+    `first_start`, merged with their address changes; also returns the version count."""
+    keyed, n = numbered_sellers(sellers)
+    return apply_changes(keyed, changes, "seller_id", "seller_key", SELLER_ATTRS, first_start, base_rows=n)
 
 
 def customer_dimension(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -91,8 +90,9 @@ def customer_dimension(customers: DataFrame, orders: DataFrame) -> DataFrame:
 def product_dimension(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Products with an English category: blank or NULL -> 'uncategorized'; a name with
     no exact (untrimmed, case-sensitive) translation -> 'unknown'."""
-    lookup = broadcast_if_small(translation.select(
-        "product_category_name", F.col("product_category_name_english").alias("_english")))
+    # A lookup: left to adaptive execution, which broadcasts it once its measured
+    # size is below the broadcast threshold.
+    lookup = translation.select("product_category_name", F.col("product_category_name_english").alias("_english"))
     joined = products.join(lookup, "product_category_name", "left")
     english = (F.when(~has_text("product_category_name"), F.lit(UNCATEGORIZED))
                .otherwise(F.coalesce(F.col("_english"), F.lit(UNKNOWN_CATEGORY))))
@@ -123,9 +123,9 @@ def geo_enrich(fact: DataFrame, geo: DataFrame, zip_col: str) -> DataFrame:
     """Attach lat, lng, city and state of the fact's zip; never drops or multiplies
     rows (one geo row per zip); an unmatched zip gets 'unknown' places.
 
-    Zip prefixes are at most 100,000 values, so the zip dimension has a fixed size
-    bound and is broadcast when the check confirms it."""
-    joined = skew_join(fact.withColumn("zip_code_prefix", zip_int(zip_col)), geo, ["zip_code_prefix"], "left")
+    The zip dimension has one row per zip prefix; adaptive execution broadcasts it
+    when its measured size allows, else the join is shuffled on the zip."""
+    joined = fact.withColumn("zip_code_prefix", zip_int(zip_col)).join(geo, "zip_code_prefix", "left")
     return (joined.withColumn("city", F.coalesce("city", F.lit(UNKNOWN_PLACE)))
             .withColumn("state", F.coalesce("state", F.lit(UNKNOWN_PLACE))))
 
@@ -148,7 +148,7 @@ def top_categories_by_gmv(item_fact: DataFrame, product_dim: DataFrame, k: int =
     delivered = item_fact.filter(F.col("order_status") == "delivered")
     cats = product_dim.select(F.col("product_id").alias("product_key"),
                               F.col("product_category_name_english").alias("category_en"))
-    joined = skew_join(delivered, cats, ["product_key"], "inner")
+    joined = delivered.join(cats, "product_key")
     per_cat = (joined.filter(~F.col("category_en").isin(*FALLBACK_CATEGORIES))
                .groupBy("category_en").agg(
                    F.sum(F.col("item_price") + F.col("freight_value")).cast("decimal(18,2)").alias("gmv"),

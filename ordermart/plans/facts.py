@@ -23,7 +23,8 @@ def orders_with_persons(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def order_item_fact(items: DataFrame, orders: DataFrame, customers: DataFrame, seller_versions: DataFrame) -> DataFrame:
+def order_item_fact(items: DataFrame, orders: DataFrame, customers: DataFrame, seller_versions: DataFrame,
+                    versions_rows: int | None = None) -> DataFrame:
     """One row per (order, item): exact repeated item rows once, with purchase day,
     person, product, the seller version in force on the purchase day, the customer's
     zip, money, status and validity. Items with no order, customer or seller
@@ -32,9 +33,11 @@ def order_item_fact(items: DataFrame, orders: DataFrame, customers: DataFrame, s
         "order_id", "order_status", "customer_unique_id", "customer_zip_code_prefix",
         F.to_date("order_purchase_timestamp").alias("_purchase_date"),
     )
-    joined = items.dropDuplicates().join(op, "order_id")
+    # Exact repeats are removed after the join: the join already clusters rows by
+    # order_id, which the de-duplication reuses instead of shuffling on every column.
+    joined = items.join(op, "order_id").dropDuplicates(items.columns)
     versions = seller_versions.select("seller_id", "seller_key", "effective_start_date", "effective_end_date")
-    dated = point_in_time_join(joined, versions, ["seller_id"], "_purchase_date")
+    dated = point_in_time_join(joined, versions, ["seller_id"], "_purchase_date", versions_rows=versions_rows)
     return dated.select(
         "order_id",
         F.col("order_item_id").cast("int").alias("order_item_id"),
@@ -80,7 +83,8 @@ def review_fact(reviews: DataFrame, orders: DataFrame, customers: DataFrame) ->
     """One row per (review, order), not deduplicated beyond exact repeats, with a
     comment flag (any non-white-space character) and a reused-id flag."""
     op = orders_with_persons(orders, customers).select("order_id", "customer_unique_id")
-    joined = reviews.dropDuplicates().join(op, "order_id").join(reused_review_ids(reviews), "review_id", "left")
+    joined = (reviews.join(op, "order_id").dropDuplicates(reviews.columns)
+              .join(reused_review_ids(reviews), "review_id", "left"))
     return joined.select(
         "review_id",
         "order_id",

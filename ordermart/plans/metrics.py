@@ -17,7 +17,7 @@ from ordermart.functions.rules import (
     DELIVERED, F_SCORE_MANY, F_SCORE_ONE, F_SCORE_TWO, HIGH_SCORE, IN_PROGRESS_STATUSES, INVALID_STATUSES,
     RETENTION_OFFSETS, RFM_SEGMENTS, ROLLING_WINDOW_DAYS, is_income,
 )
-from ordermart.operators.joins import broadcast_if_small, combine_one_row
+from ordermart.operators.joins import combine_one_row
 from ordermart.operators.ranking import exact_median, exact_ntile
 from ordermart.plans.facts import orders_with_persons
 
@@ -100,8 +100,8 @@ def rolling_repurchase(orders: DataFrame, customers: DataFrame, window_days: int
     )
     exploded = per_day.select("person", "n", F.explode(candidates).alias("snapshot_date"))
     snaps = rolling_snapshots(po, window_days)
-    # One row per month: a size bounded by the span, broadcast after the check.
-    kept = exploded.join(broadcast_if_small(snaps), "snapshot_date", "left_semi")
+    # One row per month: adaptive execution broadcasts it after measuring it.
+    kept = exploded.join(snaps, "snapshot_date", "left_semi")
     per_person = kept.groupBy("snapshot_date", "person").agg(F.sum("n").alias("n"))
     per_snap = per_person.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).cast("long").alias("user_cnt"),
@@ -355,7 +355,7 @@ def sales_by_seller_state_asof(item_fact: DataFrame, seller_versions: DataFrame)
                      F.lpad(((F.col("date_key") / 100).cast("int") % 100).cast("string"), 2, "0"))
     per_order = delivered.groupBy("seller_key", ym.alias("year_month"), "order_id").agg(
         F.sum(F.col("item_price") + F.col("freight_value")).alias("_gmv"), F.count(F.lit(1)).alias("_items"))
-    versions = broadcast_if_small(seller_versions.select("seller_key", "seller_state"))
+    versions = seller_versions.select("seller_key", "seller_state")
     joined = per_order.join(versions, "seller_key")
     per_state_order = joined.groupBy("year_month", "seller_state", "order_id").agg(
         F.sum("_gmv").alias("_gmv"), F.sum("_items").alias("_items"))
@@ -370,7 +370,7 @@ def seller_scorecard(item_fact: DataFrame, seller_versions: DataFrame, delivery_
     """Per seller (of the item's version): delivered items, orders and GMV; on-time
     share of its distinct orders; mean score over distinct (order, review) pairs.
     All joins are on order or version keys after reducing to (seller, order)."""
-    versions = broadcast_if_small(seller_versions.select("seller_key", "seller_id"))
+    versions = seller_versions.select("seller_key", "seller_id")
     delivered = F.col("order_status") == DELIVERED
     per_order = item_fact.join(versions, "seller_key").groupBy("seller_id", "order_id").agg(
         F.sum(F.when(delivered, 1).otherwise(0)).alias("_items"),

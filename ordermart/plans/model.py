@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermart.plans import dimensions as dims
 from ordermart.plans import facts, summaries
+from ordermart.session import ensure_checkpoint_dir
 
 
 class OrderModel:
@@ -62,7 +63,12 @@ class OrderModel:
 
     @cached_property
     def dim_seller(self) -> DataFrame:
-        return dims.seller_history(self.raw("sellers"), self.raw("seller_changes"), F.lit(self.calendar_start))
+        """Seller history, cached once: every fact and report that needs the version
+        in force reuses the computed versions (recomputed from lineage if lost)."""
+        ensure_checkpoint_dir(self.raw("sellers").sparkSession)
+        history, self.seller_versions = dims.seller_history(
+            self.raw("sellers"), self.raw("seller_changes"), F.lit(self.calendar_start))
+        return history.cache()
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -79,8 +85,9 @@ class OrderModel:
     # ------------------------------------------------------------ facts
     @cached_property
     def fact_order_item(self) -> DataFrame:
+        versions = self.dim_seller
         return facts.order_item_fact(self.raw("order_items"), self.raw("shop_orders"), self.raw("customers"),
-                                     self.dim_seller)
+                                     versions, getattr(self, "seller_versions", None))
 
     @cached_property
     def fact_payment(self) -> DataFrame:

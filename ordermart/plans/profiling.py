@@ -187,10 +187,10 @@ def amount_match_summary(items: DataFrame, payments: DataFrame) -> DataFrame:
     m = order_amounts(items, payments)
     one = m.agg(F.count(F.lit(1)).alias("matched_orders"),
                 F.count_if(F.abs("gap") > F.lit(0.01).cast(MONEY)).alias("mismatched_orders"),
-                F.avg(F.abs("gap")).alias("_mean_gap"))
+                F.sum(F.abs("gap")).alias("_gap_sum"))
     return one.select(F.col("matched_orders").cast("long"), F.col("mismatched_orders").cast("long"),
                       ratio("mismatched_orders", "matched_orders", 100, 4).alias("mismatch_pct"),
-                      F.col("_mean_gap").cast("double").alias("mean_abs_gap"))
+                      (F.col("_gap_sum").cast("double") / F.col("matched_orders").cast("double")).alias("mean_abs_gap"))
 
 
 def top_amount_mismatches(items: DataFrame, payments: DataFrame, k: int = 15) -> DataFrame:

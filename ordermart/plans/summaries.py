@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.columns import MONEY, key_to_date, money_sum0
 from ordermart.functions.rules import DELIVERED, INVALID_STATUSES, is_income
-from ordermart.operators.joins import skew_join
 
 
 def _delivered(status: Column) -> Column:
@@ -122,8 +121,8 @@ def product_summary(product_dim: DataFrame, item_fact: DataFrame, review_fact: D
         F.sum(F.col("_all_items") * F.col("_rv")).alias("_pairs"),
         F.sum(F.col("_all_items") * F.col("_rs")).alias("_score_sum"),
     ).withColumnRenamed("product_key", "product_id")
-    joined = skew_join(product_dim.select("product_id", "product_category_name_english", "product_category_name"),
-                       per_product, ["product_id"], "left")
+    joined = product_dim.select("product_id", "product_category_name_english", "product_category_name").join(
+        per_product, "product_id", "left")
     pairs = F.coalesce(F.col("_pairs"), F.lit(0)).cast("long")
     avg = F.when(pairs > 0, F.round(F.col("_score_sum").cast("decimal(20,0)") / pairs.cast("decimal(20,0)"), 4))
     return joined.select(
