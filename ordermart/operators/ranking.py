@@ -30,7 +30,7 @@ def _partitions(df: DataFrame) -> int:
 
 
 def dense_index(df: DataFrame, order_by: Sequence[Column], name: str = "row_index",
-                partitions: int | None = None) -> tuple[DataFrame, int]:
+                partitions: int | None = None, known_rows: int | None = None) -> tuple[DataFrame, int]:
     """Number rows 1..N in the total order `order_by` (which must break all ties).
 
     Returns the numbered DataFrame (a long column `name`) and N. An input that a
@@ -38,8 +38,9 @@ def dense_index(df: DataFrame, order_by: Sequence[Column], name: str = "row_inde
     sorted window. Larger inputs are range-partitioned; the range partitioning
     samples its boundaries, so the partitioned rows are checkpointed once to the
     shared checkpoint folder before they are counted and numbered, and both passes
-    see the same partitions."""
-    small = df.limit(SINGLE_TASK_ROWS + 1).count()
+    see the same partitions. `known_rows` (an exact count, or any upper bound above
+    SINGLE_TASK_ROWS) saves the bounded count when the caller has it."""
+    small = known_rows if known_rows is not None else df.limit(SINGLE_TASK_ROWS + 1).count()
     if small <= SINGLE_TASK_ROWS:
         # Proven small: a single ordered window is cheaper than range partitioning.
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("long")), small
@@ -85,6 +86,25 @@ def exact_ntile(df: DataFrame, order_by: Sequence[Column], tiles: int, name: str
     return numbered.withColumn(name, tile_of(F.col("_tile_rank"), total, tiles)).drop("_tile_rank")
 
 
+def exact_ntiles(df: DataFrame, key: str, specs: Sequence[tuple[Sequence[Column], int, str]]) -> DataFrame:
+    """Several exact NTILE columns over one keyed table, one size check for all.
+
+    `specs` holds (total order, tiles, column name). A proven-small table gets all
+    tiles from ordered windows in one plan; a larger one is ranked once per order
+    with the distributed ranking and the tiles are joined back on `key`."""
+    rows = df.limit(SINGLE_TASK_ROWS + 1).count()
+    if rows <= SINGLE_TASK_ROWS:
+        out = df
+        for order_by, tiles, name in specs:
+            out = out.withColumn(name, F.ntile(tiles).over(Window.orderBy(*order_by)).cast("int"))
+        return out
+    out = df
+    for order_by, tiles, name in specs:
+        tiled = exact_ntile(df.select(*df.columns), order_by, tiles, name).select(key, name)
+        out = out.join(tiled, key)
+    return out
+
+
 def exact_median(df: DataFrame, value: str) -> DataFrame:
     """One row: the exact median of a non-NULL column (mean of the two middle values
     for an even count), NULL for no rows; found by rank, not by gathering values."""

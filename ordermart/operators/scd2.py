@@ -13,7 +13,8 @@ from ordermart.operators.ranking import dense_index
 def apply_changes(base: DataFrame, changes: DataFrame, natural_key: str, surrogate_key: str,
                   attrs: Sequence[str], first_start: Column, change_date: str = "effective_date",
                   start: str = "effective_start_date", end: str = "effective_end_date",
-                  current: str = "is_current", base_rows: int | None = None) -> tuple[DataFrame, int]:
+                  current: str = "is_current", base_rows: int | None = None,
+                  changes_count: int | None = None) -> tuple[DataFrame, int]:
     """One row per version of each entity.
 
     `base` holds one row per entity with its surrogate key and current attributes; its
@@ -24,7 +25,8 @@ def apply_changes(base: DataFrame, changes: DataFrame, natural_key: str, surroga
     versions get keys after the largest count of `base`, in (start, natural key) order,
     so a rerun on the same input gives the same versions and keys.
 
-    Returns the versions and their number.
+    Returns the versions and their number (an upper bound when `changes_count`, a
+    count of change rows, is given instead of counting the new versions).
     """
     attrs = list(attrs)
     known = changes.select(natural_key, *attrs, change_date).join(
@@ -57,7 +59,7 @@ def apply_changes(base: DataFrame, changes: DataFrame, natural_key: str, surroga
     n_base = base.count() if base_rows is None else base_rows
     old = versions.filter(F.col("_is_change") == 0)
     new, n_new = dense_index(versions.filter(F.col("_is_change") == 1),
-                         [F.col(start).asc(), F.col(natural_key).asc()], "_new_index")
+                             [F.col(start).asc(), F.col(natural_key).asc()], "_new_index", known_rows=changes_count)
     new = new.withColumn(surrogate_key, (F.col("_new_index") + F.lit(n_base)).cast("int")).drop("_new_index")
     cols = [surrogate_key, natural_key, *attrs, start, end, current]
     return old.select(*cols).unionByName(new.select(*cols)), n_base + n_new

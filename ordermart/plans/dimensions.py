@@ -50,10 +50,10 @@ def date_dimension_between(spark, start: str, end: str) -> DataFrame:
     return date_dimension(bounds)
 
 
-def numbered_sellers(sellers: DataFrame) -> tuple[DataFrame, int]:
+def numbered_sellers(sellers: DataFrame, known_rows: int | None = None) -> tuple[DataFrame, int]:
     """Sellers with seller_key 1..N in ascending seller_id (binary order), and N."""
     numbered, n = dense_index(sellers.select("seller_id", "seller_city", "seller_state"),
-                              [F.col("seller_id").asc()], "_k")
+                              [F.col("seller_id").asc()], "_k", known_rows=known_rows)
     keyed = numbered.select(F.col("_k").cast("int").alias("seller_key"), "seller_id", "seller_city", "seller_state")
     return keyed, n
 
@@ -63,11 +63,17 @@ def seller_surrogate_keys(sellers: DataFrame) -> DataFrame:
     return numbered_sellers(sellers)[0]
 
 
-def seller_history(sellers: DataFrame, changes: DataFrame, first_start: Column) -> tuple[DataFrame, int]:
+def seller_history(sellers: DataFrame, changes: DataFrame, first_start: Column,
+                   seller_rows: int | None = None, change_rows: int | None = None) -> tuple[DataFrame, int]:
     """Type-2 seller dimension: the surrogate-keyed sellers as first versions from
-    `first_start`, merged with their address changes; also returns the version count."""
-    keyed, n = numbered_sellers(sellers)
-    return apply_changes(keyed, changes, "seller_id", "seller_key", SELLER_ATTRS, first_start, base_rows=n)
+    `first_start`, merged with their address changes; also returns the number of
+    versions, or an upper bound of it when the caller passed capped counts.
+
+    `seller_rows` / `change_rows` are exact counts or counts capped above the
+    single-task ranking limit; with them no extra counting job runs."""
+    keyed, n = numbered_sellers(sellers, seller_rows)
+    return apply_changes(keyed, changes, "seller_id", "seller_key", SELLER_ATTRS, first_start, base_rows=n,
+                         changes_count=change_rows)
 
 
 def customer_dimension(customers: DataFrame, orders: DataFrame) -> DataFrame:

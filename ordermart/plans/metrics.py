@@ -18,7 +18,7 @@ from ordermart.functions.rules import (
     RETENTION_OFFSETS, RFM_SEGMENTS, ROLLING_WINDOW_DAYS, is_income,
 )
 from ordermart.operators.joins import combine_one_row
-from ordermart.operators.ranking import exact_median, exact_ntile
+from ordermart.operators.ranking import exact_median, exact_ntiles
 from ordermart.plans.facts import orders_with_persons
 
 
@@ -166,11 +166,10 @@ def rfm_segments(user_summary_df: DataFrame) -> DataFrame:
     person), F from the order count; eight segments by high (>= 4) or low scores.
     Quintiles are exact NTILE(5) computed with distributed ranking."""
     base = user_summary_df.select("customer_unique_id", "recency_days", "order_cnt", "monetary")
-    r = exact_ntile(base, [F.col("recency_days").desc(), F.col("customer_unique_id").asc()], 5, "r_score")
-    m = exact_ntile(base.select("customer_unique_id", "monetary"),
-                    [F.col("monetary").asc(), F.col("customer_unique_id").asc()], 5, "m_score")
-    scored = r.join(m.select("customer_unique_id", "m_score"), "customer_unique_id")
-    scored = scored.withColumn("f_score", f_score(F.col("order_cnt")))
+    scored = exact_ntiles(base, "customer_unique_id", [
+        ([F.col("recency_days").desc(), F.col("customer_unique_id").asc()], 5, "r_score"),
+        ([F.col("monetary").asc(), F.col("customer_unique_id").asc()], 5, "m_score"),
+    ]).withColumn("f_score", f_score(F.col("order_cnt")))
     return scored.select(
         "customer_unique_id", "recency_days", "order_cnt", "monetary", "r_score", "f_score", "m_score",
         segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score")).alias("rfm_segment"),

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.plans import dimensions as dims
+from ordermart.operators import ranking
+from ordermart.operators.joins import combine_one_row
 from ordermart.plans import facts, summaries
 from ordermart.session import ensure_checkpoint_dir
 
@@ -27,14 +29,24 @@ class OrderModel:
 
     # ------------------------------------------------------------ parameters
     @cached_property
-    def bounds(self):
-        """(calendar start, calendar end, first purchase date, last purchase date)."""
-        row = self.raw("shop_orders").agg(
+    def _facts_about_inputs(self):
+        """One job for the run's parameters: calendar bounds of the orders, and counts
+        of sellers and seller changes capped just above the single-task ranking limit
+        (enough to choose the ranking method and to bound the version table)."""
+        cap = ranking.SINGLE_TASK_ROWS + 1
+        dates = self.raw("shop_orders").agg(
             F.trunc(F.to_date(F.min("order_purchase_timestamp")), "month").alias("start"),
             F.make_date(F.year(F.max("order_purchase_timestamp")), F.lit(12), F.lit(31)).alias("end"),
             F.min(F.to_date("order_purchase_timestamp")).alias("lo"),
-            F.max(F.to_date("order_purchase_timestamp")).alias("hi"),
-        ).first()
+            F.max(F.to_date("order_purchase_timestamp")).alias("hi"))
+        sellers = self.raw("sellers").limit(cap).agg(F.count(F.lit(1)).alias("sellers"))
+        changes = self.raw("seller_changes").limit(cap).agg(F.count(F.lit(1)).alias("changes"))
+        return combine_one_row(dates, sellers, changes).first()
+
+    @property
+    def bounds(self):
+        """(calendar start, calendar end, first purchase date, last purchase date)."""
+        row = self._facts_about_inputs
         return row["start"], row["end"], row["lo"], row["hi"]
 
     @property
@@ -66,8 +78,10 @@ class OrderModel:
         """Seller history, cached once: every fact and report that needs the version
         in force reuses the computed versions (recomputed from lineage if lost)."""
         ensure_checkpoint_dir(self.raw("sellers").sparkSession)
+        row = self._facts_about_inputs
         history, self.seller_versions = dims.seller_history(
-            self.raw("sellers"), self.raw("seller_changes"), F.lit(self.calendar_start))
+            self.raw("sellers"), self.raw("seller_changes"), F.lit(self.calendar_start),
+            seller_rows=row["sellers"], change_rows=row["changes"])
         return history.cache()
 
     @cached_property

@@ -130,3 +130,14 @@ def test_combine_one_row_keeps_nulls(spark):
     a = spark.createDataFrame([(1, None)], "x int, y int")
     b = spark.createDataFrame([(5,)], "z int")
     assert tuple(joins.combine_one_row(a, b).first()) == (1, None, 5)
+
+
+@pytest.mark.parametrize("small", [5, 1000])
+def test_exact_ntiles_both_paths_match_sql(spark, monkeypatch, small):
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", small)
+    df = spark.createDataFrame([(f"p{i:02d}", i % 4, (i * 7) % 5) for i in range(23)], "id string, r int, m int")
+    specs = [([F.col("r").desc(), F.col("id").asc()], 5, "rt"), ([F.col("m").asc(), F.col("id").asc()], 5, "mt")]
+    got = {r.id: (r.rt, r.mt) for r in ranking.exact_ntiles(df, "id", specs).collect()}
+    want = df.withColumn("rt", F.ntile(5).over(Window.orderBy(F.col("r").desc(), "id"))).withColumn(
+        "mt", F.ntile(5).over(Window.orderBy("m", "id")))
+    assert got == {r.id: (r.rt, r.mt) for r in want.collect()}
