@@ -86,13 +86,15 @@ def exact_ntile(df: DataFrame, order_by: Sequence[Column], tiles: int, name: str
     return numbered.withColumn(name, tile_of(F.col("_tile_rank"), total, tiles)).drop("_tile_rank")
 
 
-def exact_ntiles(df: DataFrame, key: str, specs: Sequence[tuple[Sequence[Column], int, str]]) -> DataFrame:
+def exact_ntiles(df: DataFrame, key: str, specs: Sequence[tuple[Sequence[Column], int, str]],
+                 known_rows: int | None = None) -> DataFrame:
     """Several exact NTILE columns over one keyed table, one size check for all.
 
     `specs` holds (total order, tiles, column name). A proven-small table gets all
     tiles from ordered windows in one plan; a larger one is ranked once per order
-    with the distributed ranking and the tiles are joined back on `key`."""
-    rows = df.limit(SINGLE_TASK_ROWS + 1).count()
+    with the distributed ranking and the tiles are joined back on `key`.
+    `known_rows` (a count or an upper bound) saves the size check."""
+    rows = known_rows if known_rows is not None else df.limit(SINGLE_TASK_ROWS + 1).count()
     if rows <= SINGLE_TASK_ROWS:
         out = df
         for order_by, tiles, name in specs:

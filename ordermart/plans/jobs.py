@@ -160,11 +160,12 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     m = model_of(spark, source_dir)
-    return _stored(spark, source_dir, m, "metric_rfm", metrics.rfm_segments(m.user_summary))
+    return _stored(spark, source_dir, m, "metric_rfm", metrics.rfm_segments(m.user_summary, m.person_rows_bound))
 
 
 def rfm_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.rfm_segment_summary(metrics.rfm_segments(model_of(spark, source_dir).user_summary))
+    m = model_of(spark, source_dir)
+    return metrics.rfm_segment_summary(metrics.rfm_segments(m.user_summary, m.person_rows_bound))
 
 
 def trade_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -411,7 +412,8 @@ def metric_completeness_check(spark: SparkSession, source_dir: str, segments: in
     m = model_of(spark, source_dir)
     orders, customers = m.raw("shop_orders"), m.raw("customers")
     return gates.metric_completeness_check(
-        orders, customers, metrics.rolling_repurchase(orders, customers), metrics.rfm_segments(m.user_summary),
+        orders, customers, metrics.rolling_repurchase(orders, customers),
+        metrics.rfm_segments(m.user_summary, m.person_rows_bound),
         metrics.cohort_retention(orders, customers), segments)
 
 

@@ -161,15 +161,16 @@ def segment_of(r: Column, f: Column, m: Column) -> Column:
     return expr
 
 
-def rfm_segments(user_summary_df: DataFrame) -> DataFrame:
+def rfm_segments(user_summary_df: DataFrame, persons_bound: int | None = None) -> DataFrame:
     """R = quintile by recency descending, M = quintile by spend ascending (ties by
     person), F from the order count; eight segments by high (>= 4) or low scores.
-    Quintiles are exact NTILE(5) computed with distributed ranking."""
+    Quintiles are exact NTILE(5) computed with distributed ranking; `persons_bound`
+    (an upper bound of the rows) lets a proven-small input skip the size check."""
     base = user_summary_df.select("customer_unique_id", "recency_days", "order_cnt", "monetary")
     scored = exact_ntiles(base, "customer_unique_id", [
         ([F.col("recency_days").desc(), F.col("customer_unique_id").asc()], 5, "r_score"),
         ([F.col("monetary").asc(), F.col("customer_unique_id").asc()], 5, "m_score"),
-    ]).withColumn("f_score", f_score(F.col("order_cnt")))
+    ], known_rows=persons_bound).withColumn("f_score", f_score(F.col("order_cnt")))
     return scored.select(
         "customer_unique_id", "recency_days", "order_cnt", "monetary", "r_score", "f_score", "m_score",
         segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score")).alias("rfm_segment"),

@@ -41,7 +41,14 @@ class OrderModel:
             F.max(F.to_date("order_purchase_timestamp")).alias("hi"))
         sellers = self.raw("sellers").limit(cap).agg(F.count(F.lit(1)).alias("sellers"))
         changes = self.raw("seller_changes").limit(cap).agg(F.count(F.lit(1)).alias("changes"))
-        return combine_one_row(dates, sellers, changes).first()
+        orders = self.raw("shop_orders").limit(cap).agg(F.count(F.lit(1)).alias("orders"))
+        return combine_one_row(dates, sellers, changes, orders).first()
+
+    @property
+    def person_rows_bound(self) -> int:
+        """An upper bound of persons with an order (each order has one person), capped
+        just above the single-task ranking limit."""
+        return self._facts_about_inputs["orders"]
 
     @property
     def bounds(self):

@@ -40,7 +40,7 @@ def test_land_twice_never_doubles_and_missing_file_fails_first(spark, workdir):
     write_raw_csv(df.coalesce(1), f"{workdir}/src/reviews")
     sources = {"reviews": f"{workdir}/src/reviews"}
     for _ in range(2):
-        rep = landing.land_sources(spark, sources, f"{workdir}/raw", dt.date(2024, 1, 2))
+        rep = landing.land_sources(spark, sources, f"{workdir}/raw", dt.date(2024, 1, 2), multi_line=("reviews",))
         assert rep.first().row_count == len(TRICKY)
     assert read_snapshot(spark, f"{workdir}/raw", "reviews", "2024-01-02").count() == len(TRICKY)
     missing = {"absent": f"{workdir}/src/absent-{uuid.uuid4().hex}"}
@@ -49,6 +49,13 @@ def test_land_twice_never_doubles_and_missing_file_fails_first(spark, workdir):
     assert not os.path.exists(f"{workdir}/raw/absent")
 
 
+def test_single_line_reading_refuses_quoted_line_breaks(spark, workdir):
+    df = spark.createDataFrame(TRICKY, "review_id string, order_id string, msg string, zip string")
+    write_raw_csv(df.coalesce(1), f"{workdir}/src/reviews")
+    with pytest.raises(Exception):
+        landing.land_sources(spark, {"reviews": f"{workdir}/src/reviews"}, f"{workdir}/raw2", "2024-01-02", multi_line=())
+
+
 def test_reconciliation_flags_a_changed_target(spark, workdir):
     src = spark.createDataFrame([("o1", "1", "10.00"), ("o1", "2", "5.00")], "order_id string, order_item_id string, price string")
     write_raw_csv(src.coalesce(1), f"{workdir}/src/items")
