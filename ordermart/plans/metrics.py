@@ -191,18 +191,21 @@ def _by(df: DataFrame, by: Sequence[str]):
     return df.groupBy(*by) if by else df
 
 
-def trade_kpis(item_fact: DataFrame, delivery_fact_df: DataFrame) -> DataFrame:
+def trade_kpis(item_fact: DataFrame, delivery_fact_df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """GMV and delivered orders from delivered item rows, buyers from the delivery
-    fact, and order value = GMV / delivered orders (2 places)."""
+    fact, and order value = GMV / delivered orders (2 places); overall, or per `by`
+    (columns both facts carry, such as a date key), each group's ratio from its sums."""
     delivered = item_fact.filter(F.col("order_status") == DELIVERED)
-    trade = delivered.agg(
+    trade = _by(delivered, by).agg(
         F.coalesce(F.sum(F.col("item_price") + F.col("freight_value")), F.lit(0)).cast(MONEY).alias("gmv"),
         F.count_distinct("order_id").alias("delivered_order_cnt"),
     )
-    buyers = delivery_fact_df.agg(F.count_distinct("customer_key").alias("buyer_cnt"))
-    row = combine_one_row(trade, buyers)
-    return row.select("gmv", F.col("delivered_order_cnt").cast("long"), F.col("buyer_cnt").cast("long"),
-                      money_ratio("gmv", "delivered_order_cnt", 2).alias("aov"))
+    buyers = _by(delivery_fact_df, by).agg(F.count_distinct("customer_key").alias("buyer_cnt"))
+    row = combine_one_row(trade, buyers) if not by else buyers.join(trade, list(by), "left")
+    return row.select(*by, F.coalesce("gmv", F.lit(0)).cast(MONEY).alias("gmv"),
+                      F.coalesce("delivered_order_cnt", F.lit(0)).cast("long").alias("delivered_order_cnt"),
+                      F.col("buyer_cnt").cast("long"),
+                      money_ratio(F.coalesce("gmv", F.lit(0)), F.coalesce("delivered_order_cnt", F.lit(0)), 2).alias("aov"))
 
 
 def payment_kpis(payment_fact_df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -234,15 +237,15 @@ def delivery_time(delivery_fact_df: DataFrame) -> DataFrame:
         F.col("order_cnt").cast("long"), F.col("avg_days").cast("double"), F.col("median_days").cast("double"))
 
 
-def review_metrics(review_fact_df: DataFrame) -> DataFrame:
+def review_metrics(review_fact_df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows and share per score, and the share of rows with a comment; the
-    denominator is review rows, not distinct review ids."""
-    per = review_fact_df.groupBy("review_score").agg(
+    denominator is review rows, not distinct review ids (per `by` group if given)."""
+    per = review_fact_df.groupBy(*by, "review_score").agg(
         F.count(F.lit(1)).alias("review_cnt"), F.sum("has_comment").alias("_comments"))
-    all_w = Window.partitionBy()  # one row per score: at most a handful of rows
+    all_w = Window.partitionBy(*by)  # one row per score within a group
     total = F.sum("review_cnt").over(all_w)
     return per.select(
-        F.col("review_score").cast("int"), F.col("review_cnt").cast("long"),
+        *by, F.col("review_score").cast("int"), F.col("review_cnt").cast("long"),
         ratio("review_cnt", total, 100).alias("review_pct"),
         ratio(F.sum("_comments").over(all_w), total, 100).alias("comment_pct"),
     )
@@ -256,29 +259,33 @@ FUNNEL_STAGES = (
 )
 
 
-def fulfilment_funnel(delivery_fact_df: DataFrame) -> DataFrame:
+def fulfilment_funnel(delivery_fact_df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Orders reaching each stage (its timestamp is set), each as a share of all
-    orders, never of the previous stage."""
-    counts = delivery_fact_df.agg(
+    orders, never of the previous stage; overall or per `by` group."""
+    counts = _by(delivery_fact_df, by).agg(
         F.count(F.lit(1)).alias("_all"),
         *[F.count(F.col(c)).alias(f"_s{no}") for _, no, c in FUNNEL_STAGES])
     stages = F.array(*[F.struct(F.lit(name).alias("stage"), F.lit(no).alias("stage_no"),
                                 F.col(f"_s{no}").alias("order_cnt")) for name, no, _ in FUNNEL_STAGES])
-    rows = counts.select("_all", F.inline(stages))
-    return rows.select("stage", F.col("stage_no").cast("int"), F.col("order_cnt").cast("long"),
+    rows = counts.select(*by, "_all", F.inline(stages))
+    return rows.select(*by, "stage", F.col("stage_no").cast("int"), F.col("order_cnt").cast("long"),
                        ratio("order_cnt", "_all", 100).alias("pct_of_placed"))
 
 
-def amount_by_status(item_fact: DataFrame) -> DataFrame:
-    """Price + freight of delivered, canceled and in-progress rows; an empty bucket
-    is NULL; unavailable and NULL statuses are in no bucket."""
+def amount_by_status(item_fact: DataFrame, long: bool = False) -> DataFrame:
+    """Price + freight of delivered, canceled and in-progress rows in one conditional
+    scan; an empty bucket is NULL; unavailable and NULL statuses are in no bucket.
+    `long=True` gives one (bucket, amount) row per bucket instead of one wide row."""
     amt = F.col("item_price") + F.col("freight_value")
     s = F.col("order_status")
-    return item_fact.agg(
+    wide = item_fact.agg(
         F.sum(F.when(s == DELIVERED, amt)).cast(MONEY).alias("delivered_amt"),
         F.sum(F.when(s == "canceled", amt)).cast(MONEY).alias("canceled_amt"),
         F.sum(F.when(s.isin(*IN_PROGRESS_STATUSES), amt)).cast(MONEY).alias("in_progress_amt"),
     )
+    if not long:
+        return wide
+    return wide.unpivot([], ["delivered_amt", "canceled_amt", "in_progress_amt"], "bucket", "amount")
 
 
 def customer_payments(delivery_fact_df: DataFrame, payment_fact_df: DataFrame) -> DataFrame:

@@ -193,3 +193,16 @@ def test_payment_daily_keeps_unapproved_group(spark):
     assert rows[None].payment_flow == Decimal("5.00")
     assert (rows[20220101].payment_flow, rows[20220101].platform_income, rows[20220101].invalid_payment) == (
         Decimal("5.00"), Decimal("0.00"), Decimal("2.00"))
+
+
+def test_grouped_kpis_recompute_ratios_per_group(spark):
+    m = OrderModel(_trade_tables(spark))
+    per_day = {r.date_key: r for r in metrics.trade_kpis(
+        m.fact_order_item, m.fact_delivery.withColumnRenamed("purchase_date_key", "date_key"), ["date_key"]).collect()}
+    assert (per_day[20220109].gmv, per_day[20220109].delivered_order_cnt, per_day[20220109].aov) == (Decimal("30.00"), 1, 30.0)
+    assert per_day[20220101].aov is None
+    long = {r.bucket: r.amount for r in metrics.amount_by_status(m.fact_order_item, long=True).collect()}
+    assert long == {"delivered_amt": Decimal("30.00"), "canceled_amt": Decimal("17.00"), "in_progress_amt": None}
+    funnel = metrics.fulfilment_funnel(m.fact_delivery, ["order_status"]).collect()
+    assert {(r.order_status, r.stage, r.order_cnt) for r in funnel if r.stage == "placed"} == {
+        ("canceled", "placed", 2), ("delivered", "placed", 1), ("unavailable", "placed", 1)}
