@@ -35,7 +35,9 @@ def order_item_fact(items: DataFrame, orders: DataFrame, customers: DataFrame, s
     )
     # Exact repeats are removed after the join: the join already clusters rows by
     # order_id, which the de-duplication reuses instead of shuffling on every column.
-    joined = items.join(op, "order_id").dropDuplicates(items.columns)
+    # The order-side columns depend on order_id, so whole joined rows repeat exactly
+    # when item rows do.
+    joined = items.join(op, "order_id").dropDuplicates()
     versions = seller_versions.select("seller_id", "seller_key", "effective_start_date", "effective_end_date")
     dated = point_in_time_join(joined, versions, ["seller_id"], "_purchase_date", versions_rows=versions_rows)
     return dated.select(
@@ -83,7 +85,7 @@ def review_fact(reviews: DataFrame, orders: DataFrame, customers: DataFrame) ->
     """One row per (review, order), not deduplicated beyond exact repeats, with a
     comment flag (any non-white-space character) and a reused-id flag."""
     op = orders_with_persons(orders, customers).select("order_id", "customer_unique_id")
-    joined = (reviews.join(op, "order_id").dropDuplicates(reviews.columns)
+    joined = (reviews.join(op, "order_id").dropDuplicates()
               .join(reused_review_ids(reviews), "review_id", "left"))
     return joined.select(
         "review_id",
