@@ -512,3 +512,17 @@ def upper_layer_checks(spark: SparkSession, source_dir: str, segments: int = 8)
         gates.amount_identity_check(m.trade_daily, m.payment_daily),
         metric_completeness_check(spark, source_dir, segments),
     ])
+
+
+def category_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly delivered GMV, items and orders per English category with the change
+    against the category's previous month with sales."""
+    m = model_of(spark, source_dir)
+    return metrics.category_monthly_trend(m.fact_order_item, m.dim_product)
+
+
+def seller_delivery_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller and purchase month: delivered orders, late orders, late share and
+    mean delay of the late ones."""
+    m = model_of(spark, source_dir)
+    return metrics.seller_delivery_delay(m.fact_order_item, m.dim_seller, m.fact_delivery)

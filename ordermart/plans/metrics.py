@@ -419,3 +419,46 @@ def approx_delivery_quantiles(delivery_with_state: DataFrame, accuracy: int = 10
                       F.col("_q")[1].alias("p90_days"), F.col("_q")[2].alias("p99_days"))
 
 
+
+
+def category_monthly_trend(item_fact: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """Per English category and purchase month: delivered GMV, items and distinct
+    orders, and the change of GMV against the category's previous month with sales
+    (NULL for its first month). Rows are reduced to (product, month, order) before
+    the product join, and the lag runs per category over at most one row per month."""
+    delivered = item_fact.filter(F.col("order_status") == DELIVERED)
+    ym = F.concat_ws("-", (F.col("date_key") / 10000).cast("int").cast("string"),
+                     F.lpad(((F.col("date_key") / 100).cast("int") % 100).cast("string"), 2, "0"))
+    per_order = delivered.groupBy("product_key", ym.alias("year_month"), "order_id").agg(
+        F.sum(F.col("item_price") + F.col("freight_value")).alias("_gmv"), F.count(F.lit(1)).alias("_items"))
+    cats = product_dim.select(F.col("product_id").alias("product_key"),
+                              F.col("product_category_name_english").alias("category_en"))
+    joined = per_order.join(cats, "product_key")
+    per_cat_order = joined.groupBy("category_en", "year_month", "order_id").agg(
+        F.sum("_gmv").alias("_gmv"), F.sum("_items").alias("_items"))
+    monthly = per_cat_order.groupBy("category_en", "year_month").agg(
+        F.sum("_gmv").cast(MONEY).alias("gmv"), F.sum("_items").cast("long").alias("item_cnt"),
+        F.count(F.lit(1)).cast("long").alias("order_cnt"))
+    prev = F.lag("gmv").over(Window.partitionBy("category_en").orderBy("year_month"))
+    return monthly.withColumn("gmv_change", (F.col("gmv") - prev).cast(MONEY))
+
+
+def seller_delivery_delay(item_fact: DataFrame, seller_versions: DataFrame, delivery_fact_df: DataFrame) -> DataFrame:
+    """Per seller (of the item's version) and purchase month, over its distinct
+    delivered orders: orders, late orders, the late share among orders with a known
+    on-time flag (2 places) and the mean days past the promise of the late ones.
+    Items are reduced to (seller version, order) before any join."""
+    per_order = (item_fact.filter(F.col("order_status") == DELIVERED)
+                 .select("seller_key", "order_id").distinct())
+    versions = seller_versions.select("seller_key", "seller_id")
+    orders = delivery_fact_df.select(
+        "order_id", "is_on_time", "days_actual_vs_estimated",
+        F.date_format(F.to_date("order_purchase_timestamp"), "yyyy-MM").alias("year_month"))
+    joined = per_order.join(versions, "seller_key").select("seller_id", "order_id").distinct().join(orders, "order_id")
+    out = joined.groupBy("seller_id", "year_month").agg(
+        F.count(F.lit(1)).cast("long").alias("order_cnt"),
+        F.count_if(F.col("is_on_time") == 0).cast("long").alias("late_cnt"),
+        F.count_if(F.col("is_on_time").isNotNull()).alias("_known"),
+        F.avg(F.when(F.col("is_on_time") == 0, F.col("days_actual_vs_estimated"))).alias("avg_delay_days"))
+    return out.select("seller_id", "year_month", "order_cnt", "late_cnt",
+                      ratio("late_cnt", "_known", 100, 2).alias("late_pct"), "avg_delay_days")
