@@ -200,13 +200,13 @@ def top_amount_mismatches(items: DataFrame, payments: DataFrame, k: int = 15) ->
 
 
 def amount_gap_buckets(items: DataFrame, payments: DataFrame) -> DataFrame:
-    """Bucket 0: |gap| <= 0.01; else 1 under 5%, 2 under 20% of the item total, 3 above
-    (a zero item total gives 3)."""
+    """Bucket 0: |gap| <= 0.01; else 1 when |gap| is under 5% of the item total, 2 under
+    20%, 3 otherwise (a zero or negative item total gives 3)."""
     m = order_amounts(items, payments)
     gap, total = F.abs("gap"), F.col("item_total")
     bucket = (F.when(gap <= F.lit(0.01).cast(MONEY), 0)
-              .when((total != 0) & (gap < F.abs(total) * F.lit(0.05)), 1)
-              .when((total != 0) & (gap < F.abs(total) * F.lit(0.20)), 2)
+              .when(gap < total * F.lit(0.05), 1)
+              .when(gap < total * F.lit(0.20), 2)
               .otherwise(3))
     return m.groupBy(bucket.cast("int").alias("bucket")).agg(
         F.count(F.lit(1)).cast("long").alias("order_cnt"),
