@@ -75,10 +75,11 @@ def repurchase_rate(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def rolling_snapshots(po: DataFrame, window_days: int = ROLLING_WINDOW_DAYS) -> DataFrame:
-    """Month ends that have a purchase, within [last day of the first purchase's
-    month + window_days, latest purchase date]. Bounded by the number of months."""
+    """Month ends that have a purchase, within [the month end on or after the first
+    purchase date + window_days, latest purchase date]: the first snapshot is the
+    first month end whose window can be full. Bounded by the number of months."""
     bounds = po.agg(
-        F.date_add(F.last_day(F.min("d")), window_days).alias("first_snapshot"),
+        F.last_day(F.date_add(F.min("d"), window_days)).alias("first_snapshot"),
         F.max("d").alias("max_date"),
     )
     ends = po.select(F.last_day("d").alias("snapshot_date")).distinct()

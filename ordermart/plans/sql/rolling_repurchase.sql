@@ -1,7 +1,7 @@
 WITH po AS (
   SELECT c.customer_unique_id AS person, o.order_purchase_timestamp::DATE AS d
   FROM shop_orders o JOIN customers c ON c.customer_id = o.customer_id
-), bounds AS (SELECT (last_day(min(d)) + 90)::DATE AS first_snap, max(d) AS max_date FROM po),
+), bounds AS (SELECT last_day((min(d) + 90)::DATE) AS first_snap, max(d) AS max_date FROM po),
 snaps AS (
   SELECT DISTINCT last_day(d) AS s FROM po, bounds WHERE last_day(d) BETWEEN bounds.first_snap AND bounds.max_date
 ), per AS (

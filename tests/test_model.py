@@ -137,8 +137,14 @@ def test_rolling_repurchase_windows(spark):
                           customer("c5", "u5")])
     got = {r.snapshot_date: (r.user_cnt, r.repurchase_user_cnt)
            for r in metrics.rolling_repurchase(t["shop_orders"], t["customers"]).collect()}
-    # first snapshot: 30 June 2021 + 90 days; months with orders only
+    # first snapshot: the month end of 1 June 2021 + 90 days; months with orders only
     assert got == {D(2021, 12, 31): (1, 0), D(2022, 1, 31): (2, 0), D(2022, 3, 31): (1, 1), D(2022, 9, 30): (1, 0)}
+    late_start = tables(spark, shop_orders=[order("a", "ca", "delivered", T(2021, 9, 1)),
+                                            order("b", "cb", "delivered", T(2021, 11, 15)),
+                                            order("c", "cc", "delivered", T(2021, 12, 31))],
+                        customers=[customer("ca", "ua"), customer("cb", "ub"), customer("cc", "uc")])
+    snaps = [r.snapshot_date for r in metrics.rolling_repurchase(late_start["shop_orders"], late_start["customers"]).collect()]
+    assert sorted(snaps) == [D(2021, 11, 30), D(2021, 12, 31)]
 
 
 def test_cohort_retention_exact_day(spark):
