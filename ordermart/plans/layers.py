@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.operators.checks import assert_passed
 from ordermart.plans import gates, metrics, summaries
@@ -31,7 +32,7 @@ def _counts(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def _put(spark: SparkSession, root: str, name: str, df: DataFrame, dt) -> tuple[DataFrame, int]:
     write_snapshot(df, root, name, dt)
-    stored = read_snapshot(spark, root, name, dt)
+    stored = read_snapshot(spark, root, name, dt, schema=df.schema)
     return stored, stored.count()
 
 
@@ -85,13 +86,15 @@ def build_metric_layer(summary: Mapping[str, DataFrame], orders: DataFrame, cust
 
 
 def refresh_warehouse(spark: SparkSession, sources: Mapping[str, str], seller_changes: DataFrame,
-                      root: str, dt, segments: int = 8) -> DataFrame:
+                      root: str, dt, segments: int | None = 8) -> DataFrame:
     """Daily full refresh: land and reconcile the raw CSV sources, type them, build
     the detail layer, gate it (keys, foreign keys, seller history), build summaries
     and metrics, and gate those (conservation, completeness).
 
     A failed gate raises GateFailed and no later layer is written for this run.
-    Returns (layer, table_name, row_count) for every stored table."""
+    `segments` is the number of RFM segments the data must fill; None skips that one
+    check (small inputs cannot fill all eight). Returns (layer, table_name,
+    row_count) for every stored table."""
     raw_root, wh = f"{root.rstrip('/')}/raw", f"{root.rstrip('/')}/warehouse"
     landed = land_sources(spark, {n: sources[n] for n in SOURCE_TABLES}, raw_root, dt)
     landed_rows = [(r["table_name"], r["row_count"]) for r in landed.collect()]
@@ -109,9 +112,11 @@ def refresh_warehouse(spark: SparkSession, sources: Mapping[str, str], seller_ch
     tables = {**detail, **summary, "metric_repurchase": metric["metric_repurchase"], "products": typed["products"]}
     assert_passed(gates.layer_conservation_check(tables), "layer_conservation")
     rolling = metric["metric_repurchase"].filter("window_type <> 'all_period'")
-    assert_passed(gates.metric_completeness_check(typed["shop_orders"], typed["customers"], rolling,
-                                                  metric["metric_rfm"], metric["metric_retention"], segments),
-                  "metric_completeness")
+    completeness = gates.metric_completeness_check(typed["shop_orders"], typed["customers"], rolling,
+                                                   metric["metric_rfm"], metric["metric_retention"], segments or 0)
+    if segments is None:
+        completeness = completeness.filter(F.col("check") != "rfm_segments")
+    assert_passed(completeness, "metric_completeness")
     rows = [("raw", t, n) for t, n in landed_rows]
     for layer, rep in (("detail", detail_counts), ("summary", summary_counts), ("metric", metric_counts)):
         rows += [(layer, r["table_name"], r["row_count"]) for r in rep.collect()]

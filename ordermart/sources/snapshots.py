@@ -10,7 +10,9 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DT = "dt"
 
@@ -38,10 +40,19 @@ def write_snapshot(df: DataFrame, root: str, table: str, dt, keep_other_dates: b
     return path
 
 
-def read_snapshot(spark: SparkSession, root: str, table: str, dt, keep_dt: bool = False) -> DataFrame:
-    """The rows of one dt snapshot; only that partition is scanned."""
+def read_snapshot(spark: SparkSession, root: str, table: str, dt, keep_dt: bool = False,
+                  schema: StructType | None = None) -> DataFrame:
+    """The rows of one dt snapshot; only that partition is scanned.
+
+    An empty table stores no partition folder; with the table's `schema` it reads
+    back as zero rows instead of failing."""
     path = table_location(root, table)
-    df = spark.read.option("basePath", path).parquet(f"{path}/{DT}={dt_string(dt)}")
+    try:
+        df = spark.read.option("basePath", path).parquet(f"{path}/{DT}={dt_string(dt)}")
+    except AnalysisException:
+        if schema is None:
+            raise
+        df = spark.createDataFrame([], schema).withColumn(DT, F.lit(dt_string(dt)).cast("date"))
     return df if keep_dt else df.drop(DT)
 
 
@@ -59,7 +70,7 @@ def store(df: DataFrame, root: str, table: str, dt) -> DataFrame:
     """Write a snapshot and return it read back, so later steps start from the
     stored rows instead of recomputing the lineage."""
     write_snapshot(df, root, table, dt)
-    return read_snapshot(df.sparkSession, root, table, dt)
+    return read_snapshot(df.sparkSession, root, table, dt, schema=df.schema)
 
 
 def stored_rows(spark: SparkSession, root: str, table: str, dt) -> int:

@@ -83,3 +83,10 @@ def test_conform_types_is_strict(spark):
     bad = spark.createDataFrame([("abc", "1.00", "2022-01-02 03:04:05", "x")], "k string, v string, ts string, s string")
     with pytest.raises(landing.MalformedValue):
         landing.conform_types({"t": bad}, types)
+
+
+def test_empty_snapshot_reads_back_as_no_rows(spark, workdir):
+    from ordermart.sources.snapshots import store
+    empty = spark.createDataFrame([], "k int, v string")
+    back = store(empty, f"{workdir}/wh", "nothing", "2024-01-02")
+    assert back.count() == 0 and back.columns == ["k", "v"]
