@@ -122,3 +122,25 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int, rank: str = "rank")
     The limit runs as a distributed top-k; only k rows are numbered."""
     top = df.orderBy(*order_by).limit(k)
     return top.withColumn(rank, F.row_number().over(Window.orderBy(*order_by)).cast("int"))
+
+
+def exact_median_by(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Exact median of `value` per group (mean of the two middle values for an even
+    count), skipping NULL values.
+
+    Rows are ranked once over (group, value) with the distributed ranking, so even a
+    group holding a third of all rows is spread over many range partitions; each
+    group's first rank and size (one row per group) then locate its middle rows."""
+    rows = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    numbered, _ = dense_index(rows, [*[F.col(c).asc_nulls_first() for c in by], F.col("_v").asc()], "_r")
+    keys = [f"_g{i}" for i in range(len(by))]
+    groups = numbered.groupBy(*[F.col(c).alias(k) for c, k in zip(by, keys)]).agg(
+        F.min("_r").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    cond = None
+    for c, k in zip(by, keys):
+        term = F.col(c).eqNullSafe(F.col(k))
+        cond = term if cond is None else cond & term
+    joined = numbered.join(groups, cond).select(
+        *by, "_v", (F.col("_r") - F.col("_first") + 1).alias("_i"), "_n")
+    middle = joined.filter((F.col("_i") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_i") == F.floor(F.col("_n") / 2) + 1))
+    return middle.groupBy(*by).agg(F.avg("_v").alias("median"))

@@ -18,7 +18,7 @@ from ordermart.functions.rules import (
     RETENTION_OFFSETS, RFM_SEGMENTS, ROLLING_WINDOW_DAYS, is_income,
 )
 from ordermart.operators.joins import combine_one_row
-from ordermart.operators.ranking import exact_median, exact_ntiles
+from ordermart.operators.ranking import exact_median, exact_median_by, exact_ntiles
 from ordermart.plans.facts import orders_with_persons
 
 
@@ -229,9 +229,21 @@ def on_time_rate(delivery_fact_df: DataFrame, by: Sequence[str] = (), delivered_
     return out.withColumn("on_time_pct", ratio("on_time_cnt", F.col("on_time_cnt") + F.col("late_cnt"), 100, 2))
 
 
-def delivery_time(delivery_fact_df: DataFrame) -> DataFrame:
-    """Count, mean and exact median of purchase-to-delivery days of delivered orders."""
+def delivery_time(delivery_fact_df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count, mean and exact median of purchase-to-delivery days of delivered orders,
+    overall or per `by` group."""
     rows = delivery_fact_df.filter((F.col("order_status") == DELIVERED) & F.col("days_purchase_to_delivered").isNotNull())
+    if by:
+        stats = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("order_cnt"), F.avg("days_purchase_to_delivered").alias("avg_days"))
+        medians = exact_median_by(rows, "days_purchase_to_delivered", by).select(
+            *[F.col(c).alias(f"_m_{c}") for c in by], F.col("median").alias("median_days"))
+        cond = None
+        for c in by:
+            term = F.col(c).eqNullSafe(F.col(f"_m_{c}"))
+            cond = term if cond is None else cond & term
+        joined = stats.join(medians, cond).select(*by, "order_cnt", "avg_days", "median_days")
+        return joined.select(*by, F.col("order_cnt").cast("long"), F.col("avg_days").cast("double"),
+                             F.col("median_days").cast("double"))
     stats = rows.agg(F.count(F.lit(1)).alias("order_cnt"), F.avg("days_purchase_to_delivered").alias("avg_days"))
     median = exact_median(rows, "days_purchase_to_delivered").select(F.col("median").alias("median_days"))
     return combine_one_row(stats, median).select(

@@ -212,3 +212,12 @@ def test_grouped_kpis_recompute_ratios_per_group(spark):
     funnel = metrics.fulfilment_funnel(m.fact_delivery, ["order_status"]).collect()
     assert {(r.order_status, r.stage, r.order_cnt) for r in funnel if r.stage == "placed"} == {
         ("canceled", "placed", 2), ("delivered", "placed", 1), ("unavailable", "placed", 1)}
+
+
+def test_delivery_time_by_group_matches_overall(spark, data_dir):
+    from ordermart.plans import jobs
+    m = jobs.model_of(spark, f"{data_dir}/sf0.001")
+    overall = metrics.delivery_time(m.fact_delivery).first()
+    grouped = metrics.delivery_time(m.fact_delivery.withColumn("all", F.lit("x")), ["all"]).first()
+    assert (grouped.order_cnt, round(grouped.avg_days, 9), grouped.median_days) == (
+        overall.order_cnt, round(overall.avg_days, 9), overall.median_days)

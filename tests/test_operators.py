@@ -141,3 +141,12 @@ def test_exact_ntiles_both_paths_match_sql(spark, monkeypatch, small):
     want = df.withColumn("rt", F.ntile(5).over(Window.orderBy(F.col("r").desc(), "id"))).withColumn(
         "mt", F.ntile(5).over(Window.orderBy("m", "id")))
     assert got == {r.id: (r.rt, r.mt) for r in want.collect()}
+
+
+@pytest.mark.parametrize("small", [3, 1000])
+def test_exact_median_by_group_matches_sql(spark, monkeypatch, small):
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", small)
+    rows = [("hot", float(i)) for i in range(11)] + [("b", 4.0), ("b", 1.0)] + [(None, 7.0), (None, 9.0), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in ranking.exact_median_by(df, "v", ["g"]).collect()}
+    assert got == {"hot": 5.0, "b": 2.5, None: 8.0}
