@@ -21,10 +21,12 @@ from ordermart.sources.tables import RawTables
 
 
 def model_of(spark: SparkSession, source_dir: str) -> OrderModel:
+    """The lazily built order model over the raw tables in `source_dir`."""
     return OrderModel(RawTables(spark, source_dir))
 
 
 def _stored(spark: SparkSession, source_dir: str, m: OrderModel, table: str, df: DataFrame) -> DataFrame:
+    """Store a result as a dt snapshot in the source's warehouse namespace and return the stored rows."""
     return store(df, warehouse_root(spark, source_dir), table, m.anchor)
 
 
@@ -48,30 +50,36 @@ def seller_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-1 person dimension (address of each person's latest order), stored as dim_customer."""
     m = model_of(spark, source_dir)
     return _stored(spark, source_dir, m, "dim_customer", m.dim_customer)
 
 
 def product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with English category and fallback labels, stored as dim_product."""
     m = model_of(spark, source_dir)
     return _stored(spark, source_dir, m, "dim_product", m.dim_product)
 
 
 def geo_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per integer zip prefix with mean coordinates and minimum place names, stored as dim_geolocation."""
     m = model_of(spark, source_dir)
     return _stored(spark, source_dir, m, "dim_geolocation", m.dim_geolocation)
 
 
 def geo_enrich_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer row with the place of its zip prefix ('unknown' when the zip has no point)."""
     raw = RawTables(spark, source_dir)
     return dims.geo_enrich_customers(raw.customers, raw.geolocation)
 
 
 def top_sellers_by_items(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The k sellers with the most stored item rows."""
     return dims.top_sellers_by_items(RawTables(spark, source_dir).order_items, k)
 
 
 def top_categories_by_gmv(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The k English categories with the largest delivered GMV, fallback labels excluded."""
     m = model_of(spark, source_dir)
     return dims.top_categories_by_gmv(m.fact_order_item, m.dim_product, k)
 
@@ -79,21 +87,25 @@ def top_categories_by_gmv(spark: SparkSession, source_dir: str, k: int = 10) ->
 # ---------------------------------------------------------------- facts
 
 def order_item_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item-grain sales fact with the seller version in force at purchase, stored as fact_order_item."""
     m = model_of(spark, source_dir)
     return _stored(spark, source_dir, m, "fact_order_item", m.fact_order_item)
 
 
 def payment_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment-grain fact dated by order approval, stored as fact_payment."""
     m = model_of(spark, source_dir)
     return _stored(spark, source_dir, m, "fact_payment", m.fact_payment)
 
 
 def review_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review fact per (review, order) with comment and reused-id flags, stored as fact_review."""
     m = model_of(spark, source_dir)
     return _stored(spark, source_dir, m, "fact_review", m.fact_review)
 
 
 def delivery_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-grain delivery snapshot with durations and flags, stored as fact_delivery."""
     m = model_of(spark, source_dir)
     return _stored(spark, source_dir, m, "fact_delivery", m.fact_delivery)
 
@@ -101,46 +113,55 @@ def delivery_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- summaries
 
 def trade_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily trade roll-up by purchase day, stored as summary_trade_daily."""
     m = model_of(spark, source_dir)
     return _stored(spark, source_dir, m, "summary_trade_daily", m.trade_daily)
 
 
 def payment_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily payment roll-up by approval day (unapproved as a NULL day), stored as summary_payment_daily."""
     m = model_of(spark, source_dir)
     return _stored(spark, source_dir, m, "summary_payment_daily", m.payment_daily)
 
 
 def user_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-person orders, first and last order day, recency and delivered spend, stored as summary_user."""
     m = model_of(spark, source_dir)
     return _stored(spark, source_dir, m, "summary_user", m.user_summary)
 
 
 def product_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-product delivered sales and review score through orders, stored as summary_product."""
     m = model_of(spark, source_dir)
     return _stored(spark, source_dir, m, "summary_product", m.product_summary)
 
 
 def monthly_trade_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sums of the daily trade table with order value recomputed from the sums."""
     return summaries.monthly_trade_summary(model_of(spark, source_dir).trade_daily)
 
 
 # ---------------------------------------------------------------- metrics
 
 def trade_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily order value and 7-row moving averages of GMV and orders, stored as metric_trade_trend."""
     m = model_of(spark, source_dir)
     return _stored(spark, source_dir, m, "metric_trade_trend", metrics.trade_trend(m.trade_daily))
 
 
 def calendar_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean daily GMV over the last seven calendar days, absent days skipped."""
     return metrics.calendar_moving_average(model_of(spark, source_dir).trade_daily)
 
 
 def repurchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of ordering persons with two or more orders over the whole period."""
     raw = RawTables(spark, source_dir)
     return metrics.repurchase_rate(raw.shop_orders, raw.customers)
 
 
 def rolling_repurchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repurchase rate over a rolling 90-day window at each month end with orders."""
     raw = RawTables(spark, source_dir)
     return metrics.rolling_repurchase(raw.shop_orders, raw.customers)
 
@@ -153,94 +174,114 @@ def repurchase_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day-7/30/90 retention of first-purchase cohorts, stored as metric_retention."""
     m = model_of(spark, source_dir)
     df = metrics.cohort_retention(m.raw("shop_orders"), m.raw("customers"))
     return _stored(spark, source_dir, m, "metric_retention", df)
 
 
 def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores and one of eight segments per person, stored as metric_rfm."""
     m = model_of(spark, source_dir)
     return _stored(spark, source_dir, m, "metric_rfm", metrics.rfm_segments(m.user_summary, m.person_rows_bound))
 
 
 def rfm_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons, share of persons and GMV per RFM segment."""
     m = model_of(spark, source_dir)
     return metrics.rfm_segment_summary(metrics.rfm_segments(m.user_summary, m.person_rows_bound))
 
 
 def trade_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline GMV, delivered orders, ordering persons and order value."""
     m = model_of(spark, source_dir)
     return metrics.trade_kpis(m.fact_order_item, m.fact_delivery)
 
 
 def payment_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline payment flow, platform income and invalid payments."""
     return metrics.payment_kpis(model_of(spark, source_dir).fact_payment)
 
 
 def on_time_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time, late and unknown deliveries with the on-time share among known ones."""
     return metrics.on_time_rate(model_of(spark, source_dir).fact_delivery)
 
 
 def delivery_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean and exact median of purchase-to-delivery days of delivered orders."""
     return metrics.delivery_time(model_of(spark, source_dir).fact_delivery)
 
 
 def review_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review rows and share per score, and the share with a comment."""
     return metrics.review_metrics(model_of(spark, source_dir).fact_review)
 
 
 def fulfilment_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders reaching each fulfilment stage as a share of all orders."""
     return metrics.fulfilment_funnel(model_of(spark, source_dir).fact_delivery)
 
 
 def amount_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item value of delivered, canceled and in-progress orders."""
     return metrics.amount_by_status(model_of(spark, source_dir).fact_order_item)
 
 
 def customer_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per person: orders with payments and the total paid."""
     m = model_of(spark, source_dir)
     return metrics.customer_payments(m.fact_delivery, m.fact_payment)
 
 
 def paid_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of orders with at least one payment."""
     m = model_of(spark, source_dir)
     return metrics.paid_order_count(m.fact_delivery, m.fact_payment)
 
 
 def gmv_of_filtered_orders(spark: SparkSession, source_dir: str,
                            condition: str = "order_status = 'delivered'") -> DataFrame:
+    """Item value and order count of the orders passing an order-level condition."""
     m = model_of(spark, source_dir)
     return metrics.gmv_of_orders(m.fact_order_item, m.fact_delivery, condition)
 
 
 def daily_delivery_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per purchase day: orders, on-time share and mean delivery days."""
     return metrics.daily_delivery_kpis(model_of(spark, source_dir).fact_delivery)
 
 
 def delivery_by_customer_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer state: orders, on-time share and mean delivery days."""
     return metrics.delivery_by_customer_state(model_of(spark, source_dir).delivery_with_state)
 
 
 def sales_by_seller_state_asof(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly delivered GMV by the seller state in force at purchase."""
     m = model_of(spark, source_dir)
     return metrics.sales_by_seller_state_asof(m.fact_order_item, m.dim_seller)
 
 
 def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: delivered sales, on-time share of its orders and mean review score."""
     m = model_of(spark, source_dir)
     return metrics.seller_scorecard(m.fact_order_item, m.dim_seller, m.fact_delivery, m.fact_review)
 
 
 def daily_payment_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily payment flow by approval day and payment type."""
     return metrics.daily_payment_by_type(model_of(spark, source_dir).fact_payment)
 
 
 def approx_daily_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact orders and an estimate of distinct ordering persons per purchase day."""
     raw = RawTables(spark, source_dir)
     return metrics.approx_daily_buyers(raw.shop_orders, raw.customers)
 
 
 def approx_delivery_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile delivery days per customer state."""
     return metrics.approx_delivery_quantiles(model_of(spark, source_dir).delivery_with_state)
 
 
@@ -249,108 +290,132 @@ def approx_delivery_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
 # ---------------------------------------------------------------- profiling
 
 def _raw_dict(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """All raw tables of a source folder by name."""
     return RawTables(spark, source_dir).as_dict()
 
 
 def table_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of every raw table."""
     return profiling.table_sizes(_raw_dict(spark, source_dir))
 
 
 def key_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows against distinct key tuples for each candidate key of the raw tables."""
     return profiling.key_uniqueness(_raw_dict(spark, source_dir))
 
 
 def identity_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many per-order customer ids map to one person."""
     return profiling.identity_ratio(RawTables(spark, source_dir).customers)
 
 
 def items_per_order_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many orders have each number of item rows."""
     return profiling.group_size_histogram(RawTables(spark, source_dir).order_items, "order_id")
 
 
 def orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child rows whose reference finds no parent, per raw relation."""
     return profiling.orphan_counts(_raw_dict(spark, source_dir))
 
 
 def join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per zip prefix that a geolocation join would bring."""
     return profiling.join_fanout(RawTables(spark, source_dir).geolocation, "geolocation_zip_code_prefix")
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL count of every column of every raw table."""
     return profiling.null_profile(_raw_dict(spark, source_dir))
 
 
 def date_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last purchase day and the number of days with orders."""
     return profiling.date_coverage(RawTables(spark, source_dir).shop_orders)
 
 
 def rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows breaking price and delivery-time rules."""
     raw = RawTables(spark, source_dir)
     return profiling.rule_violations(raw.order_items, raw.shop_orders)
 
 
 def payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean instalments and total value per payment type."""
     return profiling.payment_mix(RawTables(spark, source_dir).order_payments)
 
 
 def review_score_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each review score among raw review rows."""
     return profiling.value_distribution(RawTables(spark, source_dir).order_reviews, "review_score")
 
 
 def amount_match_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often ordered and paid amounts agree per order."""
     raw = RawTables(spark, source_dir)
     return profiling.amount_match_summary(raw.order_items, raw.order_payments)
 
 
 def top_amount_mismatches(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
+    """The k orders with the largest gap between paid and ordered amounts."""
     raw = RawTables(spark, source_dir)
     return profiling.top_amount_mismatches(raw.order_items, raw.order_payments, k)
 
 
 def amount_gap_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matched orders bucketed by the size of their payment gap."""
     raw = RawTables(spark, source_dir)
     return profiling.amount_gap_buckets(raw.order_items, raw.order_payments)
 
 
 def key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overlap of orders with items and orders with payments."""
     raw = RawTables(spark, source_dir)
     return profiling.key_coverage(raw.order_items, raw.order_payments, "order_id")
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The most repeated review ids."""
     return profiling.duplicate_keys(RawTables(spark, source_dir).order_reviews, "review_id", k)
 
 
 def duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw row of the most repeated review id."""
     return profiling.duplicate_rows(RawTables(spark, source_dir).order_reviews, "review_id")
 
 
 def lookup_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many product categories the translation lookup reaches."""
     raw = RawTables(spark, source_dir)
     return profiling.lookup_coverage(raw.products, raw.category_translation)
 
 
 def orders_without_items_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with no item rows, by status."""
     raw = RawTables(spark, source_dir)
     return profiling.childless_breakdown(raw.shop_orders, raw.order_items, "order_id", "order_status")
 
 
 def orders_without_payment_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with no payment rows, by status."""
     raw = RawTables(spark, source_dir)
     return profiling.childless_breakdown(raw.shop_orders, raw.order_payments, "order_id", "order_status")
 
 
 def payments_without_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money collected on orders that have no item rows."""
     raw = RawTables(spark, source_dir)
     return profiling.payments_without_items(raw.shop_orders, raw.order_items, raw.order_payments)
 
 
 def unpaid_orders_with_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that have item rows but no payment."""
     raw = RawTables(spark, source_dir)
     return profiling.unpaid_orders_with_items(raw.order_items, raw.order_payments)
 
 
 def join_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows lost and rows multiplied by joining items to reviews on order."""
     raw = RawTables(spark, source_dir)
     return profiling.join_audit(raw.order_items, raw.order_reviews, "order_id")
 
@@ -358,28 +423,34 @@ def join_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- gates and audits
 
 def key_uniqueness_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gate: each detail table's key identifies one row."""
     return gates.key_uniqueness_check(model_of(spark, source_dir).detail_tables())
 
 
 def foreign_key_null_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gate: required fact foreign keys are never NULL."""
     return gates.foreign_key_null_check(model_of(spark, source_dir).detail_tables())
 
 
 def scd2_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gate: one current version per seller, no overlaps and no gaps."""
     return gates.scd2_integrity_check(model_of(spark, source_dir).dim_seller)
 
 
 def calendar_bounds_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gate: the calendar covers exactly its declared days."""
     m = model_of(spark, source_dir)
     return gates.calendar_bounds_check(m.dim_date, m.calendar_start, m.calendar_end)
 
 
 def status_distribution_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per status in the raw orders against the delivery fact."""
     m = model_of(spark, source_dir)
     return gates.status_distribution_check(m.raw("shop_orders"), m.fact_delivery)
 
 
 def flag_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows marked by each data-quality flag of the facts."""
     m = model_of(spark, source_dir)
     return gates.flag_audit(m.fact_delivery, m.fact_payment, m.fact_review)
 
@@ -400,15 +471,18 @@ def upper_tables(m: OrderModel) -> dict[str, DataFrame]:
 
 
 def layer_conservation_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gate: measures total the same in every layer."""
     return gates.layer_conservation_check(upper_tables(model_of(spark, source_dir)))
 
 
 def amount_identity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items plus freight equal GMV; income plus invalid payments equal the flow."""
     m = model_of(spark, source_dir)
     return gates.amount_identity_check(m.trade_daily, m.payment_daily)
 
 
 def metric_completeness_check(spark: SparkSession, source_dir: str, segments: int = 8) -> DataFrame:
+    """Gate: every expected snapshot, segment and offset is present."""
     m = model_of(spark, source_dir)
     orders, customers = m.raw("shop_orders"), m.raw("customers")
     return gates.metric_completeness_check(
@@ -418,6 +492,7 @@ def metric_completeness_check(spark: SparkSession, source_dir: str, segments: in
 
 
 def order_count_grain_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase days where delivered orders counted at item and order grain disagree."""
     m = model_of(spark, source_dir)
     return gates.order_count_grain_diff(m.fact_order_item, m.fact_delivery)
 
@@ -432,6 +507,7 @@ def build_detail_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stored_detail(spark: SparkSession, source_dir: str, m: OrderModel) -> dict[str, DataFrame]:
+    """Write the detail layer of the batch date and return the stored tables."""
     root = warehouse_root(spark, source_dir)
     detail, _ = layers.build_detail_layer(m, root, m.anchor)
     return detail
