@@ -150,3 +150,13 @@ def test_exact_median_by_group_matches_sql(spark, monkeypatch, small):
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: r.median for r in ranking.exact_median_by(df, "v", ["g"]).collect()}
     assert got == {"hot": 5.0, "b": 2.5, None: 8.0}
+
+
+def test_long_and_wide_forms_compare(spark):
+    from decimal import Decimal
+    wide = spark.createDataFrame([(Decimal("30.00"), None, Decimal("1.50"))],
+                                 "delivered_amt decimal(18,2), canceled_amt decimal(18,2), in_progress_amt decimal(18,2)")
+    long = wide.unpivot([], ["delivered_amt", "canceled_amt", "in_progress_amt"], "bucket", "amount")
+    assert checks.diff_long_wide(long, wide, [], "bucket", "amount").count() == 0
+    broken = long.withColumn("amount", F.when(F.col("bucket") == "canceled_amt", F.lit(1)).otherwise(F.col("amount")))
+    assert checks.diff_long_wide(broken, wide, [], "bucket", "amount").count() == 1
