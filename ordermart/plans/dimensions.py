@@ -3,6 +3,8 @@ products and zip-prefix places."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,22 @@ def date_dimension_between(spark, start: str, end: str) -> DataFrame:
     return date_dimension(bounds)
 
 
+def surrogate_keys(df: DataFrame, order_by: Sequence[str], name: str = "surrogate_key") -> DataFrame:
+    """Dense integer keys 1..N in the order of the natural-key columns `order_by`
+    (ascending, binary string order), without a single-partition window on large
+    inputs."""
+    numbered, _ = dense_index(df, [F.col(c).asc() for c in order_by], "_sk")
+    return numbered.select(F.col("_sk").cast("int").alias(name), *df.columns)
+
+
+def top_entities(df: DataFrame, key: str, k: int = 1, exclude: Sequence = (), count: str = "row_cnt") -> DataFrame:
+    """The k values of `key` with the most rows, ties by key ascending, leaving out the
+    values in `exclude` (for example fallback labels): (rank, key, count)."""
+    kept = df.filter(~F.col(key).isin(*exclude)) if exclude else df
+    counts = kept.groupBy(key).agg(F.count(F.lit(1)).alias(count))
+    return top_k(counts, [F.col(count).desc(), F.col(key).asc()], k).select("rank", key, count)
+
+
 def numbered_sellers(sellers: DataFrame, known_rows: int | None = None) -> tuple[DataFrame, int]:
     """Sellers with seller_key 1..N in ascending seller_id (binary order), and N."""
     numbered, n = dense_index(sellers.select("seller_id", "seller_city", "seller_state"),
@@ -144,9 +162,7 @@ def geo_enrich_customers(customers: DataFrame, points: DataFrame) -> DataFrame:
 
 def top_sellers_by_items(items: DataFrame, k: int = 10) -> DataFrame:
     """Top k sellers by stored item rows (repeats included), ties by seller_id."""
-    counts = items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("item_rows"))
-    ranked = top_k(counts, [F.col("item_rows").desc(), F.col("seller_id").asc()], k)
-    return ranked.select("rank", "seller_id", "item_rows")
+    return top_entities(items, "seller_id", k, count="item_rows")
 
 
 def top_categories_by_gmv(item_fact: DataFrame, product_dim: DataFrame, k: int = 10) -> DataFrame:

@@ -160,3 +160,15 @@ def test_long_and_wide_forms_compare(spark):
     assert checks.diff_long_wide(long, wide, [], "bucket", "amount").count() == 0
     broken = long.withColumn("amount", F.when(F.col("bucket") == "canceled_amt", F.lit(1)).otherwise(F.col("amount")))
     assert checks.diff_long_wide(broken, wide, [], "bucket", "amount").count() == 1
+
+
+def test_generic_keys_top_entities_and_identity(spark):
+    from ordermart.plans import dimensions as dims
+    df = spark.createDataFrame([("b", 1), ("a", 2), ("c", 3), ("a", 4), ("x", 5)], "k string, v int")
+    keys = dims.surrogate_keys(df.select("k").distinct(), ["k"], "sk")
+    assert [(r.sk, r.k) for r in keys.orderBy("sk").collect()] == [(1, "a"), (2, "b"), (3, "c"), (4, "x")]
+    top = dims.top_entities(df, "k", 2, exclude=("x",))
+    assert [(r.rank, r.k, r.row_cnt) for r in top.collect()] == [(1, "a", 2), (2, "b", 1)]
+    rep = checks.expect_identity(df, "parts", F.sum("v"), [F.sum(F.when(F.col("k") == "a", F.col("v"))),
+                                                           F.sum(F.when(F.col("k") != "a", F.col("v")))])
+    assert rep.first().passed
