@@ -5,8 +5,10 @@ progress. Each micro-batch
   1. appends its rows to bronze tables, replacing the partition of its own batch id
      (a replayed batch rewrites the same rows instead of adding them again);
   2. finds the purchase days it touches: days of its new orders and of the orders
-     its new items belong to, whenever those orders arrived;
-  3. recomputes exactly those days from the bronze tables and overwrites only their
+     its new items belong to, whenever those orders arrived (looked up in an order
+     index partitioned by hash bucket of order_id);
+  3. recomputes exactly those days from the bronze tables, reading only the orders of
+     those days and the item buckets of those orders, and overwrites only their
      partitions of the daily table.
 No row is dropped for arriving late: a day is recomputed whenever any of its rows
 arrives, and the recomputation only depends on what is stored, so a restart after a
@@ -20,16 +22,23 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from ordermart.functions.columns import MONEY, date_key
-from ordermart.operators.joins import broadcast_if_small
 
 ORDER_COLUMNS = ("order_id", "order_status", "order_purchase_timestamp")
 ITEM_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value")
 
 
+# Hash buckets of order_id for the order index and the stored items.
+BUCKETS = 64
+
+
 def _paths(root: str) -> dict[str, str]:
     r = root.rstrip("/")
-    return {"orders": f"{r}/bronze_orders", "items": f"{r}/bronze_items", "daily": f"{r}/trade_daily",
-            "checkpoint": f"{r}/_checkpoint"}
+    return {"orders": f"{r}/bronze_orders", "index": f"{r}/bronze_order_index", "items": f"{r}/bronze_items",
+            "daily": f"{r}/trade_daily", "checkpoint": f"{r}/_checkpoint"}
+
+
+def _bucket(col: str = "order_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
 
 def daily_from(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -54,37 +63,50 @@ def daily_from(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.col("_amt").cast(MONEY).alias("item_amt"), F.col("_freight").cast(MONEY).alias("freight_amt"))
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def _append_batch(df: DataFrame, path: str, batch_id: int, by: str) -> None:
+    """Store a batch under (by, batch_id) partitions; a replayed batch replaces exactly
+    the partitions it wrote before, so rows are never stored twice."""
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(by, "batch_id").parquet(path))
 
 
-def _bronze(spark: SparkSession, path: str, columns) -> DataFrame | None:
-    """The stored bronze rows, or None while nothing of that kind has arrived."""
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored rows, or None while nothing of that kind has arrived."""
     try:
-        return spark.read.parquet(path).select(*columns)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
 def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """The foreachBatch body: store the batch, then recompute the days it touches."""
+    """The foreachBatch body: store the batch, then recompute the days it touches.
+
+    Only pruned partitions are read: the order index and the items by the hash
+    buckets of the touched orders, the orders by the touched days. Both lists are
+    bounded (at most BUCKETS buckets, and calendar days)."""
     spark = batch.sparkSession
     p = _paths(root)
-    new_orders = batch.filter(F.col("_kind") == "order").select(*ORDER_COLUMNS).withColumn(
-        "date_key", date_key("order_purchase_timestamp")).drop("order_purchase_timestamp")
-    new_items = batch.filter(F.col("_kind") == "item").select(*ITEM_COLUMNS)
-    _write_batch_partition(new_orders, p["orders"], batch_id)
-    _write_batch_partition(new_items, p["items"], batch_id)
-    orders = _bronze(spark, p["orders"], ("order_id", "order_status", "date_key"))
-    items = _bronze(spark, p["items"], ITEM_COLUMNS)
-    if orders is None or items is None:
+    new_orders = batch.filter(F.col("_kind") == "order").select(
+        "order_id", "order_status", date_key("order_purchase_timestamp").alias("date_key"))
+    new_items = batch.filter(F.col("_kind") == "item").select(*ITEM_COLUMNS).withColumn("bucket", _bucket())
+    _append_batch(new_orders, p["orders"], batch_id, "date_key")
+    _append_batch(new_orders.select("order_id", "date_key").withColumn("bucket", _bucket()), p["index"], batch_id, "bucket")
+    _append_batch(new_items, p["items"], batch_id, "bucket")
+    index, orders, items = _stored(spark, p["index"]), _stored(spark, p["orders"]), _stored(spark, p["items"])
+    if index is None or orders is None or items is None:
+        return
+    touched = new_orders.select("order_id").unionByName(new_items.select("order_id")).distinct().withColumn(
+        "bucket", _bucket())
+    touched_buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
+    days = [r[0] for r in (index.filter(F.col("bucket").isin(touched_buckets))
+                           .join(touched.select("order_id"), "order_id", "left_semi")
+                           .select("date_key").distinct().collect())]
+    if not days:
         return
-    touched_ids = new_orders.select("order_id").unionByName(new_items.select("order_id")).distinct()
-    days = orders.join(touched_ids, "order_id", "left_semi").select("date_key").distinct()
-    # Days are bounded by the calendar; the check confirms the set is small.
-    day_orders = orders.join(broadcast_if_small(days), "date_key", "left_semi")
-    day_items = items.join(day_orders.select("order_id"), "order_id", "left_semi")
+    day_orders = orders.filter(F.col("date_key").isin(days)).select("order_id", "order_status", "date_key")
+    order_buckets = [r[0] for r in day_orders.select(_bucket().alias("b")).distinct().collect()]
+    day_items = (items.filter(F.col("bucket").isin(order_buckets)).select(*ITEM_COLUMNS)
+                 .join(day_orders.select("order_id"), "order_id", "left_semi"))
     daily = daily_from(day_orders, day_items)
     (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date_key").parquet(p["daily"]))
