@@ -18,7 +18,9 @@ def available_jobs() -> dict:
     out = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ == jobs.__name__ and not name.startswith("_") and name != "model_of":
-            if list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            if [p.name for p in params[:2]] == ["spark", "source_dir"] and all(
+                    p.default is not inspect.Parameter.empty for p in params[2:]):
                 out[name] = fn
     return out
 

@@ -209,3 +209,47 @@ def order_count_grain_diff(item_fact: DataFrame, delivery: DataFrame) -> DataFra
                       F.coalesce("item_grain_cnt", F.lit(0)).cast("long").alias("item_grain_cnt"),
                       F.coalesce("order_grain_cnt", F.lit(0)).cast("long").alias("order_grain_cnt"))
     return out.filter(F.col("item_grain_cnt") != F.col("order_grain_cnt"))
+
+
+# Named detail-layer aggregates that a verified run can freeze: (table, SQL aggregate,
+# tolerance; None means exact).
+GOLDEN_METRICS = {
+    "fact_order_item_rows": ("fact_order_item", "count(1)", None),
+    "fact_payment_rows": ("fact_payment", "count(1)", None),
+    "fact_review_rows": ("fact_review", "count(1)", None),
+    "fact_delivery_rows": ("fact_delivery", "count(1)", None),
+    "gmv": ("fact_order_item", "sum(CASE WHEN order_status = 'delivered' THEN item_price + freight_value END)", 0.01),
+    "delivered_orders": ("fact_order_item", "count(DISTINCT CASE WHEN order_status = 'delivered' THEN order_id END)", None),
+    "payment_flow": ("fact_payment", "sum(payment_value)", 0.01),
+    "platform_income": ("fact_payment", "sum(CASE WHEN order_status IS NOT NULL AND order_status NOT IN "
+                                        "('canceled', 'unavailable') THEN payment_value END)", 0.01),
+    "late_orders": ("fact_delivery", "count_if(is_on_time = 0)", None),
+    "on_time_orders": ("fact_delivery", "count_if(is_on_time = 1)", None),
+    "reviews_with_comment": ("fact_review", "sum(has_comment)", None),
+    "buyers": ("fact_delivery", "count(DISTINCT customer_key)", None),
+}
+
+
+def golden_values(detail: Mapping[str, DataFrame], metrics=GOLDEN_METRICS) -> dict[str, float | None]:
+    """Current value of each named aggregate: one aggregate per table."""
+    out: dict[str, float | None] = {}
+    by_table: dict[str, list[str]] = {}
+    for name, (table, _, _) in metrics.items():
+        by_table.setdefault(table, []).append(name)
+    for table, names in by_table.items():
+        row = detail[table].agg(*[F.expr(metrics[n][1]).cast("double").alias(n) for n in names]).first()
+        out.update({n: row[n] for n in names})
+    return out
+
+
+def golden_value_checks(detail: Mapping[str, DataFrame], frozen: Mapping[str, float], metrics=GOLDEN_METRICS) -> DataFrame:
+    """Each named aggregate against its frozen value, exactly or within its tolerance;
+    a NULL actual or a missing frozen value fails."""
+    reports = []
+    by_table: dict[str, list[str]] = {}
+    for name, (table, _, _) in metrics.items():
+        by_table.setdefault(table, []).append(name)
+    for table, names in by_table.items():
+        reports.append(expect_metrics(detail[table], [
+            Expectation(n, F.expr(metrics[n][1]), F.lit(frozen.get(n)).cast("double"), metrics[n][2]) for n in names]))
+    return union_reports(reports)

@@ -8,6 +8,8 @@ date (the day after the last purchase day) under the warehouse root of the sessi
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -531,10 +533,23 @@ def build_metric_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts
 
 
-def golden_value_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Detail-layer aggregates against values computed from the raw tables by a
-    separate route: row counts exactly, money within 0.01; a NULL actual fails."""
+def freeze_golden_values(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
+    """Compute the named detail-layer aggregates of a verified run and freeze them as
+    JSON at `path` (a local or mounted file) for later golden value checks."""
+    values = gates.golden_values(model_of(spark, source_dir).detail_tables())
+    with open(path, "w") as fh:
+        json.dump(values, fh, indent=1, sort_keys=True)
+    return spark.createDataFrame(sorted(values.items()), "check string, value double")
+
+
+def golden_value_checks(spark: SparkSession, source_dir: str, frozen_path: str | None = None) -> DataFrame:
+    """Named detail-layer aggregates against frozen values: those in the JSON file at
+    `frozen_path` (see freeze_golden_values), or, without one, values computed from
+    the raw tables by a separate plain route. Exact or within a tolerance; NULL fails."""
     m = model_of(spark, source_dir)
+    if frozen_path is not None:
+        with open(frozen_path) as fh:
+            return gates.golden_value_checks(m.detail_tables(), json.load(fh))
     raw_orders = m.raw("shop_orders").join(m.raw("customers").select("customer_id"), "customer_id")
     raw_pay = m.raw("order_payments").join(raw_orders.select("order_id"), "order_id")
     raw_items = m.raw("order_items").dropDuplicates().join(raw_orders.select("order_id", "order_status"), "order_id")

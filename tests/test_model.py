@@ -221,3 +221,13 @@ def test_delivery_time_by_group_matches_overall(spark, data_dir):
     grouped = metrics.delivery_time(m.fact_delivery.withColumn("all", F.lit("x")), ["all"]).first()
     assert (grouped.order_cnt, round(grouped.avg_days, 9), grouped.median_days) == (
         overall.order_cnt, round(overall.avg_days, 9), overall.median_days)
+
+
+def test_frozen_golden_values_pass_then_catch_a_change(spark, data_dir, tmp_path):
+    from ordermart.plans import gates, jobs
+    frozen_file = str(tmp_path / "golden.json")
+    jobs.freeze_golden_values(spark, f"{data_dir}/sf0.001", frozen_file)
+    assert all(r.passed for r in jobs.golden_value_checks(spark, f"{data_dir}/sf0.001", frozen_file).collect())
+    other = {r.check: r.passed for r in jobs.golden_value_checks(spark, f"{data_dir}/odd", frozen_file).collect()}
+    assert not other["fact_order_item_rows"]
+    assert set(other) == set(gates.GOLDEN_METRICS)

@@ -7,10 +7,17 @@ import pytest
 
 from ordermart.plans import jobs
 
-# Jobs of (spark, source_dir) that return a report without writing stand-in files.
+
+
+def runnable(fn) -> bool:
+    """A job callable as fn(spark, source_dir): any further parameter has a default."""
+    params = list(inspect.signature(fn).parameters.values())
+    return [p.name for p in params[:2]] == ["spark", "source_dir"] and all(
+        p.default is not inspect.Parameter.empty for p in params[2:])
+
+
 JOBS = [name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_") and name != "model_of"
-        and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]]
+        if fn.__module__ == jobs.__name__ and not name.startswith("_") and name != "model_of" and runnable(fn)]
 
 
 def plan_text(df, capsys) -> str:
