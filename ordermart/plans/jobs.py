@@ -617,3 +617,8 @@ def seller_delivery_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     mean delay of the late ones."""
     m = model_of(spark, source_dir)
     return metrics.seller_delivery_delay(m.fact_order_item, m.dim_seller, m.fact_delivery)
+
+
+def payment_installment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Instalment-count distribution per payment type and approval month."""
+    return metrics.payment_installment_mix(model_of(spark, source_dir).fact_payment)

@@ -475,3 +475,18 @@ def seller_delivery_delay(item_fact: DataFrame, seller_versions: DataFrame, deli
         F.avg(F.when(F.col("is_on_time") == 0, F.col("days_actual_vs_estimated"))).alias("avg_delay_days"))
     return out.select("seller_id", "year_month", "order_cnt", "late_cnt",
                       ratio("late_cnt", "_known", 100, 2).alias("late_pct"), "avg_delay_days")
+
+
+def payment_installment_mix(payment_fact_df: DataFrame) -> DataFrame:
+    """Per payment type, approval month ('yyyy-MM', NULL for unapproved payments) and
+    instalment count: payment rows, their value, and their share of the rows of that
+    type and month (unrounded). The share's denominator is a window over one type and
+    month, which holds one row per distinct instalment count."""
+    month = F.when(F.col("date_key").isNotNull(), F.concat_ws(
+        "-", (F.col("date_key") / 10000).cast("int").cast("string"),
+        F.lpad(((F.col("date_key") / 100).cast("int") % 100).cast("string"), 2, "0")))
+    per = payment_fact_df.groupBy("payment_type", month.alias("year_month"), "payment_installments").agg(
+        F.count(F.lit(1)).cast("long").alias("payment_cnt"), F.sum("payment_value").cast(MONEY).alias("payment_value"))
+    total = F.sum("payment_cnt").over(Window.partitionBy("payment_type", "year_month"))
+    return per.select("payment_type", "year_month", F.col("payment_installments").cast("int"), "payment_cnt",
+                      "payment_value", ratio(F.col("payment_cnt"), total, 100).alias("share_pct"))
