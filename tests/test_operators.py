@@ -172,3 +172,14 @@ def test_generic_keys_top_entities_and_identity(spark):
     rep = checks.expect_identity(df, "parts", F.sum("v"), [F.sum(F.when(F.col("k") == "a", F.col("v"))),
                                                            F.sum(F.when(F.col("k") != "a", F.col("v")))])
     assert rep.first().passed
+
+
+def test_skew_join_finds_hot_keys_itself(spark):
+    big = spark.range(3000).select(F.when(F.col("id") < 2500, F.lit("hot")).otherwise(
+        F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("k"), F.col("id").alias("x"))
+    other = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"V{i}") for i in range(0, 50, 2)], "k string, y string")
+    assert joins.hot_keys(big, ["k"]) == [("hot",)]
+    salted = joins.skew_join(big, other, ["k"], "left", max_bytes=1)
+    plain = big.join(other, "k", "left")
+    key = lambda r: (r.k, r.x)
+    assert sorted(salted.collect(), key=key) == sorted(plain.collect(), key=key)
