@@ -183,3 +183,11 @@ def test_skew_join_finds_hot_keys_itself(spark):
     plain = big.join(other, "k", "left")
     key = lambda r: (r.k, r.x)
     assert sorted(salted.collect(), key=key) == sorted(plain.collect(), key=key)
+
+
+def test_exact_median_distributed_path(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 4)
+    odd = spark.createDataFrame([(float(v),) for v in (9, 1, 5, 7, 3, 11, 2)], "v double")
+    even = spark.createDataFrame([(float(v),) for v in (9, 1, 5, 7, 3, 11)], "v double")
+    assert ranking.exact_median(odd, "v").first()[0] == 5.0
+    assert ranking.exact_median(even, "v").first()[0] == 6.0
