@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermart.plans import dimensions as dims
 from ordermart.operators.checks import Expectation, expect_metrics, union_reports
-from ordermart.plans import gates, layers, metrics, profiling, summaries
+from ordermart.plans import facts, gates, layers, metrics, profiling, summaries
 from ordermart.plans.model import OrderModel
 from ordermart.session import warehouse_root
 from ordermart.sources.snapshots import store
@@ -197,7 +197,12 @@ def rfm_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def trade_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline GMV, delivered orders, ordering persons and order value."""
     m = model_of(spark, source_dir)
-    return metrics.trade_kpis(m.fact_order_item, m.fact_delivery)
+    # Buyers are the persons of the delivery fact, whose rows are exactly the orders
+    # with a customer; reading that projection skips the payment flag's shuffle of all
+    # payments, which the buyer count never uses.
+    persons = facts.orders_with_persons(m.raw("shop_orders"), m.raw("customers")).select(
+        F.col("customer_unique_id").alias("customer_key"))
+    return metrics.trade_kpis(m.fact_order_item, persons)
 
 
 def payment_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
