@@ -32,6 +32,14 @@ def _stored(spark: SparkSession, source_dir: str, m: OrderModel, table: str, df:
     return store(df, warehouse_root(spark, source_dir), table, m.anchor)
 
 
+def _delivery_orders(m: OrderModel) -> DataFrame:
+    """(order_id, customer_key) of the delivery fact. Its rows are exactly the orders
+    with a customer, so reports that need only these two columns read this projection
+    and skip the payment-flag join, whose shuffle of all payments they never use."""
+    return facts.orders_with_persons(m.raw("shop_orders"), m.raw("customers")).select(
+        "order_id", F.col("customer_unique_id").alias("customer_key"))
+
+
 # ---------------------------------------------------------------- dimensions
 
 def date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -197,12 +205,7 @@ def rfm_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def trade_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline GMV, delivered orders, ordering persons and order value."""
     m = model_of(spark, source_dir)
-    # Buyers are the persons of the delivery fact, whose rows are exactly the orders
-    # with a customer; reading that projection skips the payment flag's shuffle of all
-    # payments, which the buyer count never uses.
-    persons = facts.orders_with_persons(m.raw("shop_orders"), m.raw("customers")).select(
-        F.col("customer_unique_id").alias("customer_key"))
-    return metrics.trade_kpis(m.fact_order_item, persons)
+    return metrics.trade_kpis(m.fact_order_item, _delivery_orders(m))
 
 
 def payment_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -238,13 +241,13 @@ def amount_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per person: orders with payments and the total paid."""
     m = model_of(spark, source_dir)
-    return metrics.customer_payments(m.fact_delivery, m.fact_payment)
+    return metrics.customer_payments(_delivery_orders(m), m.fact_payment)
 
 
 def paid_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of orders with at least one payment."""
     m = model_of(spark, source_dir)
-    return metrics.paid_order_count(m.fact_delivery, m.fact_payment)
+    return metrics.paid_order_count(_delivery_orders(m), m.fact_payment)
 
 
 def gmv_of_filtered_orders(spark: SparkSession, source_dir: str,
