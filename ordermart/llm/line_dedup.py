@@ -47,7 +47,7 @@ def seen_again(documents: DataFrame, least: int = MIN_CHARACTERS, bits: int = FI
     def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, again = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
         for batch in batches:
-            for texts in slices(batch.column(0), 8 << 20):
+            for texts in slices(batch.column(0)):
                 found, own = _held(texts, least)
                 at, times = np.unique(_places(found.hash[own], bits), return_counts=True)
                 for places, to in ((at[times > 1], again), (at, None)):
@@ -121,28 +121,21 @@ def without_repeated_lines(documents: DataFrame, least: int = MIN_CHARACTERS, bi
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = batch.column(len(names))
-            column = batch.column(at)
-            texts_out, total, gone = column.to_pylist(), [], []
-            for texts in slices(column):
+            for texts in slices(batch.column(at)):
+                part = batch.slice(texts.first, len(texts))
+                hashes, columns = part.column(len(names)), part.columns[:len(names)]
                 found = lines(texts)
-                total.append(np.bincount(found.text, minlength=len(texts)))
-                lost = np.zeros(len(texts), np.int64)
-                ends = np.cumsum(total[-1])
-                for i in np.flatnonzero(hashes.slice(texts.first, len(texts)).is_valid().to_numpy(zero_copy_only=False)):
-                    own = slice(ends[i] - total[-1][i], ends[i])
-                    listed = np.array(hashes[texts.first + i].as_py(), np.int64).view(np.uint64)
+                total, gone = np.bincount(found.text, minlength=len(texts)), np.zeros(len(texts), np.int64)
+                ends, changed = np.cumsum(total), {}
+                for i in np.flatnonzero(hashes.is_valid().to_numpy(zero_copy_only=False)):
+                    own = slice(ends[i] - total[i], ends[i])
+                    listed = np.array(hashes[i].as_py(), np.int64).view(np.uint64)
                     out = np.isin(found.hash[own], listed) & (found.length[own] >= least)
-                    lost[i] = out.sum()
-                    data = texts.data
-                    texts_out[texts.first + i] = b"\n".join(
-                        data[a:b].tobytes() for a, b in zip(found.start[own][~out], found.end[own][~out])).decode()
-                gone.append(lost)
-            columns = batch.columns[:len(names)]
-            columns[at] = pa.array(texts_out, pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [*columns, *(pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (total, gone))],
-                [*names, "n_lines", "n_dropped"])
+                    gone[i] = out.sum()
+                    changed[i] = b"\n".join(texts.data[a:b].tobytes() for a, b in zip(found.start[own][~out], found.end[own][~out])).decode()
+                if changed:
+                    columns[at] = pa.array([changed.get(i, text) for i, text in enumerate(columns[at].to_pylist())], pa.string())
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(total, pa.int64()), pa.array(gone)], [*names, "n_lines", "n_dropped"])
 
     schema = T.StructType([*documents.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
     return joined.select(*(documents[c] for c in names), "_line_hashes").mapInArrow(drop, schema)
