@@ -99,7 +99,9 @@ def repeated_lines(documents: DataFrame, least: int = MIN_CHARACTERS, bits: int
 
     held = stored(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                   .mapInArrow(suspects, "id long, hash long, other long"), "repeated-lines")
-    first = held.groupBy("hash", "other").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    # A table of its own, so that the join can split the rows of a very common line over tasks.
+    first = stored(held.groupBy("hash", "other").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                   .filter("first < last"), "first-holders")
     return held.join(first, ["hash", "other"]).filter("id > first").groupBy("id").agg(
         F.collect_set("hash").alias("hashes"))
 
