@@ -187,7 +187,8 @@ def trained(training: DataFrame, vocabulary: Vocabulary, states: int = STATES, r
     # Only words with a symbol of their own matter here.
     own = vocabulary.symbols >= 0
     small = context.broadcast(replace(vocabulary, hashes=vocabulary.hashes[own], counts=vocabulary.counts[own], symbols=vocabulary.symbols[own]))
-    seeds = [r.text for r in training.orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(SEED_TEXTS).collect()]
+    few = training.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SEED_TEXTS)
+    seeds = [r.text for r in training.join(F.broadcast(few), "doc_id", "left_semi").select("text").limit(SEED_TEXTS).collect()]
     model = estimated(np.random.default_rng(5).random((SYMBOLS, states)), np.eye(states) * 20, np.zeros(states))
     parts = [_symbols(t, small.value)[0] for t in slices(pa.array(seeds, pa.string()))]
     for _ in range(30):
