@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,18 +108,26 @@ class Scorer:
         return self.bias + np.bincount(pairs >> FEATURE_BITS, self.weights[pairs & (1 << FEATURE_BITS) - 1], minlength=n)
 
 
-def trained(text: np.ndarray, feature: np.ndarray, bad: np.ndarray, steps: int = 300) -> Scorer:
-    """Logistic regression on features that clearly go with one kind of text."""
+def trained(ends: np.ndarray, feature: np.ndarray, bad: np.ndarray, steps: int = 300) -> Scorer:
+    """Logistic regression on features that clearly go with one kind of text.
+
+    `feature` lists those of all texts, `ends` where each text's begin and end in it."""
     n, size = len(bad), 1 << FEATURE_BITS
-    held, against = np.bincount(feature, minlength=size), np.bincount(feature, bad[text], minlength=size)
-    base = np.clip(bad.mean() if n else 0.5, 0.01, 0.99)
+    held, against = np.zeros(size), np.zeros(size)
+    parts = [(i, min(i + 500, n)) for i in range(0, n, 500)]  # counted in parts, for the memory
+    for i, j in parts:
+        own = feature[ends[i]:ends[j]]
+        held += np.bincount(own, minlength=size)
+        against += np.bincount(own, np.repeat(bad[i:j], np.diff(ends[i:j + 1])), minlength=size)
+    base = np.clip(bad.mean(), 0.01, 0.99)
     rate = np.clip(against / np.maximum(held, 1), 1e-6, 1 - 1e-6)
     gain = held * (rate * np.log(rate / base) + (1 - rate) * np.log((1 - rate) / (1 - base)))
     use = (gain > 12) & (rate > base)
     use[:len(RULES)] |= held[:len(RULES)] > 0
-    text, feature = text[use[feature]], feature[use[feature]]
+    text = np.concatenate([np.repeat(np.arange(i, j), np.diff(ends[i:j + 1]))[use[feature[ends[i]:ends[j]]]] for i, j in parts])
+    feature = feature[use[feature]]
     weights, bias, speed = np.zeros(size), np.log(base / (1 - base)), np.full(size, 1e-8)
-    for _ in range(steps if n else 0):
+    for _ in range(steps):
         off = 1 / (1 + np.exp(-(bias + np.bincount(text, weights[feature], minlength=n)))) - bad
         slope = np.bincount(feature, off[text], minlength=size) + 0.05 * weights
         speed += slope**2
@@ -152,13 +161,15 @@ def fitted(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
                      pa.array([p.astype("<i4").tobytes() for p in np.split(pairs & (1 << FEATURE_BITS) - 1, ends[:-1])])],
                     ["votes", "features"])
 
-    rows = sample.mapInArrow(run, "votes binary, features binary").distinct().toPandas()  # copies teach nothing new
+    # Copies teach nothing new.
+    rows = sample.mapInArrow(run, "votes binary, features binary").distinct().orderBy("features", "votes").toArrow().combine_chunks()
     if not len(rows):
         return Scorer(np.zeros(1 << FEATURE_BITS, np.float32), -1.0)
-    rows = rows.sort_values(["features", "votes"])
-    bad, _ = posterior(np.stack([np.frombuffer(v, np.int8) for v in rows["votes"]]))
-    features = [np.frombuffer(f, "<i4") for f in rows["features"]]
-    return trained(np.repeat(np.arange(len(rows)), [len(f) for f in features]), np.concatenate(features), bad)
+    bad, _ = posterior(np.stack([np.frombuffer(v, np.int8) for v in rows["votes"].to_pylist()]))
+    features = rows["features"].chunk(0)
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(features).to_numpy())]) // 4
+    first = np.frombuffer(features.buffers()[1], np.int32)[features.offset]
+    return trained(ends, np.frombuffer(features.buffers()[2], "<i4", offset=first, count=ends[-1]), bad)
 
 
 def scored(documents: DataFrame, scorer: Scorer, keep_text: bool = True) -> DataFrame:
