@@ -93,7 +93,8 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = SEQUENCE
                 *columns, pieces = zip(*rows)
                 arrays = [pa.array(c, pa.int64()) for c in columns]
                 if with_ids:
-                    arrays.append(pa.array([np.frombuffer(p, "<u4").astype(np.int32) for p in pieces], pa.list_(pa.int32())))
+                    arrays.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(columns[2])]).astype(np.int32),
+                                                           pa.array(np.frombuffer(b"".join(pieces), "<i4"))))
                 yield pa.RecordBatch.from_arrays(arrays, names)
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "place", *["ids"] * with_ids]

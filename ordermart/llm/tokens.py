@@ -11,7 +11,7 @@ import tiktoken
 #: Splits text before the merges of a byte-level vocabulary apply.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces that a task keeps, about 200 bytes each.
-_KEPT = 400_000
+_KEPT = 250_000
 
 
 def _byte_characters() -> dict[str, int]:
