@@ -14,7 +14,7 @@ from ordermart.operators.checks import (
     Expectation, duplicate_key_groups, expect_metrics, expect_not_null, report, union_reports,
 )
 from ordermart.operators.joins import combine_one_row
-from ordermart.plans.metrics import person_orders, rolling_snapshots
+from ordermart.plans.metrics import purchase_days, rolling_snapshots
 
 DETAIL_KEYS = {
     "dim_date": ("date_key",),
@@ -184,9 +184,9 @@ def metric_completeness_check(orders: DataFrame, customers: DataFrame, rolling:
                               retention: DataFrame, segments: int = 8,
                               offsets: Sequence[int] = RETENTION_OFFSETS) -> DataFrame:
     """Every expected snapshot, segment and offset is present; no cohort past the end."""
-    po = person_orders(orders, customers)
-    expected_snaps = rolling_snapshots(po).agg(F.count(F.lit(1)).alias("v"))
-    max_date = po.agg(F.max("d").alias("max_date"))
+    days = purchase_days(orders)
+    expected_snaps = rolling_snapshots(days).agg(F.count(F.lit(1)).alias("v"))
+    max_date = days.agg(F.max("d").alias("max_date"))
     # One-row bound: broadcast for the range condition.
     past_end = retention.join(F.broadcast(max_date), F.date_add("cohort_date", F.col("n")) > F.col("max_date"), "left_semi")
     return union_reports([

@@ -8,6 +8,8 @@ size is bounded by the calendar; person-grain rankings use the distributed ranki
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,11 +56,16 @@ def person_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def purchase_days(orders: DataFrame) -> DataFrame:
+    """Purchase date of every order, also of those whose customer is unknown."""
+    return orders.select(F.to_date("order_purchase_timestamp").alias("d"))
+
+
 def repurchase_rate(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Whole-period repurchase: persons with 2+ orders (same-day orders count) among
     persons with an order on or before the latest purchase date."""
     po = person_orders(orders, customers)
-    max_date = po.agg(F.max("d").alias("max_date"))
+    max_date = purchase_days(orders).agg(F.max("d").alias("max_date"))
     per_person = po.groupBy("person").agg(F.count(F.lit(1)).alias("n"), F.max("d").alias("_last"))
     totals = per_person.agg(
         F.count(F.lit(1)).alias("user_cnt"),
@@ -74,15 +81,15 @@ def repurchase_rate(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def rolling_snapshots(po: DataFrame, window_days: int = ROLLING_WINDOW_DAYS) -> DataFrame:
-    """Month ends that have a purchase, within [the month end on or after the first
+def rolling_snapshots(days: DataFrame, window_days: int = ROLLING_WINDOW_DAYS) -> DataFrame:
+    """Month ends that have a purchase among `days`, within [the month end on or after the first
     purchase date + window_days, latest purchase date]: the first snapshot is the
     first month end whose window can be full. Bounded by the number of months."""
-    bounds = po.agg(
+    bounds = days.agg(
         F.last_day(F.date_add(F.min("d"), window_days)).alias("first_snapshot"),
         F.max("d").alias("max_date"),
     )
-    ends = po.select(F.last_day("d").alias("snapshot_date")).distinct()
+    ends = days.select(F.last_day("d").alias("snapshot_date")).distinct()
     return ends.join(F.broadcast(bounds), (F.col("snapshot_date") >= F.col("first_snapshot"))
                      & (F.col("snapshot_date") <= F.col("max_date"))).select("snapshot_date")
 
@@ -100,7 +107,7 @@ def rolling_repurchase(orders: DataFrame, customers: DataFrame, window_days: int
         lambda s: s < F.date_add(F.col("d"), window_days),
     )
     exploded = per_day.select("person", "n", F.explode(candidates).alias("snapshot_date"))
-    snaps = rolling_snapshots(po, window_days)
+    snaps = rolling_snapshots(purchase_days(orders), window_days)
     # One row per month: adaptive execution broadcasts it after measuring it.
     kept = exploded.join(snaps, "snapshot_date", "left_semi")
     per_person = kept.groupBy("snapshot_date", "person").agg(F.sum("n").alias("n"))
@@ -126,7 +133,7 @@ def cohort_retention(orders: DataFrame, customers: DataFrame, offsets: Sequence[
     Orders are first reduced to distinct (person, day), so even a person with a
     huge number of orders has at most one row per calendar day."""
     po = person_orders(orders, customers).distinct()
-    max_date = po.agg(F.max("d").alias("max_date"))
+    max_date = purchase_days(orders).agg(F.max("d").alias("max_date"))
     firsts = po.groupBy("person").agg(F.min("d").alias("cohort_date"))
     sizes = firsts.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
     offs = F.array(*[F.lit(n) for n in offsets])
@@ -192,6 +199,13 @@ def _by(df: DataFrame, by: Sequence[str]):
     return df.groupBy(*by) if by else df
 
 
+def _joined_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Left join on the group columns, where NULL is a group like any other."""
+    right = right.withColumnsRenamed({c: f"_right_{c}" for c in by})
+    same = reduce(and_, (left[c].eqNullSafe(right[f"_right_{c}"]) for c in by))
+    return left.join(right, same, "left").drop(*(f"_right_{c}" for c in by))
+
+
 def trade_kpis(item_fact: DataFrame, delivery_fact_df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """GMV and delivered orders from delivered item rows, buyers from the delivery
     fact, and order value = GMV / delivered orders (2 places); overall, or per `by`
@@ -202,7 +216,7 @@ def trade_kpis(item_fact: DataFrame, delivery_fact_df: DataFrame, by: Sequence[s
         F.count_distinct("order_id").alias("delivered_order_cnt"),
     )
     buyers = _by(delivery_fact_df, by).agg(F.count_distinct("customer_key").alias("buyer_cnt"))
-    row = combine_one_row(trade, buyers) if not by else buyers.join(trade, list(by), "left")
+    row = combine_one_row(trade, buyers) if not by else _joined_groups(buyers, trade, by)
     return row.select(*by, F.coalesce("gmv", F.lit(0)).cast(MONEY).alias("gmv"),
                       F.coalesce("delivered_order_cnt", F.lit(0)).cast("long").alias("delivered_order_cnt"),
                       F.col("buyer_cnt").cast("long"),

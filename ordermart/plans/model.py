@@ -15,7 +15,7 @@ from ordermart.plans import dimensions as dims
 from ordermart.operators import ranking
 from ordermart.operators.joins import combine_one_row
 from ordermart.plans import facts, summaries
-from ordermart.session import ensure_checkpoint_dir
+from ordermart.sources.snapshots import materialised
 
 
 class OrderModel:
@@ -82,14 +82,13 @@ class OrderModel:
 
     @cached_property
     def dim_seller(self) -> DataFrame:
-        """Seller history, cached once: every fact and report that needs the version
-        in force reuses the computed versions (recomputed from lineage if lost)."""
-        ensure_checkpoint_dir(self.raw("sellers").sparkSession)
+        """Seller history, written once for this model: every fact and report that needs the
+        version in force reads the stored versions, and a new model sees new changes."""
         row = self._facts_about_inputs
         history, self.seller_versions = dims.seller_history(
             self.raw("sellers"), self.raw("seller_changes"), F.lit(self.calendar_start),
             seller_rows=row["sellers"], change_rows=row["changes"])
-        return history.cache()
+        return materialised(history, "seller-history")
 
     @cached_property
     def dim_customer(self) -> DataFrame:

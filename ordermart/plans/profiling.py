@@ -205,8 +205,8 @@ def amount_gap_buckets(items: DataFrame, payments: DataFrame) -> DataFrame:
     m = order_amounts(items, payments)
     gap, total = F.abs("gap"), F.col("item_total")
     bucket = (F.when(gap <= F.lit(0.01).cast(MONEY), 0)
-              .when(gap < total * F.lit(0.05), 1)
-              .when(gap < total * F.lit(0.20), 2)
+              .when(gap * 20 < total, 1)
+              .when(gap * 5 < total, 2)
               .otherwise(3))
     return m.groupBy(bucket.cast("int").alias("bucket")).agg(
         F.count(F.lit(1)).cast("long").alias("order_cnt"),

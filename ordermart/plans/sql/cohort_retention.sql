@@ -5,7 +5,7 @@ WITH po AS (
 sizes AS (SELECT cohort_date, count(*) AS cohort_size FROM firsts GROUP BY cohort_date),
 pairs AS (
   SELECT s.cohort_date, n.n, s.cohort_size FROM sizes s CROSS JOIN (VALUES (7), (30), (90)) n(n)
-  WHERE s.cohort_date + n.n <= (SELECT max(d) FROM po)
+  WHERE s.cohort_date + n.n <= (SELECT max(order_purchase_timestamp)::DATE FROM shop_orders)
 ), ret AS (
   SELECT p.cohort_date, p.n, count(DISTINCT f.person) AS retained
   FROM pairs p JOIN firsts f ON f.cohort_date = p.cohort_date

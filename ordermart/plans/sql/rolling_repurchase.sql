@@ -1,9 +1,9 @@
 WITH po AS (
   SELECT c.customer_unique_id AS person, o.order_purchase_timestamp::DATE AS d
   FROM shop_orders o JOIN customers c ON c.customer_id = o.customer_id
-), bounds AS (SELECT last_day((min(d) + 90)::DATE) AS first_snap, max(d) AS max_date FROM po),
+), days AS (SELECT order_purchase_timestamp::DATE AS d FROM shop_orders), bounds AS (SELECT last_day((min(d) + 90)::DATE) AS first_snap, max(d) AS max_date FROM days),
 snaps AS (
-  SELECT DISTINCT last_day(d) AS s FROM po, bounds WHERE last_day(d) BETWEEN bounds.first_snap AND bounds.max_date
+  SELECT DISTINCT last_day(d) AS s FROM days, bounds WHERE last_day(d) BETWEEN bounds.first_snap AND bounds.max_date
 ), per AS (
   SELECT snaps.s, po.person, count(*) AS n FROM snaps JOIN po ON po.d > snaps.s - 90 AND po.d <= snaps.s
   GROUP BY snaps.s, po.person

@@ -1,19 +1,24 @@
 """Dated snapshots: each table is stored as Parquet partitioned by the batch date `dt`.
 
-Writing replaces the table (a full refresh), so a rerun with the same dt never doubles
-rows. The overwrite mode is set on the writer itself, so a session setting cannot
-turn it into an append of a second copy.
+Every write goes to a new version folder and is then entered in the table's list of
+versions, so a rerun with the same dt never doubles rows, results read earlier stay
+readable, and an interrupted write leaves the last whole snapshot in force. Versions that
+no reader needs any more can be deleted by whoever runs the warehouse.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermart.session import ensure_checkpoint_dir
+
 DT = "dt"
 
 
@@ -30,23 +35,42 @@ def table_location(root: str, table: str) -> str:
 def write_snapshot(df: DataFrame, root: str, table: str, dt, keep_other_dates: bool = False) -> str:
     """Store `df` stamped with `dt` under root/table, partitioned by dt.
 
-    By default every earlier snapshot is replaced (static overwrite); with
-    `keep_other_dates` only the dt partition is replaced (dynamic overwrite)."""
-    path = table_location(root, table)
-    stamped = df.withColumn(DT, F.lit(dt_string(dt)))
-    (stamped.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic" if keep_other_dates else "static")
-     .partitionBy(DT).parquet(path))
+    By default every earlier snapshot is replaced; with `keep_other_dates` only that of
+    this dt. Returns the folder of the new version."""
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_location(root, table)}/{version}"
+    df.withColumn(DT, F.lit(dt_string(dt))).write.partitionBy(DT).parquet(path)
+    entry = df.sparkSession.range(1).select(
+        F.lit(version).alias("version"), F.lit(dt_string(dt)).alias("for_date"), F.lit(not keep_other_dates).alias("replaces_all"))
+    entry.write.mode("append").parquet(_versions(root, table))
     return path
 
 
+def _versions(root: str, table: str) -> str:
+    return f"{table_location(root, table)}-versions"
+
+
+def current_version(spark: SparkSession, root: str, table: str, dt) -> str | None:
+    """Folder of the snapshot in force for a dt; None when a later write replaced all dates."""
+    last = spark.read.parquet(_versions(root, table)).agg(
+        F.max(F.when(F.col("for_date") == dt_string(dt), F.col("version"))).alias("own"),
+        F.max(F.when(F.col("replaces_all"), F.col("version"))).alias("whole")).first()
+    return f"{table_location(root, table)}/{last.own}" if last.own and last.own >= (last.whole or "") else None
+
+
 def read_snapshot(spark: SparkSession, root: str, table: str, dt, keep_dt: bool = False,
                   schema: StructType | None = None) -> DataFrame:
     """The rows of one dt snapshot; only that partition is scanned.
 
     An empty table stores no partition folder; with the table's `schema` it reads
     back as zero rows instead of failing."""
-    path = table_location(root, table)
+    path = current_version(spark, root, table, dt)
+    if path is None:
+        raise FileNotFoundError(f"no snapshot of {table} for {dt_string(dt)} under {root}")
+    return _rows_of(spark, path, dt, keep_dt, schema)
+
+
+def _rows_of(spark: SparkSession, path: str, dt, keep_dt: bool, schema: StructType | None) -> DataFrame:
     try:
         df = spark.read.option("basePath", path).parquet(f"{path}/{DT}={dt_string(dt)}")
     except AnalysisException:
@@ -69,8 +93,16 @@ def read_layer(spark: SparkSession, root: str, tables, dt, views: bool = False)
 def store(df: DataFrame, root: str, table: str, dt) -> DataFrame:
     """Write a snapshot and return it read back, so later steps start from the
     stored rows instead of recomputing the lineage."""
-    write_snapshot(df, root, table, dt)
-    return read_snapshot(df.sparkSession, root, table, dt, schema=df.schema)
+    return _rows_of(df.sparkSession, write_snapshot(df, root, table, dt), dt, False, df.schema)
+
+
+def materialised(df: DataFrame, what: str) -> DataFrame:
+    """Write the rows once to a new folder beneath `spark.checkpoint.dir` and read them back.
+
+    Every executor can read the files, so losing one costs no recomputation."""
+    path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/{what}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def stored_rows(spark: SparkSession, root: str, table: str, dt) -> int:

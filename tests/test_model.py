@@ -231,3 +231,53 @@ def test_frozen_golden_values_pass_then_catch_a_change(spark, data_dir, tmp_path
     other = {r.check: r.passed for r in jobs.golden_value_checks(spark, f"{data_dir}/odd", frozen_file).collect()}
     assert not other["fact_order_item_rows"]
     assert set(other) == set(gates.GOLDEN_METRICS)
+
+
+def test_latest_order_without_customer_still_sets_the_period(spark):
+    import datetime as dt
+
+    from ordermart.plans import metrics
+    from tests.small_tables import tables
+    at = lambda day: dt.datetime.fromisoformat(day)
+    t = tables(spark, customers=[{"customer_id": "a", "customer_unique_id": "p"}, {"customer_id": "b", "customer_unique_id": "p"}],
+               shop_orders=[{"order_id": "1", "customer_id": "a", "order_purchase_timestamp": at("2022-01-01")},
+                            {"order_id": "2", "customer_id": "b", "order_purchase_timestamp": at("2022-01-08")},
+                            {"order_id": "3", "customer_id": "missing", "order_purchase_timestamp": at("2022-02-15")}])
+    assert metrics.repurchase_rate(t["shop_orders"], t["customers"]).first().snapshot_date == dt.date(2022, 2, 15)
+    kept = {(r.n, r.retained_cnt) for r in metrics.cohort_retention(t["shop_orders"], t["customers"]).collect()}
+    assert kept == {(7, 1), (30, 0)}
+
+
+def test_gap_of_exactly_five_percent_is_in_the_next_bucket(spark):
+    from decimal import Decimal
+
+    from ordermart.plans import profiling
+    from tests.small_tables import tables
+    t = tables(spark, order_items=[{"order_id": "1", "order_item_id": 1, "price": Decimal("0.80"), "freight_value": Decimal("0.00")}],
+               order_payments=[{"order_id": "1", "payment_sequential": 1, "payment_installments": 1, "payment_value": Decimal("0.84")}])
+    assert profiling.amount_gap_buckets(t["order_items"], t["order_payments"]).first().bucket == 2
+
+
+def test_kpis_of_a_null_group_keep_their_sales(spark):
+    from ordermart.plans import metrics
+    items = spark.sql("SELECT CAST(NULL AS string) AS state, 'delivered' AS order_status, '1' AS order_id, 10.00BD AS item_price, 1.00BD AS freight_value")
+    delivery = spark.sql("SELECT CAST(NULL AS string) AS state, 'p' AS customer_key")
+    assert str(metrics.trade_kpis(items, delivery, ["state"]).first().gmv) == "11.00"
+
+
+def test_seller_history_follows_changed_input(spark, data_dir, tmp_path):
+    import os
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    from ordermart.plans import jobs
+    for name in os.listdir(f"{data_dir}/sf0.001"):
+        shutil.copy(f"{data_dir}/sf0.001/{name}", tmp_path / name)
+    before = jobs.seller_scd2(spark, str(tmp_path)).count()
+    changes = tmp_path / "seller_changes.parquet"
+    empty = pq.read_table(changes).slice(0, 0)
+    os.chmod(changes, 0o644)
+    pq.write_table(empty, changes)
+    sellers = spark.read.parquet(str(tmp_path / "sellers.parquet")).count()
+    assert jobs.seller_scd2(spark, str(tmp_path)).count() == sellers < before

@@ -191,3 +191,10 @@ def test_exact_median_distributed_path(spark, monkeypatch):
     even = spark.createDataFrame([(float(v),) for v in (9, 1, 5, 7, 3, 11)], "v double")
     assert ranking.exact_median(odd, "v").first()[0] == 5.0
     assert ranking.exact_median(even, "v").first()[0] == 6.0
+
+
+def test_table_diff_reports_rows_on_one_side_only(spark):
+    from ordermart.operators.checks import diff_tables
+    a, b = (spark.createDataFrame(rows, "k int, v int") for rows in ([(1, None), (2, 5)], [(2, 5)]))
+    assert diff_tables(a, b, ["k"]).count() == 1
+    assert diff_tables(a.select("k"), b.select("k"), ["k"]).count() == 1

@@ -90,3 +90,17 @@ def test_empty_snapshot_reads_back_as_no_rows(spark, workdir):
     empty = spark.createDataFrame([], "k int, v string")
     back = store(empty, f"{workdir}/wh", "nothing", "2024-01-02")
     assert back.count() == 0 and back.columns == ["k", "v"]
+
+
+def test_results_of_two_writes_stay_readable(spark, tmp_path):
+    from ordermart.sources.snapshots import read_snapshot, store, write_snapshot
+    root = str(tmp_path)
+    first = store(spark.range(3), root, "t", "2022-01-01")
+    second = store(spark.range(5), root, "t", "2022-01-01")
+    assert (first.count(), second.count(), read_snapshot(spark, root, "t", "2022-01-01").count()) == (3, 5, 5)
+    broken = spark.range(2).selectExpr("raise_error('stop') AS id")
+    try:
+        write_snapshot(broken, root, "t", "2022-01-01")
+    except Exception as error:
+        assert "stop" in str(error)
+    assert read_snapshot(spark, root, "t", "2022-01-01").count() == 5
