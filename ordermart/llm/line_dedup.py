@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.llm.storage import read_table, stored
+from ordermart.llm.storage import read_table, stored, unused
 from ordermart.llm.textarrays import Lines, Texts, lines, slices
 
 MIN_CHARACTERS = 10
@@ -118,29 +118,31 @@ def without_repeated_lines(documents: DataFrame, least: int = MIN_CHARACTERS, bi
     documents = documents.drop("n_lines", "n_dropped")
     names = documents.columns
     at = names.index("text")
-    spare = repeated_lines(documents, least, bits).withColumnsRenamed({"id": "_line_owner", "hashes": "_line_hashes"})
-    joined = documents.join(spare, F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)) == F.col("_line_owner"), "left")
+    owner, hashes = unused(documents, "_owner"), unused(documents, "_hashes")
+    spare = repeated_lines(documents, least, bits).withColumnsRenamed({"id": owner, "hashes": hashes})
+    joined = documents.join(spare, F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)) == F.col(owner), "left")
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch.column(at)):
                 part = batch.slice(texts.first, len(texts))
-                hashes, columns = part.column(len(names)), part.columns[:len(names)]
+                late, columns = part.column(len(names)), part.columns[:len(names)]
                 found = lines(texts)
                 total, gone = np.bincount(found.text, minlength=len(texts)), np.zeros(len(texts), np.int64)
                 ends, changed = np.cumsum(total), {}
-                for i in np.flatnonzero(hashes.is_valid().to_numpy(zero_copy_only=False)):
+                for i in np.flatnonzero(late.is_valid().to_numpy(zero_copy_only=False)):
                     own = slice(ends[i] - total[i], ends[i])
-                    listed = np.array(hashes[i].as_py(), np.int64).view(np.uint64)
+                    listed = np.array(late[i].as_py(), np.int64).view(np.uint64)
                     out = np.isin(found.hash[own], listed) & (found.length[own] >= least)
                     gone[i] = out.sum()
-                    changed[i] = b"\n".join(texts.data[a:b].tobytes() for a, b in zip(found.start[own][~out], found.end[own][~out])).decode()
+                    if gone[i]:
+                        changed[i] = b"\n".join(texts.data[a:b].tobytes() for a, b in zip(found.start[own][~out], found.end[own][~out])).decode()
                 if changed:
                     columns[at] = pa.array([changed.get(i, text) for i, text in enumerate(columns[at].to_pylist())], pa.string())
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(total, pa.int64()), pa.array(gone)], [*names, "n_lines", "n_dropped"])
 
     schema = T.StructType([*documents.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
-    return joined.select(*(documents[c] for c in names), "_line_hashes").mapInArrow(drop, schema)
+    return joined.select(*(documents[c] for c in names), hashes).mapInArrow(drop, schema)
 
 
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.storage import read_table, stored
+from ordermart.llm.storage import read_table, stored, unused
 
 #: Possessive repeats and the look-behinds keep long runs of one kind of character linear;
 #: matches are those of the plain forms.
@@ -140,10 +140,11 @@ def sanitised(documents: DataFrame) -> DataFrame:
     """The documents with each private span replaced by its kind in square brackets.
 
     Of spans that overlap, the first counts and hides what they cover together."""
-    spans = private_spans(documents).groupBy("doc_id", "text_hash").agg(F.first("spans").alias("_spans")).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_spans")
+    owner, hashed, listed = (unused(documents, name) for name in ("_owner", "_hash", "_spans"))
+    spans = private_spans(documents).groupBy("doc_id", "text_hash").agg(F.first("spans").alias(listed)).select(
+        F.col("doc_id").alias(owner), F.col("text_hash").alias(hashed), listed)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    joined = documents.join(spans, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
+    joined = documents.join(spans, F.col("doc_id").cast("long").eqNullSafe(F.col(owner)) & (F.xxhash64(text) == F.col(hashed)), "left")
 
     def step(done: Column, span: Column) -> Column:
         new = span["start"] >= done["at"]
@@ -151,7 +152,7 @@ def sanitised(documents: DataFrame) -> DataFrame:
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(
             new, F.concat(done["out"], F.array(gap, F.concat(F.lit("["), span["kind"], F.lit("]"))))).otherwise(done["out"]).alias("out"))
 
-    clean = F.aggregate("_spans", F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("out")), step,
+    clean = F.aggregate(listed, F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("out")), step,
                         lambda x: F.concat(F.array_join(x["out"], ""), F.substring(text, (x["at"] + 1).cast("int"), F.length(text))))
     return joined.withColumn("text", F.when(F.col("text").isNotNull(), clean)).select(documents.columns)
 

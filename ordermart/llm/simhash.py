@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ordermart.llm.components import components, merge
-from ordermart.llm.storage import read_table, stored
+from ordermart.llm.storage import read_table, stored, unused
 from ordermart.llm.textarrays import slices
 
 SHINGLE_WORDS = 3
@@ -180,9 +180,9 @@ def one_of_each_group(documents: DataFrame, **options) -> DataFrame:
     """The documents without those that have a near duplicate with a smaller doc_id.
 
     Rows that repeat a doc_id stay or go together, and rows without a doc_id stay."""
-    spare = near_duplicates(documents, **options).filter("doc_id > component_id").select(
-        F.col("doc_id").alias("_spare_id")).distinct()
-    return documents.join(spare, documents["doc_id"] == spare["_spare_id"], "left_anti")
+    name = unused(documents, "_spare")
+    spare = near_duplicates(documents, **options).filter("doc_id > component_id").select(F.col("doc_id").alias(name)).distinct()
+    return documents.join(spare, F.col("doc_id") == F.col(name), "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,23 +1,21 @@
-"""Reading corpus tables and cutting lineage with tables in the shared folder."""
+"""Reading corpus tables, cutting lineage with tables in the shared folder, and free column names."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.session import ensure_checkpoint_dir
+from ordermart.sources.snapshots import materialised as stored
+
+__all__ = ["read_table", "stored", "unused"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, what: str) -> DataFrame:
-    """Write the rows once to a new folder beneath `spark.checkpoint.dir` and read them back.
-
-    Every executor can read the files, so losing one costs no recomputation."""
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{what}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def unused(df: DataFrame, name: str) -> str:
+    """The name, or one like it that no column of the table has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
