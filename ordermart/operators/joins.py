@@ -53,8 +53,7 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataF
     return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
 
 
-def hot_keys(df: DataFrame, on: Sequence[str], share: float | None = None,
-             max_keys: int = 1000) -> list[tuple]:
+def hot_keys(df: DataFrame, on: Sequence[str], share: float | None = None) -> list[tuple]:
     """Keys holding more than `share` of the rows (default: one shuffle partition's
     share). At most 1 / share keys can qualify, so the list is bounded."""
     spark = df.sparkSession
@@ -64,17 +63,20 @@ def hot_keys(df: DataFrame, on: Sequence[str], share: float | None = None,
     total = df.count()
     threshold = max(1000, int(total * share))
     counts = df.groupBy(*on).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > threshold)
-    return [tuple(r[c] for c in on) for r in counts.orderBy(F.desc("_n")).limit(max_keys).collect()]
+    return [tuple(r[c] for c in on) for r in counts.collect()]
 
 
 def skew_join(big: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner",
               buckets: int | None = None, max_bytes: int = BROADCAST_BYTES,
-              hot: list[tuple] | None = None, other_rows: int | None = None) -> DataFrame:
+              hot: list[tuple] | None = None, other_rows: int | None = None,
+              keys_from: DataFrame | None = None) -> DataFrame:
     """Equi-join `big` to `other` on `on` ('inner' or 'left', `big` on the left).
 
     Broadcasts `other` when it is proven small (by `other_rows` when the caller
     already knows the count, else by a bounded count). Otherwise salts the hot keys
-    of `big` over `buckets` buckets and copies their `other` rows to every bucket."""
+    of `big` over `buckets` buckets and copies their `other` rows to every bucket.
+    Hot keys are counted in `keys_from`, for example the source table that the keys of
+    a costly `big` come from, or else in `big` itself."""
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
     on = list(on)
@@ -82,7 +84,7 @@ def skew_join(big: DataFrame, other: DataFrame, on: Sequence[str], how: str = "i
     if small:
         return big.join(F.broadcast(other), on, how)
     spark = big.sparkSession
-    hot = hot_keys(big, on) if hot is None else hot
+    hot = hot_keys(big if keys_from is None else keys_from, on) if hot is None else hot
     if not hot:
         return big.join(other, on, how)
     buckets = buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
@@ -106,12 +108,13 @@ def skew_join(big: DataFrame, other: DataFrame, on: Sequence[str], how: str = "i
 
 def point_in_time_join(fact: DataFrame, versions: DataFrame, on: Sequence[str], at: str | Column,
                        start: str = "effective_start_date", end: str = "effective_end_date",
-                       max_bytes: int = BROADCAST_BYTES, versions_rows: int | None = None) -> DataFrame:
+                       max_bytes: int = BROADCAST_BYTES, versions_rows: int | None = None,
+                       keys_from: DataFrame | None = None) -> DataFrame:
     """Match each fact row to the version of its key in force on day `at`:
     start <= at and (end is NULL or at < end). Rows with no version drop out."""
     at_col = F.col(at) if isinstance(at, str) else at
     fact = fact.withColumn("_pit_at", at_col)
-    joined = skew_join(fact, versions, on, "inner", max_bytes=max_bytes, other_rows=versions_rows)
+    joined = skew_join(fact, versions, on, "inner", max_bytes=max_bytes, other_rows=versions_rows, keys_from=keys_from)
     cond = (F.col(start) <= F.col("_pit_at")) & (F.col(end).isNull() | (F.col("_pit_at") < F.col(end)))
     return joined.filter(cond).drop("_pit_at")
 

@@ -4,6 +4,9 @@
 range-partitioned on the full sort key, numbered inside each partition, and shifted
 by the row counts of the partitions before them. Only one count per partition
 reaches the driver, so the work and memory per task stay bounded at any size.
+
+The input is stored before it is ranked, so it is evaluated once, however many passes
+the ranking makes.
 """
 
 from __future__ import annotations
@@ -13,61 +16,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.session import ensure_checkpoint_dir
+from ordermart.sources.snapshots import materialised
 
 _PID, _MID, _OFFSET = "_rank_pid", "_rank_mid", "_rank_offset"
 
-# Inputs proven to hold at most this many rows are numbered in one sorted task.
-SINGLE_TASK_ROWS = 200_000
 
+def dense_index(df: DataFrame, order_by: Sequence[Column], name: str = "row_index") -> tuple[DataFrame, int]:
+    """Number rows 1..N in the total order `order_by` (which must break all ties).
 
-def _partitions(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        return max(1, int(conf))
-    except ValueError:
-        return 200
+    Returns the numbered DataFrame (a long column `name`) and N."""
+    return _numbered(materialised(df, "ranking-input"), order_by, name)
 
 
-def dense_index(df: DataFrame, order_by: Sequence[Column], name: str = "row_index",
-                partitions: int | None = None, known_rows: int | None = None) -> tuple[DataFrame, int]:
-    """Number rows 1..N in the total order `order_by` (which must break all ties).
-
-    Returns the numbered DataFrame (a long column `name`) and N. An input that a
-    bounded count proves to hold at most SINGLE_TASK_ROWS rows is numbered by one
-    sorted window. Larger inputs are range-partitioned; the range partitioning
-    samples its boundaries, so the partitioned rows are checkpointed once to the
-    shared checkpoint folder before they are counted and numbered, and both passes
-    see the same partitions. `known_rows` (an exact count, or any upper bound above
-    SINGLE_TASK_ROWS) saves the bounded count when the caller has it."""
-    small = known_rows if known_rows is not None else df.limit(SINGLE_TASK_ROWS + 1).count()
-    if small <= SINGLE_TASK_ROWS:
-        # Proven small: a single ordered window is cheaper than range partitioning.
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("long")), small
-    ensure_checkpoint_dir(df.sparkSession)
-    n = partitions or _partitions(df)
-    ranged = (
-        df.repartitionByRange(n, *order_by)
+def _numbered(rows: DataFrame, order_by: Sequence[Column], name: str) -> tuple[DataFrame, int]:
+    """Number stored rows. The partition and place of each row are stored with it, as range
+    boundaries are sampled anew by every run of the plan."""
+    placed = materialised(
+        rows.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
         .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_MID, F.monotonically_increasing_id())
-    )
-    pinned = ranged.checkpoint(eager=True)
-    counts = sorted(
-        (r[_PID], r["n"]) for r in pinned.groupBy(_PID).agg(F.count(F.lit(1)).alias("n")).collect()
-    )
-    offsets, running = [], 0
-    for pid, cnt in counts:
-        offsets.append((pid, running))
-        running += cnt
-    spark = df.sparkSession
-    offsets_df = spark.createDataFrame(offsets or [(0, 0)], f"{_PID} int, {_OFFSET} long")
+        .withColumn(_MID, F.monotonically_increasing_id()), "ranked-rows")
+    counts = sorted(tuple(r) for r in placed.groupBy(_PID).agg(F.count(F.lit(1))).collect())
+    offsets, total = [], 0
+    for pid, count in counts:
+        offsets.append((pid, total))
+        total += count
     # One row per partition: a size bounded by the partition count.
-    numbered = pinned.join(F.broadcast(offsets_df), _PID).withColumn(
-        name,
-        F.col(_OFFSET) + (F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)) + F.lit(1),
-    )
-    return numbered.drop(_PID, _MID, _OFFSET), running
+    shifts = rows.sparkSession.createDataFrame(offsets, f"{_PID} int, {_OFFSET} long")
+    within = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
+    numbered = placed.join(F.broadcast(shifts), _PID).withColumn(name, F.col(_OFFSET) + within + 1)
+    return numbered.drop(_PID, _MID, _OFFSET), total
 
 
 def tile_of(rank: Column, total: int, tiles: int) -> Column:
@@ -80,40 +58,38 @@ def tile_of(rank: Column, total: int, tiles: int) -> Column:
     return F.when(rank <= F.lit(big), big_tile).otherwise(small_tile).cast("int")
 
 
-def exact_ntile(df: DataFrame, order_by: Sequence[Column], tiles: int, name: str) -> DataFrame:
-    """Exact NTILE(tiles) over a total order, computed without a global window."""
-    numbered, total = dense_index(df, order_by, "_tile_rank")
-    return numbered.withColumn(name, tile_of(F.col("_tile_rank"), total, tiles)).drop("_tile_rank")
-
-
-def exact_ntiles(df: DataFrame, key: str, specs: Sequence[tuple[Sequence[Column], int, str]],
-                 known_rows: int | None = None) -> DataFrame:
-    """Several exact NTILE columns over one keyed table, one size check for all.
-
-    `specs` holds (total order, tiles, column name). A proven-small table gets all
-    tiles from ordered windows in one plan; a larger one is ranked once per order
-    with the distributed ranking and the tiles are joined back on `key`.
-    `known_rows` (a count or an upper bound) saves the size check."""
-    rows = known_rows if known_rows is not None else df.limit(SINGLE_TASK_ROWS + 1).count()
-    if rows <= SINGLE_TASK_ROWS:
-        out = df
-        for order_by, tiles, name in specs:
-            out = out.withColumn(name, F.ntile(tiles).over(Window.orderBy(*order_by)).cast("int"))
-        return out
-    out = df
+def exact_ntiles(df: DataFrame, specs: Sequence[tuple[Sequence[Column], int, str]]) -> DataFrame:
+    """The table with several exact NTILE columns, computed without a global window.
+
+    `specs` holds (total order, tiles, column name). Each ranking starts from the rows
+    that the one before it stored."""
+    rows = materialised(df, "ranking-input")
     for order_by, tiles, name in specs:
-        tiled = exact_ntile(df.select(*df.columns), order_by, tiles, name).select(key, name)
-        out = out.join(tiled, key)
-    return out
+        numbered, total = _numbered(rows, order_by, "_tile_rank")
+        rows = numbered.withColumn(name, tile_of(F.col("_tile_rank"), total, tiles)).drop("_tile_rank")
+    return rows
+
 
+def exact_ntile(df: DataFrame, order_by: Sequence[Column], tiles: int, name: str) -> DataFrame:
+    """Exact NTILE(tiles) over a total order."""
+    return exact_ntiles(df, [(order_by, tiles, name)])
 
-def exact_median(df: DataFrame, value: str) -> DataFrame:
-    """One row: the exact median of a non-NULL column (mean of the two middle values
-    for an even count), NULL for no rows; found by rank, not by gathering values."""
-    rows = df.select(F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    numbered, total = dense_index(rows, [F.col("_v").asc()], "_r")
-    lo, hi = (total + 1) // 2, total // 2 + 1
-    return numbered.filter(F.col("_r").isin(lo, hi)).agg(F.avg("_v").alias("median"))
+
+def value_statistics(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Count, mean and exact median (mean of the two middle values for an even count) of
+    the non-NULL values, per group or overall: (by..., value_cnt, mean, median).
+
+    Overall, no values give one row with count 0 and NULLs. Rows are ranked once over
+    (group, value), so a group holding a third of all rows is spread over many tasks;
+    each group's first rank and size then name the ranks of its middle values."""
+    rows = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    numbered, _ = dense_index(rows, [*[F.col(c).asc_nulls_first() for c in by], F.col("_v").asc()], "_r")
+    groups = numbered.groupBy(*by).agg(F.count("_v").alias("_n"), F.avg("_v").alias("_mean"), F.min("_r").alias("_first"))
+    middle = F.array(F.col("_first") + F.floor((F.col("_n") - 1) / 2), F.col("_first") + F.floor(F.col("_n") / 2))
+    found = groups.select(*by, "_n", "_mean", F.explode(middle).alias("_at")).join(
+        numbered.select("_r", F.col("_v").alias("_middle")), F.col("_at") == F.col("_r"), "left")
+    return found.groupBy(*by).agg(
+        F.max("_n").alias("value_cnt"), F.max("_mean").alias("mean"), F.avg("_middle").alias("median"))
 
 
 def top_k(df: DataFrame, order_by: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
@@ -122,25 +98,3 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int, rank: str = "rank")
     The limit runs as a distributed top-k; only k rows are numbered."""
     top = df.orderBy(*order_by).limit(k)
     return top.withColumn(rank, F.row_number().over(Window.orderBy(*order_by)).cast("int"))
-
-
-def exact_median_by(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Exact median of `value` per group (mean of the two middle values for an even
-    count), skipping NULL values.
-
-    Rows are ranked once over (group, value) with the distributed ranking, so even a
-    group holding a third of all rows is spread over many range partitions; each
-    group's first rank and size (one row per group) then locate its middle rows."""
-    rows = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    numbered, _ = dense_index(rows, [*[F.col(c).asc_nulls_first() for c in by], F.col("_v").asc()], "_r")
-    keys = [f"_g{i}" for i in range(len(by))]
-    groups = numbered.groupBy(*[F.col(c).alias(k) for c, k in zip(by, keys)]).agg(
-        F.min("_r").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    cond = None
-    for c, k in zip(by, keys):
-        term = F.col(c).eqNullSafe(F.col(k))
-        cond = term if cond is None else cond & term
-    joined = numbered.join(groups, cond).select(
-        *by, "_v", (F.col("_r") - F.col("_first") + 1).alias("_i"), "_n")
-    middle = joined.filter((F.col("_i") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_i") == F.floor(F.col("_n") / 2) + 1))
-    return middle.groupBy(*by).agg(F.avg("_v").alias("median"))

@@ -13,20 +13,19 @@ from ordermart.operators.ranking import dense_index
 def apply_changes(base: DataFrame, changes: DataFrame, natural_key: str, surrogate_key: str,
                   attrs: Sequence[str], first_start: Column, change_date: str = "effective_date",
                   start: str = "effective_start_date", end: str = "effective_end_date",
-                  current: str = "is_current", base_rows: int | None = None,
-                  changes_count: int | None = None) -> tuple[DataFrame, int]:
+                  current: str = "is_current") -> tuple[DataFrame, int]:
     """One row per version of each entity.
 
-    `base` holds one row per entity with its surrogate key and current attributes; its
-    version starts on `first_start`. `changes` rows of unknown entities are ignored,
+    `base` holds one row per entity with its current attributes and its surrogate key, or
+    gets keys 1..N by natural key when it has no such column; its version starts on
+    `first_start`. `changes` rows of unknown entities are ignored,
     repeated rows count once, and of several rows of one entity and day the greatest
     attribute tuple applies. Taken by date, a change equal to the version in force is
     ignored; any other closes that version on its date and opens a new one. New
     versions get keys after the largest count of `base`, in (start, natural key) order,
     so a rerun on the same input gives the same versions and keys.
 
-    Returns the versions and their number (an upper bound when `changes_count`, a
-    count of change rows, is given instead of counting the new versions).
+    Returns the versions and their number.
     """
     attrs = list(attrs)
     known = changes.select(natural_key, *attrs, change_date).join(
@@ -41,7 +40,7 @@ def apply_changes(base: DataFrame, changes: DataFrame, natural_key: str, surroga
         F.lit(1).alias("_is_change"),
     )
     first_rows = base.select(
-        F.col(surrogate_key).cast("int").alias(surrogate_key),
+        (F.col(surrogate_key) if surrogate_key in base.columns else F.lit(None)).cast("int").alias(surrogate_key),
         natural_key,
         *attrs,
         first_start.cast("date").alias(start),
@@ -56,10 +55,7 @@ def apply_changes(base: DataFrame, changes: DataFrame, natural_key: str, surroga
         (F.col("_is_change") == 0) | F.col("_prev").isNull() | ~F.struct(*attrs).eqNullSafe(F.col("_prev"))
     ).drop("_prev")
     versions = kept.withColumn(end, F.lead(start).over(by_entity)).withColumn(current, F.col(end).isNull())
-    n_base = base.count() if base_rows is None else base_rows
-    old = versions.filter(F.col("_is_change") == 0)
-    new, n_new = dense_index(versions.filter(F.col("_is_change") == 1),
-                             [F.col(start).asc(), F.col(natural_key).asc()], "_new_index", known_rows=changes_count)
-    new = new.withColumn(surrogate_key, (F.col("_new_index") + F.lit(n_base)).cast("int")).drop("_new_index")
-    cols = [surrogate_key, natural_key, *attrs, start, end, current]
-    return old.select(*cols).unionByName(new.select(*cols)), n_base + n_new
+    order = [F.col("_is_change").asc(), F.col(start).asc(), F.col(natural_key).asc()]
+    numbered, total = dense_index(versions, order, "_index")
+    key = F.coalesce(F.col(surrogate_key), F.col("_index").cast("int")).alias(surrogate_key)
+    return numbered.select(key, natural_key, *attrs, start, end, current), total

@@ -68,30 +68,15 @@ def top_entities(df: DataFrame, key: str, k: int = 1, exclude: Sequence = (), co
     return top_k(counts, [F.col(count).desc(), F.col(key).asc()], k).select("rank", key, count)
 
 
-def numbered_sellers(sellers: DataFrame, known_rows: int | None = None) -> tuple[DataFrame, int]:
-    """Sellers with seller_key 1..N in ascending seller_id (binary order), and N."""
-    numbered, n = dense_index(sellers.select("seller_id", "seller_city", "seller_state"),
-                              [F.col("seller_id").asc()], "_k", known_rows=known_rows)
-    keyed = numbered.select(F.col("_k").cast("int").alias("seller_key"), "seller_id", "seller_city", "seller_state")
-    return keyed, n
-
-
 def seller_surrogate_keys(sellers: DataFrame) -> DataFrame:
     """seller_key 1..N without gaps in ascending seller_id (binary order)."""
-    return numbered_sellers(sellers)[0]
-
+    return surrogate_keys(sellers.select("seller_id", *SELLER_ATTRS), ["seller_id"], "seller_key")
 
-def seller_history(sellers: DataFrame, changes: DataFrame, first_start: Column,
-                   seller_rows: int | None = None, change_rows: int | None = None) -> tuple[DataFrame, int]:
-    """Type-2 seller dimension: the surrogate-keyed sellers as first versions from
-    `first_start`, merged with their address changes; also returns the number of
-    versions, or an upper bound of it when the caller passed capped counts.
 
-    `seller_rows` / `change_rows` are exact counts or counts capped above the
-    single-task ranking limit; with them no extra counting job runs."""
-    keyed, n = numbered_sellers(sellers, seller_rows)
-    return apply_changes(keyed, changes, "seller_id", "seller_key", SELLER_ATTRS, first_start, base_rows=n,
-                         changes_count=change_rows)
+def seller_history(sellers: DataFrame, changes: DataFrame, first_start: Column) -> tuple[DataFrame, int]:
+    """Type-2 seller dimension and its number of versions: the sellers, keyed 1..N by
+    seller_id, as first versions from `first_start`, merged with their address changes."""
+    return apply_changes(sellers.select("seller_id", *SELLER_ATTRS), changes, "seller_id", "seller_key", SELLER_ATTRS, first_start)
 
 
 def customer_dimension(customers: DataFrame, orders: DataFrame) -> DataFrame:

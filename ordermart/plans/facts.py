@@ -36,10 +36,12 @@ def order_item_fact(items: DataFrame, orders: DataFrame, customers: DataFrame, s
     # Exact repeats are removed after the join: the join already clusters rows by
     # order_id, which the de-duplication reuses instead of shuffling on every column.
     # The order-side columns depend on order_id, so whole joined rows repeat exactly
-    # when item rows do.
-    joined = items.join(op, "order_id").dropDuplicates()
+    # when item rows do. Columns that the fact lacks are not read.
+    sold = items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+    joined = sold.join(op, "order_id").dropDuplicates()
     versions = seller_versions.select("seller_id", "seller_key", "effective_start_date", "effective_end_date")
-    dated = point_in_time_join(joined, versions, ["seller_id"], "_purchase_date", versions_rows=versions_rows)
+    dated = point_in_time_join(joined, versions, ["seller_id"], "_purchase_date", versions_rows=versions_rows,
+                               keys_from=items.select("seller_id"))
     return dated.select(
         "order_id",
         F.col("order_item_id").cast("int").alias("order_item_id"),
@@ -85,7 +87,10 @@ def review_fact(reviews: DataFrame, orders: DataFrame, customers: DataFrame) ->
     """One row per (review, order), not deduplicated beyond exact repeats, with a
     comment flag (any non-white-space character) and a reused-id flag."""
     op = orders_with_persons(orders, customers).select("order_id", "customer_unique_id")
-    joined = (reviews.join(op, "order_id").dropDuplicates()
+    # The comment is reduced to its flag first, so that its text is neither shuffled nor compared.
+    flagged = reviews.select("review_id", "order_id", "review_creation_date", "review_score",
+                             flag(has_text("review_comment_message")).alias("has_comment"))
+    joined = (flagged.join(op, "order_id").dropDuplicates()
               .join(reused_review_ids(reviews), "review_id", "left"))
     return joined.select(
         "review_id",
@@ -93,7 +98,7 @@ def review_fact(reviews: DataFrame, orders: DataFrame, customers: DataFrame) ->
         date_key("review_creation_date").alias("date_key"),
         F.col("customer_unique_id").alias("customer_key"),
         F.col("review_score").cast("int").alias("review_score"),
-        flag(has_text("review_comment_message")).alias("has_comment"),
+        "has_comment",
         F.coalesce(F.col("_reused"), F.lit(0)).alias("is_review_id_reused"),
     )
 

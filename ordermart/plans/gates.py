@@ -158,13 +158,12 @@ def layer_conservation_check(tables: Mapping[str, DataFrame]) -> DataFrame:
         ("repeat_buyers", "summary_user", ("metric_repurchase",)),
         ("products", "products", ("summary_product",)),
     )
-    frames = []
-    for measure, source, others in measures:
-        for t in (source,) + others:
-            frames.append(per_table[t].select(
-                F.lit(measure).alias("measure"), F.lit(t).alias("table_name"),
-                F.col(measure).cast("double").alias("value"), F.lit(t == source).alias("_is_source")))
-    rows = union_reports(frames)
+    rows = union_reports([
+        totals.select(F.inline(F.array(*[
+            F.struct(F.lit(measure).alias("measure"), F.lit(t).alias("table_name"),
+                     F.col(measure).cast("double").alias("value"), F.lit(t == source).alias("_is_source"))
+            for measure, source, others in measures if t in (source, *others)])))
+        for t, totals in per_table.items()])
     src = Window.partitionBy("measure")  # a handful of rows per measure
     source_value = F.max(F.when(F.col("_is_source"), F.col("value"))).over(src)
     return rows.select("measure", "table_name", "value",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermart.plans import dimensions as dims
 from ordermart.operators.checks import Expectation, expect_metrics, union_reports
-from ordermart.plans import facts, gates, layers, metrics, profiling, summaries
+from ordermart.plans import facts, gates, layers, metrics, profiling, reports, summaries
 from ordermart.plans.model import OrderModel
 from ordermart.session import warehouse_root
 from ordermart.sources.snapshots import store
@@ -193,13 +193,13 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency and monetary scores and one of eight segments per person, stored as metric_rfm."""
     m = model_of(spark, source_dir)
-    return _stored(spark, source_dir, m, "metric_rfm", metrics.rfm_segments(m.user_summary, m.person_rows_bound))
+    return _stored(spark, source_dir, m, "metric_rfm", metrics.rfm_segments(m.user_summary))
 
 
 def rfm_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons, share of persons and GMV per RFM segment."""
     m = model_of(spark, source_dir)
-    return metrics.rfm_segment_summary(metrics.rfm_segments(m.user_summary, m.person_rows_bound))
+    return metrics.rfm_segment_summary(metrics.rfm_segments(m.user_summary))
 
 
 def trade_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -482,7 +482,7 @@ def upper_tables(m: OrderModel) -> dict[str, DataFrame]:
 
 def layer_conservation_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gate: measures total the same in every layer."""
-    return gates.layer_conservation_check(upper_tables(model_of(spark, source_dir)))
+    return gates.layer_conservation_check(upper_tables(model_of(spark, source_dir).with_stored_facts()))
 
 
 def amount_identity_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -493,11 +493,14 @@ def amount_identity_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def metric_completeness_check(spark: SparkSession, source_dir: str, segments: int = 8) -> DataFrame:
     """Gate: every expected snapshot, segment and offset is present."""
-    m = model_of(spark, source_dir)
+    return _metric_completeness(model_of(spark, source_dir), segments)
+
+
+def _metric_completeness(m: OrderModel, segments: int) -> DataFrame:
     orders, customers = m.raw("shop_orders"), m.raw("customers")
     return gates.metric_completeness_check(
         orders, customers, metrics.rolling_repurchase(orders, customers),
-        metrics.rfm_segments(m.user_summary, m.person_rows_bound),
+        metrics.rfm_segments(m.user_summary),
         metrics.cohort_retention(orders, customers), segments)
 
 
@@ -601,7 +604,7 @@ def detail_layer_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 def upper_layer_checks(spark: SparkSession, source_dir: str, segments: int = 8) -> DataFrame:
     """Summary and metric gates in one report: conservation across layers, the two
     money identities and metric completeness."""
-    m = model_of(spark, source_dir)
+    m = model_of(spark, source_dir).with_stored_facts()
     cons = gates.layer_conservation_check(upper_tables(m))
     cons_rows = cons.select(F.concat_ws(":", "measure", "table_name").alias("check"), F.col("value").alias("actual"),
                             F.max(F.when(F.col("passed"), F.col("value"))).over(
@@ -609,7 +612,7 @@ def upper_layer_checks(spark: SparkSession, source_dir: str, segments: int = 8)
     return union_reports([
         cons_rows,
         gates.amount_identity_check(m.trade_daily, m.payment_daily),
-        metric_completeness_check(spark, source_dir, segments),
+        _metric_completeness(m, segments),
     ])
 
 
@@ -630,3 +633,33 @@ def seller_delivery_delay(spark: SparkSession, source_dir: str) -> DataFrame:
 def payment_installment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Instalment-count distribution per payment type and approval month."""
     return metrics.payment_installment_mix(model_of(spark, source_dir).fact_payment)
+
+
+def delivery_lane_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume, freight, transit time and punctuality per lane from seller state to customer state."""
+    m = model_of(spark, source_dir)
+    return reports.delivery_lanes(m.fact_order_item, m.dim_seller, m.delivery_with_state)
+
+
+def sales_map_by_zip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered sales per customer zip prefix with its place on the map."""
+    m = model_of(spark, source_dir)
+    return reports.sales_by_zip(m.fact_order_item, m.dim_geolocation)
+
+
+def review_score_by_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean review score and share of low scores per bucket of delivery delay."""
+    m = model_of(spark, source_dir)
+    return reports.review_score_by_delay(m.fact_review, m.fact_delivery)
+
+
+def freight_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight as a share of delivered item value per customer state and month."""
+    m = model_of(spark, source_dir)
+    return reports.freight_share(m.fact_order_item, facts.orders_with_persons(m.raw("shop_orders"), m.raw("customers")))
+
+
+def daily_quality_monitor(spark: SparkSession, source_dir: str, days: int = 28, factor: float = 3) -> DataFrame:
+    """Rows that each data-quality flag marks per day, with an alert when they jump."""
+    m = model_of(spark, source_dir)
+    return reports.daily_quality_monitor(m.fact_delivery, m.raw("order_items"), m.raw("shop_orders"), days, factor)

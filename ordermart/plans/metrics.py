@@ -20,7 +20,7 @@ from ordermart.functions.rules import (
     RETENTION_OFFSETS, RFM_SEGMENTS, ROLLING_WINDOW_DAYS, is_income,
 )
 from ordermart.operators.joins import combine_one_row
-from ordermart.operators.ranking import exact_median, exact_median_by, exact_ntiles
+from ordermart.operators.ranking import exact_ntiles, value_statistics
 from ordermart.plans.facts import orders_with_persons
 
 
@@ -169,16 +169,15 @@ def segment_of(r: Column, f: Column, m: Column) -> Column:
     return expr
 
 
-def rfm_segments(user_summary_df: DataFrame, persons_bound: int | None = None) -> DataFrame:
+def rfm_segments(user_summary_df: DataFrame) -> DataFrame:
     """R = quintile by recency descending, M = quintile by spend ascending (ties by
     person), F from the order count; eight segments by high (>= 4) or low scores.
-    Quintiles are exact NTILE(5) computed with distributed ranking; `persons_bound`
-    (an upper bound of the rows) lets a proven-small input skip the size check."""
+    Quintiles are exact NTILE(5) computed with distributed ranking."""
     base = user_summary_df.select("customer_unique_id", "recency_days", "order_cnt", "monetary")
-    scored = exact_ntiles(base, "customer_unique_id", [
+    scored = exact_ntiles(base, [
         ([F.col("recency_days").desc(), F.col("customer_unique_id").asc()], 5, "r_score"),
         ([F.col("monetary").asc(), F.col("customer_unique_id").asc()], 5, "m_score"),
-    ], known_rows=persons_bound).withColumn("f_score", f_score(F.col("order_cnt")))
+    ]).withColumn("f_score", f_score(F.col("order_cnt")))
     return scored.select(
         "customer_unique_id", "recency_days", "order_cnt", "monetary", "r_score", "f_score", "m_score",
         segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score")).alias("rfm_segment"),
@@ -247,21 +246,8 @@ def delivery_time(delivery_fact_df: DataFrame, by: Sequence[str] = ()) -> DataFr
     """Count, mean and exact median of purchase-to-delivery days of delivered orders,
     overall or per `by` group."""
     rows = delivery_fact_df.filter((F.col("order_status") == DELIVERED) & F.col("days_purchase_to_delivered").isNotNull())
-    if by:
-        stats = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("order_cnt"), F.avg("days_purchase_to_delivered").alias("avg_days"))
-        medians = exact_median_by(rows, "days_purchase_to_delivered", by).select(
-            *[F.col(c).alias(f"_m_{c}") for c in by], F.col("median").alias("median_days"))
-        cond = None
-        for c in by:
-            term = F.col(c).eqNullSafe(F.col(f"_m_{c}"))
-            cond = term if cond is None else cond & term
-        joined = stats.join(medians, cond).select(*by, "order_cnt", "avg_days", "median_days")
-        return joined.select(*by, F.col("order_cnt").cast("long"), F.col("avg_days").cast("double"),
-                             F.col("median_days").cast("double"))
-    stats = rows.agg(F.count(F.lit(1)).alias("order_cnt"), F.avg("days_purchase_to_delivered").alias("avg_days"))
-    median = exact_median(rows, "days_purchase_to_delivered").select(F.col("median").alias("median_days"))
-    return combine_one_row(stats, median).select(
-        F.col("order_cnt").cast("long"), F.col("avg_days").cast("double"), F.col("median_days").cast("double"))
+    return value_statistics(rows, "days_purchase_to_delivered", by).withColumnsRenamed(
+        {"value_cnt": "order_cnt", "mean": "avg_days", "median": "median_days"})
 
 
 def review_metrics(review_fact_df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.plans import dimensions as dims
-from ordermart.operators import ranking
-from ordermart.operators.joins import combine_one_row
 from ordermart.plans import facts, summaries
 from ordermart.sources.snapshots import materialised
 
@@ -29,32 +27,13 @@ class OrderModel:
 
     # ------------------------------------------------------------ parameters
     @cached_property
-    def _facts_about_inputs(self):
-        """One job for the run's parameters: calendar bounds of the orders, and counts
-        of sellers and seller changes capped just above the single-task ranking limit
-        (enough to choose the ranking method and to bound the version table)."""
-        cap = ranking.SINGLE_TASK_ROWS + 1
-        dates = self.raw("shop_orders").agg(
-            F.trunc(F.to_date(F.min("order_purchase_timestamp")), "month").alias("start"),
-            F.make_date(F.year(F.max("order_purchase_timestamp")), F.lit(12), F.lit(31)).alias("end"),
-            F.min(F.to_date("order_purchase_timestamp")).alias("lo"),
-            F.max(F.to_date("order_purchase_timestamp")).alias("hi"))
-        sellers = self.raw("sellers").limit(cap).agg(F.count(F.lit(1)).alias("sellers"))
-        changes = self.raw("seller_changes").limit(cap).agg(F.count(F.lit(1)).alias("changes"))
-        orders = self.raw("shop_orders").limit(cap).agg(F.count(F.lit(1)).alias("orders"))
-        return combine_one_row(dates, sellers, changes, orders).first()
-
-    @property
-    def person_rows_bound(self) -> int:
-        """An upper bound of persons with an order (each order has one person), capped
-        just above the single-task ranking limit."""
-        return self._facts_about_inputs["orders"]
-
-    @property
     def bounds(self):
         """(calendar start, calendar end, first purchase date, last purchase date)."""
-        row = self._facts_about_inputs
-        return row["start"], row["end"], row["lo"], row["hi"]
+        return self.raw("shop_orders").agg(
+            F.trunc(F.to_date(F.min("order_purchase_timestamp")), "month"),
+            F.make_date(F.year(F.max("order_purchase_timestamp")), F.lit(12), F.lit(31)),
+            F.min(F.to_date("order_purchase_timestamp")),
+            F.max(F.to_date("order_purchase_timestamp"))).first()
 
     @property
     def calendar_start(self):
@@ -82,13 +61,11 @@ class OrderModel:
 
     @cached_property
     def dim_seller(self) -> DataFrame:
-        """Seller history, written once for this model: every fact and report that needs the
-        version in force reads the stored versions, and a new model sees new changes."""
-        row = self._facts_about_inputs
+        """Seller history. Its ranking stores the versions once for this model, so every fact
+        and report that needs the version in force reads those; a new model sees new changes."""
         history, self.seller_versions = dims.seller_history(
-            self.raw("sellers"), self.raw("seller_changes"), F.lit(self.calendar_start),
-            seller_rows=row["sellers"], change_rows=row["changes"])
-        return materialised(history, "seller-history")
+            self.raw("sellers"), self.raw("seller_changes"), F.lit(self.calendar_start))
+        return history
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -143,6 +120,12 @@ class OrderModel:
     def product_summary(self) -> DataFrame:
         return summaries.product_summary(self.dim_product, self.fact_order_item, self.fact_review)
 
+    def with_stored_facts(self) -> OrderModel:
+        """This model with each fact written once, for reports that use them several times."""
+        for name in ("fact_order_item", "fact_payment", "fact_review", "fact_delivery"):
+            self.__dict__[name] = materialised(getattr(self, name), name.replace("_", "-"))
+        return self
+
     def detail_tables(self) -> dict[str, DataFrame]:
         return {
             "dim_date": self.dim_date,

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from ordermart.operators import checks, joins, ranking, scd2
 
 
-def test_dense_index_distributed_path_matches_window(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 5)
+def test_dense_index_matches_window(spark):
     rows = [(i % 7, f"id{i:03d}") for i in range(60)] + [(None, "idnull")]
     df = spark.createDataFrame(rows, "v int, id string")
     order = [F.col("v").desc(), F.col("id").asc()]
@@ -21,9 +20,7 @@ def test_dense_index_distributed_path_matches_window(spark, monkeypatch):
     assert {r.id: r.r for r in got.collect()} == {r.id: r.r for r in want.collect()}
 
 
-@pytest.mark.parametrize("small", [5, 1000])
-def test_exact_ntile_matches_sql_ntile(spark, monkeypatch, small):
-    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", small)
+def test_exact_ntile_matches_sql_ntile(spark):
     for size in (3, 7, 23):
         df = spark.createDataFrame([(f"p{i:02d}", 10) for i in range(size)], "id string, m int")
         got = ranking.exact_ntile(df, [F.col("m").asc(), F.col("id").asc()], 5, "t")
@@ -35,9 +32,9 @@ def test_exact_ntile_matches_sql_ntile(spark, monkeypatch, small):
 
 
 def test_exact_median_odd_even_and_empty(spark):
-    assert ranking.exact_median(spark.createDataFrame([(3.0,), (1.0,), (2.0,)], "v double"), "v").first()[0] == 2.0
-    assert ranking.exact_median(spark.createDataFrame([(4.0,), (1.0,), (2.0,), (10.0,)], "v double"), "v").first()[0] == 3.0
-    assert ranking.exact_median(spark.createDataFrame([(None,)], "v double"), "v").first()[0] is None
+    assert ranking.value_statistics(spark.createDataFrame([(3.0,), (1.0,), (2.0,)], "v double"), "v").first().median == 2.0
+    assert ranking.value_statistics(spark.createDataFrame([(4.0,), (1.0,), (2.0,), (10.0,)], "v double"), "v").first().median == 3.0
+    assert ranking.value_statistics(spark.createDataFrame([(None,)], "v double"), "v").first().median is None
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -132,23 +129,19 @@ def test_combine_one_row_keeps_nulls(spark):
     assert tuple(joins.combine_one_row(a, b).first()) == (1, None, 5)
 
 
-@pytest.mark.parametrize("small", [5, 1000])
-def test_exact_ntiles_both_paths_match_sql(spark, monkeypatch, small):
-    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", small)
+def test_several_exact_ntiles_match_sql(spark):
     df = spark.createDataFrame([(f"p{i:02d}", i % 4, (i * 7) % 5) for i in range(23)], "id string, r int, m int")
     specs = [([F.col("r").desc(), F.col("id").asc()], 5, "rt"), ([F.col("m").asc(), F.col("id").asc()], 5, "mt")]
-    got = {r.id: (r.rt, r.mt) for r in ranking.exact_ntiles(df, "id", specs).collect()}
+    got = {r.id: (r.rt, r.mt) for r in ranking.exact_ntiles(df, specs).collect()}
     want = df.withColumn("rt", F.ntile(5).over(Window.orderBy(F.col("r").desc(), "id"))).withColumn(
         "mt", F.ntile(5).over(Window.orderBy("m", "id")))
     assert got == {r.id: (r.rt, r.mt) for r in want.collect()}
 
 
-@pytest.mark.parametrize("small", [3, 1000])
-def test_exact_median_by_group_matches_sql(spark, monkeypatch, small):
-    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", small)
+def test_exact_median_by_group_matches_sql(spark):
     rows = [("hot", float(i)) for i in range(11)] + [("b", 4.0), ("b", 1.0)] + [(None, 7.0), (None, 9.0), ("c", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.median for r in ranking.exact_median_by(df, "v", ["g"]).collect()}
+    got = {r.g: r.median for r in ranking.value_statistics(df, "v", ["g"]).collect()}
     assert got == {"hot": 5.0, "b": 2.5, None: 8.0}
 
 
@@ -185,12 +178,11 @@ def test_skew_join_finds_hot_keys_itself(spark):
     assert sorted(salted.collect(), key=key) == sorted(plain.collect(), key=key)
 
 
-def test_exact_median_distributed_path(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 4)
+def test_exact_median_of_unsorted_values(spark):
     odd = spark.createDataFrame([(float(v),) for v in (9, 1, 5, 7, 3, 11, 2)], "v double")
     even = spark.createDataFrame([(float(v),) for v in (9, 1, 5, 7, 3, 11)], "v double")
-    assert ranking.exact_median(odd, "v").first()[0] == 5.0
-    assert ranking.exact_median(even, "v").first()[0] == 6.0
+    assert ranking.value_statistics(odd, "v").first().median == 5.0
+    assert ranking.value_statistics(even, "v").first().median == 6.0
 
 
 def test_table_diff_reports_rows_on_one_side_only(spark):
@@ -198,3 +190,18 @@ def test_table_diff_reports_rows_on_one_side_only(spark):
     a, b = (spark.createDataFrame(rows, "k int, v int") for rows in ([(1, None), (2, 5)], [(2, 5)]))
     assert diff_tables(a, b, ["k"]).count() == 1
     assert diff_tables(a.select("k"), b.select("k"), ["k"]).count() == 1
+
+
+def test_ranking_evaluates_its_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    counted = spark.range(500).mapInArrow(count, "id long")
+    assert ranking.value_statistics(counted, "id").first().median == 249.5
+    assert seen.value == 500
+    ranking.exact_ntiles(counted, [([F.col("id").asc()], 5, "up"), ([F.col("id").desc()], 5, "down")]).collect()
+    assert seen.value == 1000

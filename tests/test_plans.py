@@ -46,3 +46,16 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("name, unread", [
+    ("review_metrics", ("review_comment_title", "review_answer_timestamp")),
+    ("amount_by_status", ("shipping_limit_date",)),
+])
+def test_columns_that_a_report_lacks_are_not_read(spark, data_dir, capsys, name, unread):
+    plan = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"), capsys).split("== Physical Plan ==")[1]
+    assert not [c for c in unread if c in plan]
+
+
+def test_cross_layer_check_reads_stored_facts(spark, data_dir, capsys):
+    assert "order_items.parquet" not in plan_text(jobs.layer_conservation_check(spark, f"{data_dir}/sf0.001"), capsys)
