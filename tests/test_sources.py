@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermart.sources import landing
 from ordermart.sources.csv import read_raw_csv, write_raw_csv
-from ordermart.sources.snapshots import read_snapshot
+from ordermart.sources.snapshots import read_snapshot, write_snapshot
 
 
 @pytest.fixture()
@@ -40,7 +40,7 @@ def test_land_twice_never_doubles_and_missing_file_fails_first(spark, workdir):
     write_raw_csv(df.coalesce(1), f"{workdir}/src/reviews")
     sources = {"reviews": f"{workdir}/src/reviews"}
     for _ in range(2):
-        rep = landing.land_sources(spark, sources, f"{workdir}/raw", dt.date(2024, 1, 2), multi_line=("reviews",))
+        rep = landing.land_sources(spark, sources, f"{workdir}/raw", dt.date(2024, 1, 2))
         assert rep.first().row_count == len(TRICKY)
     assert read_snapshot(spark, f"{workdir}/raw", "reviews", "2024-01-02").count() == len(TRICKY)
     missing = {"absent": f"{workdir}/src/absent-{uuid.uuid4().hex}"}
@@ -53,7 +53,7 @@ def test_single_line_reading_refuses_quoted_line_breaks(spark, workdir):
     df = spark.createDataFrame(TRICKY, "review_id string, order_id string, msg string, zip string")
     write_raw_csv(df.coalesce(1), f"{workdir}/src/reviews")
     with pytest.raises(Exception):
-        landing.land_sources(spark, {"reviews": f"{workdir}/src/reviews"}, f"{workdir}/raw2", "2024-01-02", multi_line=())
+        landing.land_sources(spark, {"reviews": f"{workdir}/src/reviews"}, f"{workdir}/raw2", "2024-01-02", single_line=("reviews",))
 
 
 def test_reconciliation_flags_a_changed_target(spark, workdir):
@@ -104,3 +104,15 @@ def test_results_of_two_writes_stay_readable(spark, tmp_path):
     except Exception as error:
         assert "stop" in str(error)
     assert read_snapshot(spark, root, "t", "2022-01-01").count() == 5
+
+
+def test_one_damaged_file_fails_only_its_own_table(spark, tmp_path):
+    rows = spark.range(40).selectExpr("CAST(id AS string) AS id")
+    root, sources = str(tmp_path), {"whole": rows, "damaged": rows}
+    for name in sources:
+        write_snapshot(rows.repartition(4), root, name, "2024-01-02")
+    part = sorted((tmp_path / "damaged").glob("*/dt=*/part-*.parquet"))[0]
+    part.write_bytes(part.read_bytes()[:40])  # cut off on purpose
+    report = landing.reconcile_tables(spark, sources, root, "2024-01-02", keys={}, amounts={}, expected_rows={"whole": 41})
+    assert [(r.table_name, r.check, r.target_value, r.passed) for r in report.collect()] == [
+        ("whole", "rows", 40.0, True), ("whole", "expected_rows", 40.0, False), ("damaged", "rows", None, False)]
