@@ -9,13 +9,15 @@ date (the day after the last purchase day) under the warehouse root of the sessi
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.plans import dimensions as dims
 from ordermart.operators.checks import Expectation, expect_metrics, union_reports
-from ordermart.plans import facts, gates, layers, metrics, profiling, reports, summaries
+from ordermart.plans import facts, gates, history, layers, metrics, profiling, reports, summaries
 from ordermart.plans.model import OrderModel
 from ordermart.session import warehouse_root
 from ordermart.sources.snapshots import store
@@ -165,15 +167,15 @@ def calendar_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repurchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Share of ordering persons with two or more orders over the whole period."""
-    raw = RawTables(spark, source_dir)
-    return metrics.repurchase_rate(raw.shop_orders, raw.customers)
+    """Share of ordering persons with two or more orders over the whole period, stored with
+    the rolling rates as metric_repurchase."""
+    return repurchase_report(spark, source_dir).filter("window_type = 'all_period'")
 
 
 def rolling_repurchase(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Repurchase rate over a rolling 90-day window at each month end with orders."""
-    raw = RawTables(spark, source_dir)
-    return metrics.rolling_repurchase(raw.shop_orders, raw.customers)
+    """Repurchase rate over a rolling 90-day window at each month end with orders, stored
+    with the whole-period rate as metric_repurchase."""
+    return repurchase_report(spark, source_dir).filter("window_type <> 'all_period'")
 
 
 def repurchase_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -663,3 +665,27 @@ def daily_quality_monitor(spark: SparkSession, source_dir: str, days: int = 28,
     """Rows that each data-quality flag marks per day, with an alert when they jump."""
     m = model_of(spark, source_dir)
     return reports.daily_quality_monitor(m.fact_delivery, m.raw("order_items"), m.raw("shop_orders"), days, factor)
+
+
+def low_score_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much delivery, basket and listing factors each raise the odds of a low review score."""
+    m = model_of(spark, source_dir)
+    return reports.low_score_factors(m.fact_review, m.fact_delivery, m.fact_order_item, m.raw("products"))
+
+
+def backfill_warehouse(spark: SparkSession, source_dir: str, days_back: Sequence[int] = (0, 30, 60)) -> DataFrame:
+    """Rebuild and store all layers for past batch dates, each from what was known then, and
+    report headline figures per date. Dates count back from the day after the last purchase."""
+    m = model_of(spark, source_dir)
+    dates = [m.anchor - timedelta(days=n) for n in days_back] if m.max_date else []
+    return history.backfill(m, f"{warehouse_root(spark, source_dir)}/by-date", [d for d in dates if d > m.first_date])
+
+
+def trade_restatement_report(spark: SparkSession, source_dir: str, old: int = 30, new: int = 0) -> DataFrame:
+    """Days and measures of the daily trade table that differ between two batch dates, given
+    as days before the day after the last purchase."""
+    m = model_of(spark, source_dir)
+    if not m.max_date:  # no orders, so no days
+        return history.restated(m.trade_daily, m.trade_daily)
+    before, after = (OrderModel(history.known_on(m, m.anchor - timedelta(days=n))).trade_daily for n in (old, new))
+    return history.restated(before, after)

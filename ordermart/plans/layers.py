@@ -2,7 +2,8 @@
 
 Each layer is written as dt snapshots and read back, so the next layer starts from
 stored rows (cutting lineage) and a rerun with the same dt replaces, never doubles,
-what an earlier or interrupted run stored. Gates run between layers; a failed gate
+what an earlier or interrupted run stored. Snapshots of other dates go too, unless
+`keep_other_dates` is set. Gates run between layers; a failed gate
 raises before any later layer is written.
 """
 
@@ -17,7 +18,7 @@ from ordermart.operators.checks import assert_passed
 from ordermart.plans import gates, metrics, summaries
 from ordermart.plans.model import OrderModel
 from ordermart.sources.landing import conform_all, land_sources, reconcile_tables
-from ordermart.sources.snapshots import read_snapshot, write_snapshot
+from ordermart.sources.snapshots import read_snapshot, store
 from ordermart.sources.tables import RAW_TABLES, SOURCE_TABLES
 
 DETAIL_ORDER = ("dim_date", "dim_seller", "dim_customer", "dim_product", "dim_geolocation",
@@ -30,20 +31,19 @@ def _counts(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def _put(spark: SparkSession, root: str, name: str, df: DataFrame, dt) -> tuple[DataFrame, int]:
-    write_snapshot(df, root, name, dt)
-    stored = read_snapshot(spark, root, name, dt, schema=df.schema)
+def _put(root: str, name: str, df: DataFrame, dt, keep_other_dates: bool) -> tuple[DataFrame, int]:
+    stored = store(df, root, name, dt, keep_other_dates)
     return stored, stored.count()
 
 
-def build_detail_layer(model: OrderModel, root: str, dt) -> tuple[dict[str, DataFrame], DataFrame]:
+def build_detail_layer(model: OrderModel, root: str, dt, keep_other_dates: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
     """Write the five dimensions and four facts for dt. The item fact is built on the
     seller history stored in the same run. Returns the stored tables and a report of
     (table_name, row_count) read back after writing."""
     spark = model.raw("shop_orders").sparkSession
     stored, counts = {}, []
     for name in DETAIL_ORDER:
-        df, n = _put(spark, root, name, getattr(model, name), dt)
+        df, n = _put(root, name, getattr(model, name), dt, keep_other_dates)
         stored[name] = df
         counts.append((name, n))
         if name == "dim_seller":
@@ -51,7 +51,8 @@ def build_detail_layer(model: OrderModel, root: str, dt) -> tuple[dict[str, Data
     return stored, _counts(spark, counts)
 
 
-def build_summary_layer(detail: Mapping[str, DataFrame], anchor, root: str, dt) -> tuple[dict[str, DataFrame], DataFrame]:
+def build_summary_layer(detail: Mapping[str, DataFrame], anchor, root: str, dt,
+                        keep_other_dates: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
     """Write the four summaries computed from the stored detail tables of dt."""
     spark = detail["fact_order_item"].sparkSession
     built = {
@@ -63,13 +64,13 @@ def build_summary_layer(detail: Mapping[str, DataFrame], anchor, root: str, dt)
     }
     stored, counts = {}, []
     for name, df in built.items():
-        stored[name], n = _put(spark, root, name, df, dt)
+        stored[name], n = _put(root, name, df, dt, keep_other_dates)
         counts.append((name, n))
     return stored, _counts(spark, counts)
 
 
 def build_metric_layer(summary: Mapping[str, DataFrame], orders: DataFrame, customers: DataFrame,
-                       root: str, dt) -> tuple[dict[str, DataFrame], DataFrame]:
+                       root: str, dt, keep_other_dates: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
     """Write trend, repurchase (whole period and rolling), retention and RFM."""
     spark = orders.sparkSession
     built = {
@@ -80,7 +81,7 @@ def build_metric_layer(summary: Mapping[str, DataFrame], orders: DataFrame, cust
     }
     stored, counts = {}, []
     for name, df in built.items():
-        stored[name], n = _put(spark, root, name, df, dt)
+        stored[name], n = _put(root, name, df, dt, keep_other_dates)
         counts.append((name, n))
     return stored, _counts(spark, counts)
 
@@ -100,7 +101,8 @@ def refresh_warehouse(spark: SparkSession, sources: Mapping[str, str], seller_ch
     landed_rows = [(r["table_name"], r["row_count"]) for r in landed.collect()]
     assert_passed(reconcile_tables(spark, {n: sources[n] for n in SOURCE_TABLES}, raw_root, dt), "raw_reconciliation")
     raw = {n: read_snapshot(spark, raw_root, n, dt) for n in SOURCE_TABLES}
-    typed = conform_all(raw)
+    # Typed once: every later build reads these instead of parsing the raw strings again.
+    typed = {n: store(df, f"{root.rstrip('/')}/typed", n, dt) for n, df in conform_all(raw).items()}
     typed["seller_changes"] = seller_changes
     model = OrderModel({n: typed[n] for n in RAW_TABLES})
     detail, detail_counts = build_detail_layer(model, wh, dt)

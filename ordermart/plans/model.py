@@ -43,6 +43,10 @@ class OrderModel:
     def calendar_end(self):
         return self.bounds[1]
 
+    @property
+    def first_date(self):
+        return self.bounds[2]
+
     @property
     def max_date(self):
         return self.bounds[3]
@@ -64,7 +68,7 @@ class OrderModel:
         """Seller history. Its ranking stores the versions once for this model, so every fact
         and report that needs the version in force reads those; a new model sees new changes."""
         history, self.seller_versions = dims.seller_history(
-            self.raw("sellers"), self.raw("seller_changes"), F.lit(self.calendar_start))
+            self.raw("sellers"), self.raw("seller_changes"), F.lit(self.calendar_start).cast("date"))
         return history
 
     @cached_property

@@ -7,11 +7,16 @@ denominators.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.columns import MONEY, key_to_date, ratio, year_month
 from ordermart.functions.rules import DELIVERED, UNKNOWN_PLACE
+from ordermart.sources.snapshots import materialised
 
 
 def _delivered(item_fact: DataFrame) -> DataFrame:
@@ -96,3 +101,44 @@ def daily_quality_monitor(delivery_fact: DataFrame, items: DataFrame, orders: Da
         F.count("flagged_cnt").over(before) == days, F.avg("flagged_cnt").over(before)))
     alert = F.col("baseline").isNotNull() & (F.col("flagged_cnt") > factor * F.greatest("baseline", F.lit(1.0)))
     return watched.select("day", "flag", "order_cnt", "flagged_cnt", "baseline", alert.alias("alert"))
+
+
+#: What may lower a review score: late delivery, days until delivery, items, their freight and photos.
+SCORE_FACTORS = ("late", "delivery_days", "item_cnt", "freight", "photos")
+LOW_SCORE = 2
+
+
+def low_score_factors(review_fact: DataFrame, delivery: DataFrame, item_fact: DataFrame, products: DataFrame,
+                      penalty: float = 0.001) -> DataFrame:
+    """Per factor its mean for low and for other scores, and how a rise by one standard
+    deviation multiplies the odds of a low score while the other factors stay equal.
+
+    The odds come from a logistic regression of low scores on the standardised factors,
+    with half of `penalty` times the squared coefficients added to the mean log loss. The
+    reviews are those of delivered orders with items whose punctuality is known. Without
+    low or without other scores there are no odds; a constant factor has odds of 1."""
+    spark = review_fact.sparkSession
+    photos = products.groupBy(F.col("product_id").alias("product_key")).agg(F.max("product_photos_qty").alias("photos"))
+    baskets = item_fact.join(photos, "product_key", "left").groupBy("order_id").agg(
+        F.count("*").cast("double").alias("item_cnt"), F.sum("freight_value").cast("double").alias("freight"),
+        F.coalesce(F.avg("photos"), F.lit(0.0)).alias("photos"))
+    orders = delivery.filter((F.col("order_status") == DELIVERED) & F.col("is_on_time").isNotNull()).select(
+        "order_id", (1.0 - F.col("is_on_time")).cast("double").alias("late"),
+        F.col("days_purchase_to_delivered").cast("double").alias("delivery_days")).distinct()
+    # Stored once, as the fit reads it many times.
+    seen = materialised(review_fact.select("order_id", (F.col("review_score") <= LOW_SCORE).cast("double").alias("low"))
+                        .join(orders, "order_id").join(baskets, "order_id").select("low", *SCORE_FACTORS), "scored-orders")
+    low = F.col("low") == 1
+    stats = seen.agg(F.count_if(low).alias("n_low"), F.count_if(~low).alias("n_other"), *[
+        f(c).alias(f"{name}_{c}") for c in SCORE_FACTORS for name, f in {
+            "mean": F.avg, "spread": F.stddev_pop, "least": F.min, "most": F.max,
+            "low": lambda c: F.avg(F.when(low, F.col(c))), "other": lambda c: F.avg(F.when(~low, F.col(c)))}.items()]).first()
+    odds = [None] * len(SCORE_FACTORS)
+    if stats.n_low and stats.n_other:
+        z = [F.lit(0.0).alias(c) if stats[f"least_{c}"] == stats[f"most_{c}"]
+             else ((F.col(c) - stats[f"mean_{c}"]) / stats[f"spread_{c}"]).alias(c) for c in SCORE_FACTORS]
+        points = VectorAssembler(inputCols=list(SCORE_FACTORS), outputCol="z").transform(seen.select("low", *z))
+        fit = LogisticRegression(featuresCol="z", labelCol="low", regParam=penalty, standardization=False, tol=1e-12, maxIter=500).fit(points)
+        odds = [math.exp(b) for b in fit.coefficients]
+    return spark.createDataFrame([(c, stats[f"low_{c}"], stats[f"other_{c}"], o) for c, o in zip(SCORE_FACTORS, odds)],
+                                 "factor string, low_mean double, other_mean double, odds_ratio double")

@@ -9,6 +9,7 @@ no reader needs any more can be deleted by whoever runs the warehouse.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import time
 import uuid
 
@@ -41,7 +42,8 @@ def write_snapshot(df: DataFrame, root: str, table: str, dt, keep_other_dates: b
     path = f"{table_location(root, table)}/{version}"
     df.withColumn(DT, F.lit(dt_string(dt))).write.partitionBy(DT).parquet(path)
     entry = df.sparkSession.range(1).select(
-        F.lit(version).alias("version"), F.lit(dt_string(dt)).alias("for_date"), F.lit(not keep_other_dates).alias("replaces_all"))
+        F.lit(version).alias("version"), F.lit(dt_string(dt)).alias("for_date"), F.lit(not keep_other_dates).alias("replaces_all"),
+        F.lit(df.schema.json()).alias("columns"))
     entry.write.mode("append").parquet(_versions(root, table))
     return path
 
@@ -50,24 +52,35 @@ def _versions(root: str, table: str) -> str:
     return f"{table_location(root, table)}-versions"
 
 
+def _in_force(spark: SparkSession, root: str, table: str, dt) -> tuple[str, StructType | None] | None:
+    """Folder and columns of the snapshot in force for a dt."""
+    entries = spark.read.schema("version string, for_date string, replaces_all boolean, columns string").parquet(_versions(root, table))
+    last = entries.agg(
+        F.max(F.when(F.col("for_date") == dt_string(dt), F.struct("version", "columns"))).alias("own"),
+        F.max(F.when(F.col("replaces_all"), F.col("version"))).alias("whole")).first()
+    if not last.own or last.own.version < (last.whole or ""):
+        return None
+    columns = last.own.columns and StructType.fromJson(json.loads(last.own.columns))
+    return f"{table_location(root, table)}/{last.own.version}", columns
+
+
 def current_version(spark: SparkSession, root: str, table: str, dt) -> str | None:
     """Folder of the snapshot in force for a dt; None when a later write replaced all dates."""
-    last = spark.read.parquet(_versions(root, table)).agg(
-        F.max(F.when(F.col("for_date") == dt_string(dt), F.col("version"))).alias("own"),
-        F.max(F.when(F.col("replaces_all"), F.col("version"))).alias("whole")).first()
-    return f"{table_location(root, table)}/{last.own}" if last.own and last.own >= (last.whole or "") else None
+    found = _in_force(spark, root, table, dt)
+    return found and found[0]
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str, dt, keep_dt: bool = False,
                   schema: StructType | None = None) -> DataFrame:
     """The rows of one dt snapshot; only that partition is scanned.
 
-    An empty table stores no partition folder; with the table's `schema` it reads
-    back as zero rows instead of failing."""
-    path = current_version(spark, root, table, dt)
-    if path is None:
+    An empty table stores no partition folder; it reads back as zero rows of the
+    columns that it was stored with, or of `schema`."""
+    found = _in_force(spark, root, table, dt)
+    if found is None:
         raise FileNotFoundError(f"no snapshot of {table} for {dt_string(dt)} under {root}")
-    return _rows_of(spark, path, dt, keep_dt, schema)
+    path, columns = found
+    return _rows_of(spark, path, dt, keep_dt, schema or columns)
 
 
 def _rows_of(spark: SparkSession, path: str, dt, keep_dt: bool, schema: StructType | None) -> DataFrame:
@@ -90,10 +103,10 @@ def read_layer(spark: SparkSession, root: str, tables, dt, views: bool = False)
     return out
 
 
-def store(df: DataFrame, root: str, table: str, dt) -> DataFrame:
+def store(df: DataFrame, root: str, table: str, dt, keep_other_dates: bool = False) -> DataFrame:
     """Write a snapshot and return it read back, so later steps start from the
     stored rows instead of recomputing the lineage."""
-    return _rows_of(df.sparkSession, write_snapshot(df, root, table, dt), dt, False, df.schema)
+    return _rows_of(df.sparkSession, write_snapshot(df, root, table, dt, keep_other_dates), dt, False, df.schema)
 
 
 def materialised(df: DataFrame, what: str) -> DataFrame:
