@@ -10,9 +10,10 @@ def test_article_without_its_surroundings(spark):
     furniture = "<header>Site</header><p>Shared line</p>"
     pages = [(1, "http://h/a/1", f"<title>t</title><nav>menu</nav>{furniture}<article><h1>One &amp; two</h1><p>A\n <b>b</b>&nbsp;c<div class='comments'>no</div></article><footer>f</footer>"),
              (2, "http://h/b/1", f"{furniture}<p>Only here<p>And here<script>var x='</p>'</script>"), (3, "http://h/b/2", f"{furniture}<p>Other text"),
-             (4, None, None), (5, "http://alone/", "<p>Shared line"), (5, "http://alone/", ""), (6, "http://other/b/2", "plain < text")]
+             (4, None, None), (5, "http://alone/", "<p>Shared line"), (5, "http://alone/", ""), (6, "http://other/b/2", "plain < text"),
+             (7, "http://single/", "<!DOCTYPE html><?xml version='1.0'?><p>No neighbour")]
     got = {(r.page_id, r.text) for r in page_text.extracted(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert got == {(1, "One & two\nA b c"), (2, "Only here\nAnd here"), (3, "Other text"), (4, ""), (5, "Shared line"), (5, ""), (6, "plain < text")}
+    assert got == {(1, "One & two\nA b c"), (2, "Only here\nAnd here"), (3, "Other text"), (4, ""), (5, "Shared line"), (5, ""), (6, "plain < text"), (7, "No neighbour")}
     assert page_text.extracted(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
