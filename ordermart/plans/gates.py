@@ -210,7 +210,7 @@ def order_count_grain_diff(item_fact: DataFrame, delivery: DataFrame) -> DataFra
     return out.filter(F.col("item_grain_cnt") != F.col("order_grain_cnt"))
 
 
-# Named detail-layer aggregates that a verified run can freeze: (table, SQL aggregate,
+# Named aggregates of all layers that a verified run can freeze: (table, SQL aggregate,
 # tolerance; None means exact).
 GOLDEN_METRICS = {
     "fact_order_item_rows": ("fact_order_item", "count(1)", None),
@@ -226,22 +226,37 @@ GOLDEN_METRICS = {
     "on_time_orders": ("fact_delivery", "count_if(is_on_time = 1)", None),
     "reviews_with_comment": ("fact_review", "sum(has_comment)", None),
     "buyers": ("fact_delivery", "count(DISTINCT customer_key)", None),
+    "orders_of_unknown_punctuality": ("fact_delivery", "count_if(is_on_time IS NULL)", None),
+    "orders_without_payment": ("fact_delivery", "sum(is_payment_missing)", None),
+    "mean_delivery_days": ("fact_delivery", "avg(CASE WHEN order_status = 'delivered' THEN days_purchase_to_delivered END)", 0.01),
+    "undefined_payments": ("fact_payment", "sum(is_not_defined_payment)", None),
+    "reviews_with_reused_id": ("fact_review", "sum(is_review_id_reused)", None),
+    "comment_share": ("fact_review", "avg(has_comment)", 0.0001),
+    **{f"reviews_of_score_{n}": ("fact_review", f"count_if(review_score = {n})", None) for n in range(1, 6)},
+    **{f"{t}_rows": (t, "count(1)", None) for t in (
+        "dim_date", "dim_seller", "dim_customer", "dim_product", "dim_geolocation", "summary_trade_daily", "summary_payment_daily",
+        "summary_user", "summary_product", "metric_repurchase", "metric_retention", "metric_rfm")},
+    "summary_gmv": ("summary_trade_daily", "sum(gmv)", 0.01),
+    "summary_payment_flow": ("summary_payment_daily", "sum(payment_flow)", 0.01),
+    "repurchase_pct": ("metric_repurchase", "max(CASE WHEN window_type = 'all_period' THEN repurchase_pct END)", 0.0001),
+    "retained_persons": ("metric_retention", "sum(retained_cnt)", None),
+    "rfm_segments": ("metric_rfm", "count(DISTINCT rfm_segment)", None),
 }
 
 
-def golden_values(detail: Mapping[str, DataFrame], metrics=GOLDEN_METRICS) -> dict[str, float | None]:
+def golden_values(tables: Mapping[str, DataFrame], metrics=GOLDEN_METRICS) -> dict[str, float | None]:
     """Current value of each named aggregate: one aggregate per table."""
     out: dict[str, float | None] = {}
     by_table: dict[str, list[str]] = {}
     for name, (table, _, _) in metrics.items():
         by_table.setdefault(table, []).append(name)
     for table, names in by_table.items():
-        row = detail[table].agg(*[F.expr(metrics[n][1]).cast("double").alias(n) for n in names]).first()
+        row = tables[table].agg(*[F.expr(metrics[n][1]).cast("double").alias(n) for n in names]).first()
         out.update({n: row[n] for n in names})
     return out
 
 
-def golden_value_checks(detail: Mapping[str, DataFrame], frozen: Mapping[str, float], metrics=GOLDEN_METRICS) -> DataFrame:
+def golden_value_checks(tables: Mapping[str, DataFrame], frozen: Mapping[str, float], metrics=GOLDEN_METRICS) -> DataFrame:
     """Each named aggregate against its frozen value, exactly or within its tolerance;
     a NULL actual or a missing frozen value fails."""
     reports = []
@@ -249,6 +264,6 @@ def golden_value_checks(detail: Mapping[str, DataFrame], frozen: Mapping[str, fl
     for name, (table, _, _) in metrics.items():
         by_table.setdefault(table, []).append(name)
     for table, names in by_table.items():
-        reports.append(expect_metrics(detail[table], [
+        reports.append(expect_metrics(tables[table], [
             Expectation(n, F.expr(metrics[n][1]), F.lit(frozen.get(n)).cast("double"), metrics[n][2]) for n in names]))
     return union_reports(reports)

@@ -8,7 +8,6 @@ date (the day after the last purchase day) under the warehouse root of the sessi
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -546,23 +545,31 @@ def build_metric_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts
 
 
+def all_layers(m: OrderModel) -> dict[str, DataFrame]:
+    """Every detail, summary and metric table, computed from facts that are stored once."""
+    m = m.with_stored_facts()
+    upper = upper_tables(m)
+    return {**m.detail_tables(), **upper, "metric_rfm": metrics.rfm_segments(upper["summary_user"]),
+            "metric_retention": metrics.cohort_retention(m.raw("shop_orders"), m.raw("customers"))}
+
+
 def freeze_golden_values(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
-    """Compute the named detail-layer aggregates of a verified run and freeze them as
-    JSON at `path` (a local or mounted file) for later golden value checks."""
-    values = gates.golden_values(model_of(spark, source_dir).detail_tables())
-    with open(path, "w") as fh:
-        json.dump(values, fh, indent=1, sort_keys=True)
-    return spark.createDataFrame(sorted(values.items()), "check string, value double")
+    """Compute named aggregates of all layers of a verified run and freeze them as JSON
+    rows in the new folder `path` for later golden value checks."""
+    values = gates.golden_values(all_layers(model_of(spark, source_dir)))
+    frozen = spark.createDataFrame(sorted(values.items()), "check string, value double")
+    frozen.coalesce(1).write.json(path)
+    return frozen
 
 
 def golden_value_checks(spark: SparkSession, source_dir: str, frozen_path: str | None = None) -> DataFrame:
-    """Named detail-layer aggregates against frozen values: those in the JSON file at
-    `frozen_path` (see freeze_golden_values), or, without one, values computed from
-    the raw tables by a separate plain route. Exact or within a tolerance; NULL fails."""
+    """Named aggregates of all layers against the values frozen in `frozen_path` (see
+    freeze_golden_values), or, without it, aggregates of the facts against values computed
+    from the raw tables by a separate plain route. Exact or within a tolerance; NULL fails."""
     m = model_of(spark, source_dir)
     if frozen_path is not None:
-        with open(frozen_path) as fh:
-            return gates.golden_value_checks(m.detail_tables(), json.load(fh))
+        frozen = spark.read.schema("check string, value double").json(frozen_path).collect()
+        return gates.golden_value_checks(all_layers(m), {r.check: r.value for r in frozen})
     raw_orders = m.raw("shop_orders").join(m.raw("customers").select("customer_id"), "customer_id")
     raw_pay = m.raw("order_payments").join(raw_orders.select("order_id"), "order_id")
     raw_items = m.raw("order_items").dropDuplicates().join(raw_orders.select("order_id", "order_status"), "order_id")
