@@ -79,7 +79,16 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """The foreachBatch body: store the batch, then recompute the days it touches.
+    """The foreachBatch body: read the batch once for all its writes, then let it go."""
+    batch.persist()
+    try:
+        _update(batch, batch_id, root)
+    finally:
+        batch.unpersist()
+
+
+def _update(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Store the batch, then recompute the days it touches.
 
     Only pruned partitions are read: the order index and the items by the hash
     buckets of the touched orders, the orders by the touched days. Both lists are
