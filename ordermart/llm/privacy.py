@@ -27,8 +27,6 @@ KINDS = (*PATTERNS, "general", "removed")
 
 #: Characters on each side of an entity in which words count as near.
 REACH = 80
-#: Different surroundings in which a word must appear near an entity to say anything.
-MIN_SURROUNDINGS = 3
 GENERAL_FROM, REMOVED_FROM = 0.75, 0.95
 _WORD = r"[\p{L}\p{N}]{4,}+"
 _SPLIT = r"[^\p{L}\p{N}]++"
@@ -93,16 +91,16 @@ def _near(text: Column, entity: Column) -> Column:
     right = F.filter(located(after, _WORD), lambda w: w["end"] < REACH)
     moved = lambda words, by: F.transform(words, lambda w: F.struct(
         (w["start"] + by).alias("start"), (w["end"] + by).alias("end"), F.lower(w["value"]).alias("term")))
-    return F.struct(F.xxhash64(before, after).alias("around"), F.concat(moved(left, first), moved(right, entity["end"])).alias("words"))
+    return F.concat(moved(left, first), moved(right, entity["end"]))
 
 
 def revealing_words(documents: DataFrame, near: DataFrame) -> DataFrame:
     """(entity, term, share): words that carry at least GENERAL_FROM of an entity's information.
 
-    With n documents in all, the share is log(n * both / (with entity * with term)) / log(n / with entity)."""
+    With n documents in all, the share is log(n * both / (with entity * with term)) / log(n / with entity).
+    It decides alone, also for an entity that occurs once: a name found only there is all the more telling."""
     total = documents.count()
-    both = near.groupBy("entity", "term").agg(
-        F.countDistinct("doc").alias("both"), F.countDistinct("around").alias("places")).filter(F.col("places") >= MIN_SURROUNDINGS)
+    both = near.groupBy("entity", "term").agg(F.countDistinct("doc").alias("both"))
     with_entity = near.groupBy("entity").agg(F.countDistinct("doc").alias("with_entity"))
     terms = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), _SPLIT))).alias("term"))
     with_term = terms.filter(F.length("term") >= 4).groupBy("term").agg(F.count("*").alias("with_term"))
@@ -121,10 +119,10 @@ def private_spans(documents: DataFrame) -> DataFrame:
     keyed = documents.withColumn("text_hash", F.xxhash64("text"))
     found = stored(keyed.withColumn("found", entities(F.col("text"))).select(
         "doc_id", "text_hash", F.transform("found", lambda e: e.dropFields("value")).alias("base"),
-        F.transform("found", lambda e: F.struct(F.concat_ws(":", e["kind"], e["value"]).alias("entity"), _near(F.col("text"), e).alias("near"))).alias("around")), "entities")
-    one = found.select("doc_id", "text_hash", F.explode("around").alias("e"))
-    near = one.select("doc_id", "text_hash", F.xxhash64("doc_id", "text_hash").alias("doc"), "e.entity", "e.near.around", F.explode("e.near.words").alias("w")).select(
-        "doc_id", "text_hash", "doc", "entity", "around", "w.*")
+        F.transform("found", lambda e: F.struct(F.concat_ws(":", e["kind"], e["value"]).alias("entity"), _near(F.col("text"), e).alias("words"))).alias("near")), "entities")
+    one = found.select("doc_id", "text_hash", F.explode("near").alias("e"))
+    near = one.select("doc_id", "text_hash", F.xxhash64("doc_id", "text_hash").alias("doc"), "e.entity", F.explode("e.words").alias("w")).select(
+        "doc_id", "text_hash", "doc", "entity", "w.*")
     words = stored(revealing_words(documents, near), "revealing-words")
     removed = F.col("share") >= REMOVED_FROM
     more = near.join(words, ["entity", "term"]).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct(

@@ -125,6 +125,13 @@ def test_words_that_only_come_with_an_entity_are_removed(spark):
     assert clean[30] == texts[30]
 
 
+def test_a_name_beside_an_address_that_occurs_once_is_removed(spark):
+    # Made-up people and addresses.
+    texts = ["this note says that blackbird wrote from jo@example.org", *["this note says that somebody wrote from home"] * 60]
+    clean = {r.doc_id: r.text for r in privacy.sanitised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert clean == dict(enumerate(["this note says that [removed] wrote from [email]", *texts[1:]]))
+
+
 def test_language_model(documents, rows):
     held = lambda i: zlib.crc32(b"" if i is None else str(i).encode()) % 10 == 0
     counts = Counter(w for i, t in rows if not held(i) for w in [*words((t or "").translate(LOWER)), "\n"])
