@@ -1,15 +1,15 @@
 """Personal data in texts, and the words around it that would still give it away.
 
 Addresses and numbers are found by their form. Each is then an entity to protect: the
-corpus tells how strongly the words near it point to it, as the share of the entity's
+corpus tells how strongly the words of its documents point to it, as the share of the entity's
 information that a word carries (pointwise mutual information over the information of the
 entity itself). Words above one threshold are replaced by a general term, above a higher
-one they are removed. Everything runs as SQL expressions.
+one they are removed, wherever they stand in the document. Everything runs as SQL expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.storage import read_table, stored, unused
@@ -25,8 +25,6 @@ PATTERNS = {
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = (*PATTERNS, "general", "removed")
 
-#: Characters on each side of an entity in which words count as near.
-REACH = 80
 GENERAL_FROM, REMOVED_FROM = 0.75, 0.95
 _WORD = r"[\p{L}\p{N}]{4,}+"
 _SPLIT = r"[^\p{L}\p{N}]++"
@@ -82,31 +80,36 @@ def _of_kind(text: Column, rank: int, kind: str) -> Column:
         plain(s["value"]).alias("value")))
 
 
-def _near(text: Column, entity: Column) -> Column:
-    """Words on both sides of an entity with their places in the text; words cut at the edge don't count."""
-    first = F.greatest(F.lit(0).cast("long"), entity["start"] - REACH)
-    before = F.substring(text, (first + 1).cast("int"), (entity["start"] - first).cast("int"))
-    after = F.substring(text, (entity["end"] + 1).cast("int"), F.lit(REACH))
-    left = F.filter(located(before, _WORD), lambda w: (w["start"] > 0) | (first == 0))
-    right = F.filter(located(after, _WORD), lambda w: w["end"] < REACH)
-    moved = lambda words, by: F.transform(words, lambda w: F.struct(
-        (w["start"] + by).alias("start"), (w["end"] + by).alias("end"), F.lower(w["value"]).alias("term")))
-    return F.concat(moved(left, first), moved(right, entity["end"]))
+def _words(documents: DataFrame) -> DataFrame:
+    """(doc, start, end, term) for every word of (doc, text)."""
+    matches = F.regexp_extract_all("text", F.lit(_WORD), F.lit(0))
+    parts = documents.select("doc", matches.alias("words"), F.split("text", _WORD, -1).alias("gaps")).select(
+        "doc", F.posexplode(F.arrays_zip(F.slice("gaps", 1, F.size("words")).alias("gap"), F.col("words").alias("word"))).alias("at", "part"))
+    length = F.length("part.word")
+    end = F.sum(F.length("part.gap") + length).over(Window.partitionBy("doc").orderBy("at").rowsBetween(Window.unboundedPreceding, 0))
+    return parts.select("doc", end.alias("end"), length.alias("length"), F.lower("part.word").alias("term")).select(
+        "doc", (F.col("end") - F.col("length")).alias("start"), "end", "term")
 
 
-def revealing_words(documents: DataFrame, near: DataFrame) -> DataFrame:
-    """(entity, term, share): words that carry at least GENERAL_FROM of an entity's information.
+def revealing_words(documents: DataFrame, holders: DataFrame, words: DataFrame) -> DataFrame:
+    """(doc, term, share): words that carry at least GENERAL_FROM of the information of an entity in their document.
 
     With n documents in all, the share is log(n * both / (with entity * with term)) / log(n / with entity).
-    It decides alone, also for an entity that occurs once: a name found only there is all the more telling."""
+    It decides alone, also for an entity that occurs once: a name found only there is all the more telling.
+    `holders` has (doc, copies, found) for documents with entities, `words` their words."""
     total = documents.count()
-    both = near.groupBy("entity", "term").agg(F.countDistinct("doc").alias("both"))
-    with_entity = near.groupBy("entity").agg(F.countDistinct("doc").alias("with_entity"))
+    said = holders.select("doc", "copies", F.explode(F.array_distinct(F.transform(
+        "found", lambda e: F.concat_ws(":", e["kind"], e["value"])))).alias("entity"))
+    # Entities of the same documents have the same revealing words, so that a list of addresses counts as one.
+    alike = said.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.bit_xor("doc").alias("group"))
+    held = said.join(alike, "entity").select("doc", "copies", "with_entity", "group").distinct().filter(F.col("with_entity") < total)
+    pairs = held.join(words.select("doc", "term").distinct(), "doc")
+    both = pairs.groupBy("with_entity", "group", "term").agg(F.sum("copies").alias("both"))
     terms = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), _SPLIT))).alias("term"))
     with_term = terms.filter(F.length("term") >= 4).groupBy("term").agg(F.count("*").alias("with_term"))
     share = F.log(total * F.col("both") / (F.col("with_entity") * F.col("with_term"))) / F.log(total / F.col("with_entity"))
-    return (both.join(with_entity, "entity").join(with_term, "term").filter(F.col("with_entity") < total)
-            .select("entity", "term", share.alias("share")).filter(F.col("share") >= GENERAL_FROM))
+    telling = both.join(with_term, "term").select("with_entity", "group", "term", share.alias("share")).filter(F.col("share") >= GENERAL_FROM)
+    return pairs.join(telling, ["with_entity", "group", "term"]).groupBy("doc", "term").agg(F.max("share").alias("share"))
 
 
 def private_spans(documents: DataFrame) -> DataFrame:
@@ -118,20 +121,23 @@ def private_spans(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     keyed = documents.withColumn("text_hash", F.xxhash64("text"))
     found = stored(keyed.withColumn("found", entities(F.col("text"))).select(
-        "doc_id", "text_hash", F.transform("found", lambda e: e.dropFields("value")).alias("base"),
-        F.transform("found", lambda e: F.struct(F.concat_ws(":", e["kind"], e["value"]).alias("entity"), _near(F.col("text"), e).alias("words"))).alias("near")), "entities")
-    one = found.select("doc_id", "text_hash", F.explode("near").alias("e"))
-    near = one.select("doc_id", "text_hash", F.xxhash64("doc_id", "text_hash").alias("doc"), "e.entity", F.explode("e.words").alias("w")).select(
-        "doc_id", "text_hash", "doc", "entity", "w.*")
-    words = stored(revealing_words(documents, near), "revealing-words")
+        "doc_id", "text_hash", F.xxhash64("doc_id", "text_hash").alias("doc"), "found", F.when(F.size("found") > 0, F.col("text")).alias("text")), "entities")
+    holders = found.filter(F.col("text").isNotNull()).groupBy("doc").agg(
+        F.count("*").alias("copies"), F.first(F.struct("found", "text")).alias("one")).select("doc", "copies", "one.*")
+    words = stored(_words(holders), "words")
     removed = F.col("share") >= REMOVED_FROM
-    more = near.join(words, ["entity", "term"]).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct(
-        "start", F.when(removed, KINDS.index("removed")).otherwise(KINDS.index("general")).alias("rank"), "end",
-        F.when(removed, "removed").otherwise("general").alias("kind"))).alias("more"))
-    more = more.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "more")
-    return found.join(more, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left").select(
-        "doc_id", "text_hash", "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(
-            F.array_sort(F.concat("base", "more"))).alias("spans"))
+    marked = words.join(revealing_words(documents, holders, words), ["doc", "term"]).select(
+        "doc", "start", F.when(removed, KINDS.index("removed")).otherwise(KINDS.index("general")).alias("rank"), "end",
+        F.when(removed, "removed").otherwise("general").alias("kind"))
+    # Words inside an entity go with it.
+    spans = marked.unionByName(holders.select("doc", F.explode("found").alias("e")).select("doc", "e.start", "e.rank", "e.end", "e.kind"))
+    covered = F.max(F.when(F.col("rank") < len(PATTERNS), F.col("end"))).over(
+        Window.partitionBy("doc").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, 0))
+    more = spans.withColumn("covered", covered).filter((F.col("rank") >= len(PATTERNS)) & (F.coalesce("covered", F.lit(0)) <= F.col("start"))).groupBy(
+        "doc").agg(F.collect_list(F.struct("start", "rank", "end", "kind")).alias("more"))
+    base = F.transform("found", lambda e: e.dropFields("value"))
+    return found.join(more, "doc", "left").select("doc_id", "text_hash", base.alias("base"), F.when(F.col("more").isNull(), base).otherwise(
+        F.array_sort(F.concat(base, "more"))).alias("spans"))
 
 
 def sanitised(documents: DataFrame) -> DataFrame:

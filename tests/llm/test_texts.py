@@ -132,6 +132,17 @@ def test_a_name_beside_an_address_that_occurs_once_is_removed(spark):
     assert clean == dict(enumerate(["this note says that [removed] wrote from [email]", *texts[1:]]))
 
 
+def test_a_revealing_name_is_removed_in_the_whole_document(spark):
+    # Made-up people and addresses.
+    plain = "many words that every letter has " * 9
+    texts = [f"Blackbird {plain}blackbird jo@example.org {plain}blackbird", *[f"{plain}example"] * 60, f"{plain}whitebird jo@example.com {plain}"]
+    clean = {r.doc_id: r.text for r in privacy.sanitised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert clean == dict(enumerate([f"[removed] {plain}[removed] [email] {plain}[removed]", *texts[1:-1], f"{plain}[removed] [email] {plain}"]))
+    far = [f"Blackbird {plain}jo@example.org", *[plain] * 60]
+    frame = spark.createDataFrame([*enumerate(far), (0, far[0])], "doc_id long, text string")
+    assert [r.text for r in privacy.sanitised(frame).filter("doc_id = 0").collect()] == [f"[removed] {plain}[email]"] * 2
+
+
 def test_language_model(documents, rows):
     held = lambda i: zlib.crc32(b"" if i is None else str(i).encode()) % 10 == 0
     counts = Counter(w for i, t in rows if not held(i) for w in [*words((t or "").translate(LOWER)), "\n"])
