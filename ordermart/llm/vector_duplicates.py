@@ -2,13 +2,14 @@
 
 Each pass turns a vector into a string of bits, one for the side of each random plane on
 which it lies, and orders the vectors by it; close ones come to lie near each other, and
-every vector is compared with a bounded number of followers. Links of all passes are
-united to groups. Inside each group the links of every vector are then counted exactly,
+every vector is compared with a bounded number of followers. Equal vectors take part as
+one, and larger labels get more passes. Links of all passes are united to groups. Inside each group the links of every vector are then counted exactly,
 block by block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +22,10 @@ from ordermart.llm.components import components, merge
 from ordermart.llm.storage import read_table, stored
 
 MIN_COSINE = 0.93
-#: More passes find more; each costs one copy of the vectors in the shuffle.
+#: Passes at least. More passes find more; each costs one copy of the distinct vectors in the shuffle.
 PASSES = 12
+#: Expected share of found links among pairs that are just close enough and have no other close vectors.
+RECALL = 0.95
 PLANES = 62
 NEIGHBOURS = 16
 #: Vectors of a group that meet in one task: two blocks.
@@ -36,6 +39,16 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows**2).sum(axis=1, keepdims=True))
 
 
+def passes_for(vectors: int, least: float, neighbours: int) -> int:
+    """Passes that find a pair at a cosine of `least` among so many distinct vectors with a chance of RECALL.
+
+    A pass finds it if both lie on the same side of so many first planes that no more than
+    `neighbours` vectors share these sides."""
+    shared = max(0, math.ceil(math.log2(max(vectors, 1) / neighbours)))
+    found = (1 - math.acos(min(least, 1.0)) / math.pi) ** shared
+    return 1 if found >= RECALL else math.ceil(math.log(1 - RECALL) / math.log(1 - found))
+
+
 def _planes(turn: int, size: int) -> np.ndarray:
     return np.random.default_rng([turn, size]).standard_normal((size, PLANES))
 
@@ -86,21 +99,21 @@ def close_vectors(vectors: DataFrame, least: float, passes: int, neighbours: int
 
 
 def _link_counts(members: DataFrame, least: float) -> DataFrame:
-    """(row, n_links) over all pairs of each component, two blocks of it at a time."""
+    """(row, n_links) over all pairs of each component, two blocks of it at a time; a row stands for `copies` vectors."""
     blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     own = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int"))
     met = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "row", "vector")
+        "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "row", "copies", "vector")
 
     def count(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         unit = unit_rows(table.column("vector").chunk(0))
-        i, j, block = (table.column(c).to_numpy() for c in ("i", "j", "block"))
+        i, j, block, copies = (table.column(c).to_numpy() for c in ("i", "j", "block", "copies"))
         first, second = np.flatnonzero(block == i), np.flatnonzero(block == j)
         linked, n = unit[first] @ unit[second].T >= least, np.zeros(len(unit), np.int64)
-        n[first] += linked.sum(1)
+        n[first] += linked @ copies[second]
         if i[0] != j[0]:
-            n[second] += linked.sum(0)
+            n[second] += copies[first] @ linked
         else:
             n[first] -= np.diagonal(linked)
         return pa.table({"row": table.column("row"), "n": n})
@@ -121,15 +134,24 @@ def near_vectors(embeddings: DataFrame, least: float = MIN_COSINE, passes: int =
         F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"), F.col("embedding").alias("vector"),
         F.monotonically_increasing_id().alias("row")), "vectors")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")).cast(kind)))
-    usable = rows.filter(F.col("label").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    found = stored(components(close_vectors(usable.select("row", "label", "vector"), least, passes, neighbours)), "vector-groups")
-    members = usable.join(found, usable["row"] == found["node"]).select("row", "vec_id", "component", "vector")
+    fit = F.coalesce(F.col("label").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
+    usable = rows.filter(fit)
+    distinct = stored(usable.groupBy("label", "vector").agg(
+        F.min("row").alias("row"), F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
+    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    passes = max(passes, passes_for(largest, least, neighbours))
+    found = stored(components(close_vectors(distinct.select("row", "label", "vector"), least, passes, neighbours)), "vector-groups")
+    members = distinct.join(found, distinct["row"] == found["node"]).select("row", "vec_id", "copies", "component", "vector")
     names = members.groupBy("component").agg(F.min("vec_id").alias("component_id"))
     groups = members.select("row", "component").join(names, "component").join(_link_counts(members, least), "row").select(
         "row", "n_links", "component_id")
-    return rows.select("row", "vec_id").join(groups, "row", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")).withColumn(
-        "kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    # Two hashes stand for a vector, so that it needn't be sent again.
+    same = ["label", F.xxhash64("vector").alias("hash"), F.xxhash64(F.lit(1), "vector").alias("hash2")]
+    counted = distinct.join(groups, "row", "left").select(
+        *same, F.coalesce("n_links", F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+    alone = rows.filter(~fit).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return usable.select("vec_id", *same).join(counted, ["label", "hash", "hash2"]).select("vec_id", "n_links", "component_id").unionByName(
+        alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,3 +38,37 @@ def test_close_vectors_are_counted_in_groups(spark, monkeypatch):
         least = np.where(near, least, 999).min(1)
     assert got == {i: (int(near[i].sum()) - 1, int(least[i]), int(least[i]) == i) for i in range(200)} | {i: (0, i, True) for i in range(300, 306)}
     assert vector_duplicates.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_copies_between_two_close_vectors_dont_part_them(spark):
+    random = np.random.default_rng(1)
+    x = random.standard_normal(16)
+    y = x + 0.15 * random.standard_normal(16)
+    others = np.concatenate([random.standard_normal((20000, 16)), x + 0.6 * random.standard_normal((100_000, 16))])
+    cosine = lambda a, b: a @ b / np.linalg.norm(a, axis=-1) / np.linalg.norm(b)
+    assert cosine(x, y) > 0.93
+    others = others[(cosine(others, x) < 0.9) & (cosine(others, y) < 0.9)]
+    between = []
+    for turn in range(vector_duplicates.PASSES):  # one that lies between them in each pass
+        side = lambda v: (v @ vector_duplicates._planes(turn, 16) > 0) @ (1 << np.arange(vector_duplicates.PLANES - 1, -1, -1, dtype=np.int64))
+        low, high = sorted((side(x), side(y)))
+        between.append(others[np.flatnonzero((side(others) > low) & (side(others) < high))[0]])
+    vectors = [x, y, *(v for v in between for _ in range(20))]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates.near_vectors(
+        spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")).collect()}
+    assert got[0] == got[1] == (1, 0)
+    assert all(n >= 19 for i, (n, _) in got.items() if i > 1)
+
+
+def test_larger_labels_get_more_passes():
+    passes = [vector_duplicates.passes_for(n, 0.93, 16) for n in (0, 10, 1000, 10**5, 10**6, 10**7)]
+    assert passes == sorted(passes) and passes[0] == 1 and passes[3] > vector_duplicates.PASSES
+    # Among 100,000 vectors spread evenly, pairs at a cosine of 0.93 lie within 16 places in one of the passes.
+    random, found = np.random.default_rng(2), np.zeros(2000, bool)
+    for _ in range(passes[3]):
+        sides = random.standard_normal((2000, 2, 40))
+        sides[:, 1] = 0.93 * sides[:, 0] + np.sqrt(1 - 0.93**2) * sides[:, 1]
+        places = np.sort(((sides > 0) @ 0.5 ** np.arange(1, 41)), axis=1)
+        crowd = np.sort(random.random(100_000))
+        found |= np.diff(np.searchsorted(crowd, places), axis=1)[:, 0] < 16
+    assert found.mean() >= vector_duplicates.RECALL - 0.01
