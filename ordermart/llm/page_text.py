@@ -116,6 +116,18 @@ def _alike(a: str, b: str) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+def _order(place: str, url: str | None, page_id: int | None) -> tuple[str, str, int]:
+    """Where a page stands: by host and path, then by the whole URL and the id, so that one path can fill many ranges."""
+    return place, url or "", -1 if page_id is None else page_id
+
+
+def range_bounds(keyed: DataFrame) -> list[tuple[str, str, int]]:
+    """First places of all ranges but the first, from a sample of (place, url, page_id)."""
+    ranges = min(MAX_RANGES, keyed.count() // RANGE_PAGES + 1)
+    sample = keyed.select("place", "url", "page_id", F.xxhash64("page_id", "url").alias("h")).orderBy("h").limit(20 * ranges).collect()
+    return sorted(_order(r.place, r.url, r.page_id) for r in sample)[20::20]
+
+
 def extracted(pages: DataFrame) -> DataFrame:
     """page_id, url and text of every page.
 
@@ -128,9 +140,7 @@ def extracted(pages: DataFrame) -> DataFrame:
     path = F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1), F.lit(""))
     keyed = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                          F.concat_ws("\n", host, path).alias("place"), F.col("html").cast("string").alias("html"))
-    ranges = min(MAX_RANGES, pages.count() // RANGE_PAGES + 1)
-    sample = sorted(r.place for r in keyed.select("place", F.xxhash64("page_id", "url").alias("h")).orderBy("h").limit(20 * ranges).collect())
-    bounds = sample[20::20]
+    bounds = range_bounds(keyed)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -139,13 +149,13 @@ def extracted(pages: DataFrame) -> DataFrame:
                 found = [blocks(html or "") for html in batch.column(3).to_pylist()]
                 packed = ["\n".join(f"{inside:d}{line}" for line, inside in page).encode() for page in found]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([bisect_right(bounds, p) for p in batch.column(2).to_pylist()], pa.int32()), *batch.columns[:3],
+                    [pa.array([bisect_right(bounds, _order(*p)) for p in zip(*(batch.column(i).to_pylist() for i in (2, 1, 0)))], pa.int32()), *batch.columns[:3],
                      pa.array([len(p) for p in packed], pa.int64()), pa.array([pa.compress(p, "zstd", asbytes=True) for p in packed], pa.binary())],
                     ["range", "page_id", "url", "place", "size", "page"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted(zip(*(c.to_pylist() for b in [pa.Table.from_batches(batches)] for c in b.columns[1:])),
-                      key=lambda r: (r[2], r[1] or "", -1 if r[0] is None else r[0], r[4]))
+                      key=lambda r: (_order(r[2], r[1], r[0]), r[4]))
 
         def lines(i: int) -> list[tuple[str, bool]]:
             text = pa.decompress(rows[i][4], rows[i][3], "zstd", asbytes=True).decode()

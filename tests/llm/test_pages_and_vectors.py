@@ -1,6 +1,7 @@
 """Page and vector operators on small inputs."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ordermart.llm import page_text, vector_duplicates
 
@@ -17,6 +18,15 @@ def test_article_without_its_surroundings(spark):
     assert page_text.extracted(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_pages_of_one_path_fill_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "RANGE_PAGES", 50)
+    # Made-up pages.
+    pages = [(i, None if i % 2 else f"http://h/index.php?id={i}", f"<p>Shared line<p>Text {i}") for i in range(1000)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert len(set(page_text.range_bounds(frame.withColumn("place", F.lit("h\n/index.php"))))) == 20
+    assert {(r.page_id, r.text) for r in page_text.extracted(frame).collect()} == {(i, f"Text {i}") for i in range(1000)}
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     assert page_text.common_lines(list("abcbdab"), list("bdcaba")).__len__() == 4
     assert page_text.common_lines([], ["a"]) == set()
