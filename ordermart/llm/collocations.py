@@ -29,8 +29,8 @@ LONGEST = 5
 ROOM = 1 << 22
 #: First words of up to so many times the count are opened together.
 STEP = 16
-#: Bytes of text that are counted together in a task.
-_TOGETHER = 1 << 22
+#: Bytes of words that are counted together in a task.
+_TOGETHER = 1 << 24
 
 _INSIDE, _WHITE, _BREAK = 0, 1, 2
 _KIND = np.zeros(256, np.uint8)
@@ -42,34 +42,67 @@ _COUNTED = ("size int, phrase long, detail boolean, times long, lang_key long, b
             "after_least long, after_most long, firsts array<long>, rests array<long>")
 
 
+def _coded(texts: Texts, lang_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts as numbers: a hash for every word, different in every language, and 0 at the end of
+    every piece and text. Also the text of each number and the bytes where words start and end."""
+    kind = _KIND[texts.data]
+    inside = np.concatenate([[False], kind == _INSIDE, [False]])
+    edge = np.zeros(len(kind) + 1, bool)
+    edge[texts.offsets] = True  # a word ends where its text does
+    start = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
+    end = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
+    owner = np.searchsorted(texts.offsets, start, side="right") - 1
+    words = np.maximum(mixed(SpanHashes(lowered(texts.data)).of(start, end) + lang_keys[owner].view(np.uint64)), np.uint64(1))
+    breaks = np.searchsorted(np.flatnonzero(kind == _BREAK), start)
+    last = np.flatnonzero(np.append((np.diff(owner) != 0) | (np.diff(breaks) != 0), len(start) > 0)) + 1
+    put = lambda into, what: np.insert(into, last, what)
+    return put(words, 0), put(owner, owner[last - 1]), put(start, 0), put(end, 0)
+
+
+def coded_texts(documents: DataFrame) -> DataFrame:
+    """(lang_key, words): the words of every text as 64-bit hashes, in bytes."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            for texts in slices(batch.column(1), _TOGETHER // 4):
+                own = keys[texts.first:texts.first + len(texts)]
+                codes, owner, *_ = _coded(texts, own)
+                ends = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int64) * 8
+                words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(codes)])
+                yield pa.RecordBatch.from_arrays([pa.array(own), words.cast(pa.binary())], ["lang_key", "words"])
+
+    return documents.mapInArrow(code, "lang_key long, words binary")
+
+
 class Phrases:
-    """The words of some texts, and the hash of any run of them within a piece of its text."""
+    """The coded words of some texts, and the hash of any run of them."""
 
     def __init__(self, texts: Texts, lang_keys: np.ndarray):
-        kind = _KIND[texts.data]
-        inside = np.concatenate([[False], kind == _INSIDE, [False]])
-        edge = np.zeros(len(kind) + 1, bool)
-        edge[texts.offsets] = True  # a word ends where its text does
-        self.start = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
-        self.end = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
-        owner = np.searchsorted(texts.offsets, self.start, side="right") - 1
-        breaks = np.searchsorted(np.flatnonzero(kind == _BREAK), self.start)
-        self.piece = np.cumsum(np.concatenate([[0], (np.diff(owner) != 0) | (np.diff(breaks) != 0)])) if len(owner) else owner
-        self.lang_keys = lang_keys[owner]
-        self.words = SpanHashes(lowered(texts.data)).of(self.start, self.end)
+        self.words = texts.data.view(np.uint64)
+        self.ends, self.lang_keys = texts.offsets // 8, lang_keys
         self.runs = SpanHashes(self.words)
+        self.breaks = np.zeros(len(self.words) + 1, np.int32)
+        np.cumsum(self.words == 0, out=self.breaks[1:])
 
     def __len__(self) -> int:
-        return len(self.start)
+        return len(self.words)
+
+    def languages(self, at: np.ndarray) -> np.ndarray:
+        return self.lang_keys[np.searchsorted(self.ends, at, side="right") - 1]
 
     def hashes(self, at: np.ndarray, size: int) -> np.ndarray:
-        """Hash of the `size` words from each place on, different in every language."""
-        return mixed(self.runs.of(at, at + size) + self.lang_keys[at].view(np.uint64))
+        """Hash of the `size` words from each place on."""
+        return self.words[at] if size == 1 else self.runs.of(at, at + size)
 
-    def whole(self, size: int) -> np.ndarray:
-        """Places from which `size` words stand in one piece."""
-        last = len(self) - size + 1
-        return np.flatnonzero(self.piece[:last] == self.piece[size - 1:]) if last > 0 else np.zeros(0, np.int64)
+    def all_hashes(self, size: int) -> np.ndarray:
+        """Hash of the `size` words from every place on, whole or not."""
+        return self.words if size == 1 else self.runs.of_all(size)
+
+    def whole(self, at: np.ndarray, size: int) -> np.ndarray:
+        """The places from which `size` words stand in one piece."""
+        at = at[at + size <= len(self)]
+        return at[self.breaks[at] == self.breaks[at + size]]
 
 
 class Among:
@@ -89,23 +122,22 @@ class Among:
         return near[self.listed[at] == hashes[near]]
 
 
-def _neighbours(found: Phrases, at: np.ndarray, ok: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Least and most hash of the word at each place; a missing neighbour differs from all words."""
-    words = found.words[np.clip(at, 0, len(found) - 1)].view(np.int64)
-    return np.where(ok, words, _ENDS.min), np.where(ok, words, _ENDS.max)
+def _neighbours(found: Phrases, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least and most hash of the word at each place; no word there (0) differs from all words."""
+    words = found.words[at].view(np.int64)
+    return np.where(words != 0, words, _ENDS.min), np.where(words != 0, words, _ENDS.max)
 
 
 def _detailed(found: Phrases, at: np.ndarray, hashes: np.ndarray, size: int) -> dict:
     """One row for every phrase: times, neighbours, and the hashes of its parts at every cut."""
-    order = np.argsort(hashes, kind="stable")
+    order = np.argsort(hashes)
     at, hashes = at[order], hashes[order]
     new = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-    before = _neighbours(found, at - 1, (at > 0) & (found.piece[at - 1] == found.piece[at]))
-    follows = np.minimum(at + size, len(found) - 1)
-    after = _neighbours(found, follows, (at + size < len(found)) & (found.piece[follows] == found.piece[at]))
+    # The last number is a 0, so one before the first word and one behind the last are 0 too.
+    before, after = _neighbours(found, at - 1), _neighbours(found, at + size)
     one = at[new]
     parts = lambda of: np.stack([of(k) for k in range(1, size)], 1).view(np.int64)
-    return {"phrase": hashes[new].view(np.int64), "times": np.diff(np.append(new, len(at))), "lang_key": found.lang_keys[one],
+    return {"phrase": hashes[new].view(np.int64), "times": np.diff(np.append(new, len(at))), "lang_key": found.languages(one),
             "before_least": np.minimum.reduceat(before[0], new), "before_most": np.maximum.reduceat(before[1], new),
             "after_least": np.minimum.reduceat(after[0], new), "after_most": np.maximum.reduceat(after[1], new),
             "firsts": parts(lambda k: found.hashes(one, k)), "rests": parts(lambda k: found.hashes(one + k, size - k))}
@@ -127,26 +159,27 @@ def _batch(size: int, detail: bool, columns: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, [c.split()[0] for c in _COUNTED.split(", ")])
 
 
-def _parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Texts, Phrases]]:
+def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
     for batch in batches:
         keys = batch.column(0).to_numpy()
         for texts in slices(batch.column(1), _TOGETHER):
-            found = Phrases(texts, keys[texts.first:texts.first + len(texts)])
-            if len(found):
-                yield texts, found
+            if len(texts.data):
+                yield Phrases(texts, keys[texts.first:texts.first + len(texts)])
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """(lang_key, phrase, times) of every word; the row with a null phrase counts all words of the language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, found in _parts_of(batches):
-            hashes = found.hashes(np.arange(len(found)), 1)
-            for key in np.unique(found.lang_keys):
-                words, times = np.unique(hashes[found.lang_keys == key], return_counts=True)
-                phrase = pa.array(np.append(words.view(np.int64), 0), mask=np.append(np.zeros(len(words), bool), True))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(words) + 1, key)), phrase, pa.array(np.append(times, times.sum()))], ["lang_key", "phrase", "times"])
+        for found in _phrases(batches):
+            words, at, times = np.unique(found.words, return_index=True, return_counts=True)
+            words, at, times = words[1:], at[1:], times[1:]  # without the 0
+            keys = found.languages(at)
+            langs, which = np.unique(keys, return_inverse=True)
+            totals = np.bincount(which, times, len(langs)).astype(np.int64)
+            phrase = pa.array(np.append(words.view(np.int64), langs), mask=np.append(np.zeros(len(words), bool), np.ones(len(langs), bool)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(keys, langs)), phrase, pa.array(np.append(times, totals))],
+                                             ["lang_key", "phrase", "times"])
 
     rows = texts.mapInArrow(count, "lang_key long, phrase long, times long")
     return rows.groupBy("lang_key", "phrase").agg(F.sum("times").alias("times"))
@@ -160,18 +193,17 @@ def phrase_counts(texts: DataFrame, grow: dict[int, np.ndarray], want: dict[int,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         growing, wanted = ({size: Among(listed) for size, listed in found.items()} for found in sets.value)
-        for _, found in _parts_of(batches):
-            for size, among in growing.items():
-                at = found.whole(size + 1)
-                at = at[among.held(found.hashes(at, size))]
-                phrases, times = np.unique(found.hashes(at, size + 1), return_counts=True)
-                yield _batch(size + 1, False, {"phrase": phrases.view(np.int64), "times": times})
-            for size, among in wanted.items():
-                at = found.whole(size)
-                hashes = found.hashes(at, size)
-                hit = among.held(hashes)
-                if len(hit):
-                    yield _batch(size, True, _detailed(found, at[hit], hashes[hit], size))
+        for found in _phrases(batches):
+            for size in growing.keys() | wanted.keys():
+                hashes = found.all_hashes(size)
+                if size in growing:
+                    at = found.whole(growing[size].held(hashes), size + 1)
+                    phrases, times = np.unique(found.hashes(at, size + 1), return_counts=True)
+                    yield _batch(size + 1, False, {"phrase": phrases.view(np.int64), "times": times})
+                if size in wanted:
+                    at = found.whole(wanted[size].held(hashes), size)
+                    if len(at):
+                        yield _batch(size, True, _detailed(found, at, hashes[at], size))
 
     rows = texts.mapInArrow(count, _COUNTED)
     kept = lambda name, how: how(name).alias(name)
@@ -195,6 +227,7 @@ def judged(found: DataFrame, words: DataFrame, totals: DataFrame) -> DataFrame:
 
     A part that isn't counted yet occurs at least as often as the phrase, which gives an
     upper bound of the score."""
+    found = found.dropDuplicates(["phrase"])  # a part can have been counted before the phrase was found
     counts = words.select("phrase", "times").unionByName(found.select("phrase", "times"))
     cuts = F.filter(F.array(*[F.struct(F.lit(k + 1).alias("k"), F.col(f"firsts_{k}").alias("first"), F.col(f"rests_{k}").alias("rest"))
                               for k in range(LONGEST - 1)]), lambda c: c["first"].isNotNull())
@@ -253,7 +286,8 @@ def collocations(documents: DataFrame, top: int = TOP, least: int = LEAST, longe
     if not 2 <= longest <= LONGEST:
         raise ValueError(f"phrases have 2 to {LONGEST} words")
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
-    texts = documents.select(F.xxhash64(lang).alias("lang_key"), F.col("text").cast("string"))
+    named = documents.select(F.xxhash64(lang).alias("lang_key"), F.col("text").cast("string"), lang.alias("lang"))
+    texts = stored(coded_texts(named.select("lang_key", "text")), "coded-texts")
     counted = stored(word_counts(texts).filter((F.col("times") >= least) | F.col("phrase").isNull()), "word-counts")
     words, totals = counted.filter("phrase is not null"), counted.filter("phrase is null").select("lang_key", F.col("times").alias("n"))
     found = judged_now = last = None
@@ -265,58 +299,54 @@ def collocations(documents: DataFrame, top: int = TOP, least: int = LEAST, longe
                 bound = F.floor(F.lit(1000) * (F.col("n") / F.col("times"))) + 1
                 opened = opened.join(totals, "lang_key").join(last, "lang_key", "left").filter((bound >= F.col("last")) | F.col("last").isNull())
             grow |= _by_size(opened.withColumn("size", F.lit(1)))
-        if not grow and not want:
-            continue
-        now = stored(phrase_counts(texts, grow, want, least), "phrase-counts")
-        one_way = (F.col("size") < longest) & ((F.col("before_least") == F.col("before_most")) | (F.col("after_least") == F.col("after_most")))
-        grown = now.filter("not detail").select("size", "phrase")
-        if want:
-            detailed = now.filter("detail").withColumn("kept", ~one_way)
-            found = detailed if found is None else found.unionByName(detailed)
+        if grow or want:
+            now = stored(phrase_counts(texts, grow, want, least), "phrase-counts")
+            if want:
+                one_way = (F.col("before_least") == F.col("before_most")) | (F.col("after_least") == F.col("after_most"))
+                detailed = now.filter("detail").withColumn("kept", ~one_way | (F.col("size") == longest))
+                found = detailed if found is None else found.unionByName(detailed)
+            want = _by_size(now.filter("not detail"))
+            grow = {size: phrases for size, phrases in want.items() if size < longest}
+        if found is not None and (waiting or not want):
             judged_now = stored(judged(found, words, totals), "judged-phrases")
             last = stored(last_places(judged_now, top), "last-places")
-            # Parts matter only where the phrase can still reach the last place.
-            parts = judged_now.join(last, "lang_key", "left").filter("last is null or score >= last").select(F.inline("open"))
-            want = _by_size(grown.unionByName(parts).join(found.select("phrase"), "phrase", "left_anti"))
-        else:
-            want = _by_size(grown if found is None else grown.join(found.select("phrase"), "phrase", "left_anti"))
-        grow = {size: phrases for size, phrases in _by_size(grown).items() if size < longest}
+            if not want:  # parts matter only where the phrase can still reach the last place
+                want = _by_size(judged_now.join(last, "lang_key", "left").filter("last is null or score >= last").select(F.inline("open")))
     if judged_now is None:
         return documents.sparkSession.createDataFrame(
             [], "lang string, rank long, phrase string, a long, l long, r long, n long, score long")
     placed = judged_now.join(last, "lang_key", "left").filter("kept and size(open) = 0 and (last is null or score >= last)")
-    named = placed.join(phrase_texts(documents.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_key"), F.col("text").cast("string")),
-                                     _by_size(placed)), "phrase")
+    spelled = placed.join(phrase_texts(named.select("lang_key", "text"), _by_size(placed)), "phrase").join(
+        named.select("lang_key", "lang").distinct(), "lang_key")
     order = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc(), F.col("words").asc())
-    return named.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= top).select(
+    return spelled.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= top).select(
         "lang", "rank", F.col("words").alias("phrase"), "a", "l", "r", "n", "score")
 
 
 def phrase_texts(documents: DataFrame, want: dict[int, np.ndarray]) -> DataFrame:
-    """(phrase, lang, words) of the phrases in `want`, in lower case and joined by blanks."""
+    """(phrase, words) of the phrases in `want`, in lower case and joined by blanks."""
     sets = documents.sparkSession.sparkContext.broadcast(want)
     lower = bytes(i + 32 if 65 <= i <= 90 else i for i in range(256))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, known = {size: Among(listed) for size, listed in sets.value.items()}, set()
-        for texts, found in _parts_of(batches):
-            new = {}
-            for size, among in wanted.items():
-                at = found.whole(size)
-                hashes = found.hashes(at, size)
-                hit = among.held(hashes)
-                for phrase, i in zip(*(x.tolist() for x in np.unique(hashes[hit].view(np.int64), return_index=True))):
-                    if phrase not in known:
-                        start = at[hit[i]]
-                        pieces = [texts.data[a:b].tobytes() for a, b in zip(found.start[start:start + size], found.end[start:start + size])]
-                        new[phrase] = (int(found.lang_keys[start]), b" ".join(pieces).translate(lower).decode())
-            known |= new.keys()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(new.keys(), pa.int64()), pa.array([k for k, _ in new.values()], pa.int64()),
-                 pa.array([w for _, w in new.values()], pa.string())], ["phrase", "lang_key", "words"])
-
-    spelled = documents.select("lang_key", "text").mapInArrow(spell, "phrase long, lang_key long, words string").distinct()
-    return spelled.join(documents.select("lang_key", "lang").distinct(), "lang_key").drop("lang_key")
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            for texts in slices(batch.column(1), _TOGETHER // 4):
+                codes, _, starts, ends = _coded(texts, keys[texts.first:texts.first + len(texts)])
+                found = Phrases(Texts(0, codes.view(np.uint8), np.array([0, len(codes) * 8])), keys)
+                new = {}
+                for size, among in wanted.items():
+                    hashes = found.all_hashes(size)
+                    at = found.whole(among.held(hashes), size)
+                    for phrase, i in zip(*(x.tolist() for x in np.unique(hashes[at].view(np.int64), return_index=True))):
+                        if phrase not in known:
+                            own = slice(at[i], at[i] + size)
+                            new[phrase] = b" ".join(texts.data[a:b].tobytes() for a, b in zip(starts[own], ends[own])).translate(lower).decode()
+                known |= new.keys()
+                yield pa.RecordBatch.from_arrays([pa.array(new.keys(), pa.int64()), pa.array(new.values(), pa.string())], ["phrase", "words"])
+
+    return documents.mapInArrow(spell, "phrase long, words string").distinct()
 
 
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:

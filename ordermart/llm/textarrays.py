@@ -61,6 +61,11 @@ class SpanHashes:
         scale = powers(self.inverse, len(self.prefix))
         return mixed((self.prefix[ends] - self.prefix[starts]) * scale[starts])
 
+    def of_all(self, size: int) -> np.ndarray:
+        """Hashes of the spans of `size` numbers from every place on that has so many behind it."""
+        last = max(len(self.prefix) - size, 0)
+        return mixed((self.prefix[size:] - self.prefix[:last]) * powers(self.inverse, last))
+
 
 @dataclass
 class Texts:
