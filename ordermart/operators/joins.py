@@ -9,13 +9,19 @@ each bucket, so no task receives a whole hot key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermart.sources.snapshots import materialised
+
 # Byte budget for a broadcast side; rows are estimated from the schema's default sizes.
 BROADCAST_BYTES = 64 * 1024 * 1024
+#: Up to so many versions of a key, a fact row may meet them all.
+FEW_VERSIONS = 64
 _SALT = "_join_salt"
 
 
@@ -108,17 +114,65 @@ def skew_join(big: DataFrame, other: DataFrame, on: Sequence[str], how: str = "i
 
 def point_in_time_join(fact: DataFrame, versions: DataFrame, on: Sequence[str], at: str | Column,
                        start: str = "effective_start_date", end: str = "effective_end_date",
-                       max_bytes: int = BROADCAST_BYTES, versions_rows: int | None = None,
-                       keys_from: DataFrame | None = None) -> DataFrame:
+                       max_bytes: int = BROADCAST_BYTES, few: int = FEW_VERSIONS) -> DataFrame:
     """Match each fact row to the version of its key in force on day `at`:
-    start <= at and (end is NULL or at < end). Rows with no version drop out."""
+    start <= at and (end is NULL or at < end). Rows with no version drop out.
+
+    Versions of a key don't overlap. While they fit a broadcast and no key has more than
+    `few`, each fact row meets all versions of its key in memory; else facts and versions
+    are merged in order of time."""
+    sizes = versions.groupBy(*on).agg(F.count(F.lit(1)).alias("_n")).agg(F.sum("_n"), F.max("_n")).first()
+    if (sizes[0] or 0) > row_limit(versions, max_bytes) or (sizes[1] or 0) > few:
+        return as_of_merge(fact, versions, on, at, start, end)
     at_col = F.col(at) if isinstance(at, str) else at
-    fact = fact.withColumn("_pit_at", at_col)
-    joined = skew_join(fact, versions, on, "inner", max_bytes=max_bytes, other_rows=versions_rows, keys_from=keys_from)
+    joined = fact.withColumn("_pit_at", at_col).join(F.broadcast(versions), list(on))
     cond = (F.col(start) <= F.col("_pit_at")) & (F.col(end).isNull() | (F.col("_pit_at") < F.col(end)))
     return joined.filter(cond).drop("_pit_at")
 
 
+def as_of_merge(fact: DataFrame, versions: DataFrame, on: Sequence[str], at: str | Column,
+                start: str = "effective_start_date", end: str = "effective_end_date") -> DataFrame:
+    """The same result as `point_in_time_join`, by one pass over facts and versions sorted by key and time.
+
+    Both are laid in one order and cut into ranges, within a key too, so a hot key is spread
+    over tasks. Each fact takes the last version before it in its range; where there is none,
+    the last one of its key in the ranges before, of which each range hands on at most one."""
+    on = list(on)
+    whole = lambda df: df.filter(reduce(and_, [F.col(c).isNotNull() for c in on]))
+    at_col = F.col(at) if isinstance(at, str) else at
+    rest = [c for c in versions.columns if c not in on]
+    key = F.struct(*on).alias("key")
+    version = F.struct(*rest)
+    facts = whole(fact).select(key, at_col.alias("at"), F.lit(1).alias("kind"), F.struct(*fact.columns).alias("fact"))
+    marks = whole(versions).select(key, F.col(start).alias("at"), F.lit(0).alias("kind"), version.alias("version"))
+    rows = facts.unionByName(marks, allowMissingColumns=True).withColumn("spread", F.xxhash64("fact"))
+    order = ["key", "at", "kind", "spread"]
+    # Stored, as the borders of ranges are sampled anew by every run of the plan.
+    placed = materialised(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "as-of-rows")
+    before = Window.partitionBy("range", "key").orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = placed.withColumn("version", F.last("version", ignorenulls=True).over(before)).filter("kind = 1")
+    # The greatest key of each range and its last version there: one row a range.
+    lasts = placed.groupBy("range").agg(F.max(F.struct("key", F.when(F.col("kind") == 0, F.col("at")).alias("since"), "version")).alias("last"))
+    handed, carry = [], None
+    for r in lasts.orderBy("range").collect():
+        if carry:
+            handed.append((r.range, *carry))
+        if r.last.version is not None:
+            carry = r.last.key, r.last.version
+        elif carry and carry[0] != r.last.key:
+            carry = None
+    types = T.StructType([placed.schema[c] for c in ("range", "key", "version")])
+    earlier = fact.sparkSession.createDataFrame(handed, types).withColumnRenamed("version", "earlier")
+    merged = found.join(F.broadcast(earlier), ["range", "key"], "left").withColumn("version", F.coalesce("version", "earlier"))
+    in_force = F.col("version").isNotNull() & (F.col(f"version.{end}").isNull() | (F.col("at") < F.col(f"version.{end}")))
+    return merged.filter(in_force).select(*_joined_columns(fact, on), "version.*")
+
+
+def _joined_columns(fact: DataFrame, on: Sequence[str]) -> list[Column]:
+    """The fact's columns in the order that a join on `on` gives."""
+    return [F.col(f"fact.{c}").alias(c) for c in [*on, *(c for c in fact.columns if c not in on)]]
+
+
 def combine_one_row(*frames: DataFrame) -> DataFrame:
     """Put the columns of several one-row DataFrames side by side in one row,
     without a cartesian product: stack them, then take each column's only value."""

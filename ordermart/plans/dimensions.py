@@ -47,8 +47,9 @@ def date_dimension(bounds: DataFrame) -> DataFrame:
     )
 
 
-def date_dimension_between(spark, start: str, end: str) -> DataFrame:
-    bounds = spark.range(1).select(F.to_date(F.lit(start)).alias("start_date"), F.to_date(F.lit(end)).alias("end_date"))
+def date_dimension_between(spark, start, end) -> DataFrame:
+    """The calendar from `start` to `end` (dates or yyyy-MM-dd); None gives no day."""
+    bounds = spark.range(1).select(F.lit(start).cast("date").alias("start_date"), F.lit(end).cast("date").alias("end_date"))
     return date_dimension(bounds)
 
 

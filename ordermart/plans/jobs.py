@@ -9,17 +9,17 @@ date (the day after the last purchase day) under the warehouse root of the sessi
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.plans import dimensions as dims
 from ordermart.operators.checks import Expectation, expect_metrics, union_reports
-from ordermart.plans import facts, gates, history, layers, metrics, profiling, reports, summaries
+from ordermart.plans import buyers, facts, gates, history, layers, metrics, profiling, registry, relations, reports, summaries, upkeep
 from ordermart.plans.model import OrderModel
 from ordermart.session import warehouse_root
-from ordermart.sources.snapshots import store
+from ordermart.sources.snapshots import new_run, store
 from ordermart.sources.tables import RawTables
 
 
@@ -696,3 +696,54 @@ def trade_restatement_report(spark: SparkSession, source_dir: str, old: int = 30
         return history.restated(m.trade_daily, m.trade_daily)
     before, after = (OrderModel(history.known_on(m, m.anchor - timedelta(days=n))).trade_daily for n in (old, new))
     return history.restated(before, after)
+
+
+def _two_dates(m: OrderModel, old: int, new: int) -> list:
+    """Batch dates so many days before the day after the last purchase."""
+    return [m.anchor - timedelta(days=n) for n in (old, new)]
+
+
+def update_summaries(spark: SparkSession, source_dir: str, old: int = 30, new: int = 0) -> DataFrame:
+    """Bring the four stored summaries from one batch date to the next from what changed, and
+    count the rows added, removed, changed and unchanged."""
+    m, root = model_of(spark, source_dir), f"{warehouse_root(spark, source_dir)}/updated"
+    before, after = _two_dates(m, old, new)
+    then, now = (OrderModel(history.known_on(m, dt)) for dt in (before, after))
+    detail, _ = layers.build_detail_layer(then, root, before, keep_other_dates=True)
+    layers.build_summary_layer(detail, before, root, before, keep_other_dates=True)
+    layers.build_detail_layer(now, root, after, keep_other_dates=True)
+    return upkeep.update_stored_summaries(spark, root, before, after)
+
+
+def warehouse_diff(spark: SparkSession, source_dir: str, old: int = 30, new: int = 0) -> DataFrame:
+    """Rows of all stored tables that were added, removed or changed between two batch dates, with
+    the columns that differ."""
+    m, root = model_of(spark, source_dir), f"{warehouse_root(spark, source_dir)}/compared"
+    dates = _two_dates(m, old, new)
+    for dt in dates:
+        history.build_as_of(m, root, dt)
+    return upkeep.stored_differences(spark, root, *dates)
+
+
+def seller_key_registry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register every seller version on the first batch date that knew it, monthly dates up to the day
+    after the last purchase, under a key that never changes."""
+    m = model_of(spark, source_dir)
+    root = new_run(f"{warehouse_root(spark, source_dir)}/registry")
+    if not m.max_date:
+        return registry.registered(spark, root)
+    months = [date(y, n, 1) for y in range(m.first_date.year, m.anchor.year + 1) for n in range(1, 13)]
+    dates = [d for d in months if m.first_date < d < m.anchor] + [m.anchor]
+    return registry.register(root, registry.known_from(m.dim_seller, m.raw("order_items"), m.raw("shop_orders")), dates)
+
+
+def buyers_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, distinct buyers and new buyers per week, month, quarter and trailing 30 days, from daily
+    bitmaps of persons stored as buyers_daily."""
+    m = model_of(spark, source_dir)
+    return buyers.buyers_by_period(m.raw("shop_orders"), m.raw("customers"), warehouse_root(spark, source_dir), m.anchor)
+
+
+def discover_relations(spark: SparkSession, source_dir: str, max_orphan_pct: float = 10.0) -> DataFrame:
+    """Columns of the raw tables that refer to keys of other tables, with their share of orphans."""
+    return relations.discover_relations(_raw_dict(spark, source_dir), max_orphan_pct)

@@ -3,28 +3,33 @@
 Each layer is written as dt snapshots and read back, so the next layer starts from
 stored rows (cutting lineage) and a rerun with the same dt replaces, never doubles,
 what an earlier or interrupted run stored. Snapshots of other dates go too, unless
-`keep_other_dates` is set. Gates run between layers; a failed gate
-raises before any later layer is written.
+`keep_other_dates` is set.
+
+The refresh works in a folder of its own. Gates run between layers; a failed gate raises
+before any later layer is written, and readers keep the tables of the last run that passed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.checks import assert_passed
+from ordermart.operators.checks import GateFailed, assert_passed
 from ordermart.plans import gates, metrics, summaries
 from ordermart.plans.model import OrderModel
 from ordermart.sources.landing import conform_all, land_sources, reconcile_tables
-from ordermart.sources.snapshots import read_snapshot, store
+from ordermart.sources.snapshots import Release, dt_string, in_force, new_run, publish, read_snapshot, store
 from ordermart.sources.tables import RAW_TABLES, SOURCE_TABLES
 
 DETAIL_ORDER = ("dim_date", "dim_seller", "dim_customer", "dim_product", "dim_geolocation",
                 "fact_order_item", "fact_payment", "fact_review", "fact_delivery")
 SUMMARY_TABLES = ("summary_trade_daily", "summary_payment_daily", "summary_user", "summary_product")
 METRIC_TABLES = ("metric_trade_trend", "metric_repurchase", "metric_retention", "metric_rfm")
+#: Tables of a refresh by layer.
+LAYERS = {"raw": SOURCE_TABLES, "detail": DETAIL_ORDER, "summary": SUMMARY_TABLES, "metric": METRIC_TABLES}
 
 
 def _counts(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -90,19 +95,30 @@ def refresh_warehouse(spark: SparkSession, sources: Mapping[str, str], seller_ch
                       root: str, dt, segments: int | None = 8) -> DataFrame:
     """Daily full refresh: land and reconcile the raw CSV sources, type them, build
     the detail layer, gate it (keys, foreign keys, seller history), build summaries
-    and metrics, and gate those (conservation, completeness).
+    and metrics, and gate those (conservation, completeness). Then all tables are
+    released to readers of `root` at once (see `read_released`).
 
-    A failed gate raises GateFailed and no later layer is written for this run.
+    A failed gate raises GateFailed, no later layer is written for this run, and readers
+    keep what they had.
     `segments` is the number of RFM segments the data must fill; None skips that one
     check (small inputs cannot fill all eight). Returns (layer, table_name,
     row_count) for every stored table."""
-    raw_root, wh = f"{root.rstrip('/')}/raw", f"{root.rstrip('/')}/warehouse"
+    run = new_run(root)
+    report = _run_layers(spark, sources, seller_changes, run, dt, segments)
+    publish(spark, root, run, dt)
+    return report
+
+
+def _run_layers(spark: SparkSession, sources: Mapping[str, str], seller_changes: DataFrame,
+                run: str, dt, segments: int | None) -> DataFrame:
+    """Store and check all layers in the folder `run`."""
+    raw_root, wh = f"{run}/raw", f"{run}/warehouse"
     landed = land_sources(spark, {n: sources[n] for n in SOURCE_TABLES}, raw_root, dt)
     landed_rows = [(r["table_name"], r["row_count"]) for r in landed.collect()]
     assert_passed(reconcile_tables(spark, {n: sources[n] for n in SOURCE_TABLES}, raw_root, dt), "raw_reconciliation")
     raw = {n: read_snapshot(spark, raw_root, n, dt) for n in SOURCE_TABLES}
     # Typed once: every later build reads these instead of parsing the raw strings again.
-    typed = {n: store(df, f"{root.rstrip('/')}/typed", n, dt) for n, df in conform_all(raw).items()}
+    typed = {n: store(df, f"{run}/typed", n, dt) for n, df in conform_all(raw).items()}
     typed["seller_changes"] = seller_changes
     model = OrderModel({n: typed[n] for n in RAW_TABLES})
     detail, detail_counts = build_detail_layer(model, wh, dt)
@@ -123,3 +139,32 @@ def refresh_warehouse(spark: SparkSession, sources: Mapping[str, str], seller_ch
     for layer, rep in (("detail", detail_counts), ("summary", summary_counts), ("metric", metric_counts)):
         rows += [(layer, r["table_name"], r["row_count"]) for r in rep.collect()]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+
+
+def read_released(spark: SparkSession, release: Release, layer: str, table: str) -> DataFrame:
+    """A table of the refresh that `release` (see `snapshots.in_force`) stands for."""
+    return release.read(spark, f"{'raw' if layer == 'raw' else 'warehouse'}/{table}")
+
+
+def refresh_dates(spark: SparkSession, runs: Iterable[tuple], root: str, segments: int | None = 8) -> DataFrame:
+    """Refresh batch dates in turn, each given as (dt, sources, seller_changes), and report after
+    each run what readers get.
+
+    A run with a failed gate leaves readers with the last one that passed, and the next date
+    still runs. One row per run and table: run_dt, layer, table_name, passed, served_dt (of the
+    release that readers get, NULL before the first) and row_count of its table."""
+    rows = []
+    for dt, sources, changes in runs:
+        try:
+            refresh_warehouse(spark, sources, changes, root, dt, segments)
+            passed = True
+        except GateFailed:
+            passed = False
+        release = in_force(spark, root)
+        tables = [(layer, table) for layer, names in LAYERS.items() for table in names]
+        counts = {} if release is None else {(r.layer, r.table): r.n for r in reduce(DataFrame.unionByName, [
+            read_released(spark, release, layer, table).agg(F.count("*").alias("n")).select(F.lit(layer).alias("layer"), F.lit(table).alias("table"), "n")
+            for layer, table in tables]).collect()}
+        rows += [(dt_string(dt), *key, passed, release and release.dt, counts.get(key)) for key in tables]
+    found = spark.createDataFrame(rows, "run_dt string, layer string, table_name string, passed boolean, served_dt string, row_count long")
+    return found.withColumns({c: F.col(c).cast("date") for c in ("run_dt", "served_dt")})

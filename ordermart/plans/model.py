@@ -6,6 +6,7 @@ report reuses the same definitions; each attribute is built on first use.
 
 from __future__ import annotations
 
+import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -53,21 +54,20 @@ class OrderModel:
 
     @property
     def anchor(self):
-        """The day after the latest purchase day: 'today' for recency and the default dt."""
-        import datetime
-        return self.bounds[3] + datetime.timedelta(days=1)
+        """The day after the latest purchase day: 'today' for recency and the default dt.
+        Without orders it is the first day of 1970, so that empty tables can be stored too."""
+        return self.max_date + datetime.timedelta(days=1) if self.max_date else datetime.date(1970, 1, 1)
 
     # ------------------------------------------------------------ dimensions
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dims.date_dimension_between(self.raw("shop_orders").sparkSession,
-                                           str(self.calendar_start), str(self.calendar_end))
+        return dims.date_dimension_between(self.raw("shop_orders").sparkSession, self.calendar_start, self.calendar_end)
 
     @cached_property
     def dim_seller(self) -> DataFrame:
         """Seller history. Its ranking stores the versions once for this model, so every fact
         and report that needs the version in force reads those; a new model sees new changes."""
-        history, self.seller_versions = dims.seller_history(
+        history, _ = dims.seller_history(
             self.raw("sellers"), self.raw("seller_changes"), F.lit(self.calendar_start).cast("date"))
         return history
 
@@ -86,9 +86,7 @@ class OrderModel:
     # ------------------------------------------------------------ facts
     @cached_property
     def fact_order_item(self) -> DataFrame:
-        versions = self.dim_seller
-        return facts.order_item_fact(self.raw("order_items"), self.raw("shop_orders"), self.raw("customers"),
-                                     versions, getattr(self, "seller_versions", None))
+        return facts.order_item_fact(self.raw("order_items"), self.raw("shop_orders"), self.raw("customers"), self.dim_seller)
 
     @cached_property
     def fact_payment(self) -> DataFrame:

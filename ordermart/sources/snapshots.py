@@ -4,6 +4,9 @@ Every write goes to a new version folder and is then entered in the table's list
 versions, so a rerun with the same dt never doubles rows, results read earlier stay
 readable, and an interrupted write leaves the last whole snapshot in force. Versions that
 no reader needs any more can be deleted by whoever runs the warehouse.
+
+Tables that belong together are stored in a folder of their own run, and readers get them
+through a release, which puts all of them in force at once.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import datetime as _dt
 import json
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -48,6 +52,43 @@ def write_snapshot(df: DataFrame, root: str, table: str, dt, keep_other_dates: b
     return path
 
 
+@dataclass(frozen=True)
+class Release:
+    """The tables of one run, put in force together: a batch date and the folder that holds them."""
+
+    dt: str
+    folder: str
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """A table of the release, named with its layer's folder: `raw/customers`."""
+        layer, name = table.rsplit("/", 1)
+        return read_snapshot(spark, f"{self.folder}/{layer}", name, self.dt)
+
+
+def new_run(root: str) -> str:
+    """A new folder beneath root for the tables of one run, which no reader looks into before its release."""
+    return f"{root.rstrip('/')}/runs/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(spark: SparkSession, root: str, run: str, dt) -> Release:
+    """Put all tables of a run in force at once: the list of releases gets one row, in one file."""
+    release = Release(dt_string(dt), run)
+    row = spark.range(1).select(F.lit(time.time_ns()).alias("at"), F.lit(release.dt).alias("dt"), F.lit(run).alias("folder"))
+    row.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/releases")
+    return release
+
+
+def in_force(spark: SparkSession, root: str) -> Release | None:
+    """The latest release, or None before the first. A reader that keeps it reads one run's
+    tables to the end, whatever is released meanwhile."""
+    try:
+        releases = spark.read.schema("at long, dt string, folder string").parquet(f"{root.rstrip('/')}/releases")
+    except AnalysisException:
+        return None
+    last = releases.agg(F.max(F.struct("at", "dt", "folder"))).first()[0]
+    return last and Release(last.dt, last.folder)
+
+
 def _versions(root: str, table: str) -> str:
     return f"{table_location(root, table)}-versions"
 
@@ -64,12 +105,6 @@ def _in_force(spark: SparkSession, root: str, table: str, dt) -> tuple[str, Stru
     return f"{table_location(root, table)}/{last.own.version}", columns
 
 
-def current_version(spark: SparkSession, root: str, table: str, dt) -> str | None:
-    """Folder of the snapshot in force for a dt; None when a later write replaced all dates."""
-    found = _in_force(spark, root, table, dt)
-    return found and found[0]
-
-
 def read_snapshot(spark: SparkSession, root: str, table: str, dt, keep_dt: bool = False,
                   schema: StructType | None = None) -> DataFrame:
     """The rows of one dt snapshot; only that partition is scanned.
@@ -116,7 +151,3 @@ def materialised(df: DataFrame, what: str) -> DataFrame:
     path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/{what}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def stored_rows(spark: SparkSession, root: str, table: str, dt) -> int:
-    return read_snapshot(spark, root, table, dt).count()
