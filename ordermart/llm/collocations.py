@@ -30,7 +30,7 @@ ROOM = 1 << 22
 #: First words of up to so many times the count are opened together.
 STEP = 16
 #: Bytes of words that are counted together in a task.
-_TOGETHER = 1 << 24
+_TOGETHER = 1 << 23
 
 _INSIDE, _WHITE, _BREAK = 0, 1, 2
 _KIND = np.zeros(256, np.uint8)
