@@ -3,6 +3,8 @@
     python -m ordermart list
     python -m ordermart trade_trend /data/orders --show 20
     python -m ordermart rfm_segments /data/orders --out /data/reports/rfm
+
+A report of checks exits with 1 when any of them failed.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import inspect
 import sys
 
 from ordermart.plans import jobs
+from ordermart.sources.snapshots import materialised
 
 
 def available_jobs() -> dict:
@@ -49,11 +52,13 @@ def main(argv: list[str] | None = None) -> int:
         spark = SparkSession.builder.appName(f"ordermart-{args.job}").getOrCreate()
         ensure_checkpoint_dir(spark)
     result = registry[args.job](spark, args.source_dir)
+    if "passed" in result.columns:  # a check report has a row per check
+        result = materialised(result, args.job.replace("_", "-"))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    return 0
+    return int("passed" in result.columns and not result.filter("not coalesce(passed, false)").isEmpty())
 
 
 if __name__ == "__main__":

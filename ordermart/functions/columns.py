@@ -23,11 +23,6 @@ def money(c: str | Column) -> Column:
     return col(c).cast(MONEY)
 
 
-def money_sum(c: str | Column) -> Column:
-    """Sum of money, NULL when there is no row."""
-    return F.sum(col(c)).cast(MONEY)
-
-
 def money_sum0(c: str | Column) -> Column:
     """Sum of money, 0 when there is no row."""
     return F.coalesce(F.sum(col(c)), F.lit(0)).cast(MONEY)
@@ -81,11 +76,6 @@ def has_text(c: str | Column) -> Column:
     return F.coalesce(col(c).rlike(_NON_BLANK), F.lit(False))
 
 
-def is_blank(c: str | Column) -> Column:
-    """True for NULL or a string of Unicode white space only."""
-    return ~has_text(c)
-
-
 def zip_int(c: str | Column) -> Column:
     """Zip prefix read as an integer: '01037' and '1037' are one zip."""
     return col(c).cast("int")

@@ -51,14 +51,6 @@ def is_valid_order(status: Column) -> Column:
     return F.when(status.isNotNull() & ~status.isin(*INVALID_STATUSES), F.lit(1)).otherwise(F.lit(0))
 
 
-def is_delivered(status: Column) -> Column:
-    return F.coalesce(status == F.lit(DELIVERED), F.lit(False))
-
-
-def is_invalid(status: Column) -> Column:
-    return F.coalesce(status.isin(*INVALID_STATUSES), F.lit(False))
-
-
 def is_income(status: Column) -> Column:
     """Payments that count as platform income: status known and not invalid."""
     return status.isNotNull() & ~status.isin(*INVALID_STATUSES)

@@ -16,15 +16,6 @@ from ordermart.operators.scd2 import apply_changes
 SELLER_ATTRS = ("seller_city", "seller_state")
 
 
-def calendar_bounds(orders: DataFrame) -> DataFrame:
-    """One row (start_date, end_date): the first day of the month of the earliest
-    purchase and 31 December of the year of the latest one."""
-    return orders.agg(
-        F.trunc(F.to_date(F.min("order_purchase_timestamp")), "month").alias("start_date"),
-        F.make_date(F.year(F.max("order_purchase_timestamp")), F.lit(12), F.lit(31)).alias("end_date"),
-    )
-
-
 def date_dimension(bounds: DataFrame) -> DataFrame:
     """Inclusive calendar between the start_date and end_date of the one-row `bounds`:
     yyyymmdd key, ISO week and weekday (Monday = 1), English day name, weekend flag.

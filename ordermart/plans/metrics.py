@@ -115,7 +115,10 @@ def rolling_repurchase(orders: DataFrame, customers: DataFrame, window_days: int
         F.count(F.lit(1)).cast("long").alias("user_cnt"),
         F.count_if(F.col("n") >= 2).cast("long").alias("repurchase_user_cnt"),
     )
-    return per_snap.select(
+    # A month end stays when only persons without a customer row bought in its window.
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return snaps.join(per_snap, "snapshot_date", "left").select(
+        "snapshot_date", count("user_cnt"), count("repurchase_user_cnt")).select(
         F.lit("rolling_90d" if window_days == 90 else f"rolling_{window_days}d").alias("window_type"),
         "snapshot_date", "user_cnt", "repurchase_user_cnt",
         ratio("repurchase_user_cnt", "user_cnt", 100, 4).alias("repurchase_pct"),

@@ -5,10 +5,10 @@ WITH po AS (
 snaps AS (
   SELECT DISTINCT last_day(d) AS s FROM days, bounds WHERE last_day(d) BETWEEN bounds.first_snap AND bounds.max_date
 ), per AS (
-  SELECT snaps.s, po.person, count(*) AS n FROM snaps JOIN po ON po.d > snaps.s - 90 AND po.d <= snaps.s
+  SELECT snaps.s, po.person, count(po.person) AS n FROM snaps LEFT JOIN po ON po.d > snaps.s - 90 AND po.d <= snaps.s
   GROUP BY snaps.s, po.person
 )
-SELECT 'rolling_90d' AS window_type, s AS snapshot_date, count(*) AS user_cnt,
+SELECT 'rolling_90d' AS window_type, s AS snapshot_date, count(person) AS user_cnt,
        count(*) FILTER (WHERE n >= 2) AS repurchase_user_cnt,
-       round(100 * (count(*) FILTER (WHERE n >= 2))::DECIMAL(38,10) / count(*), 4)::DOUBLE AS repurchase_pct
+       round(100 * (count(*) FILTER (WHERE n >= 2))::DECIMAL(38,10) / nullif(count(person), 0), 4)::DOUBLE AS repurchase_pct
 FROM per GROUP BY s

@@ -69,11 +69,6 @@ def payment_daily(payment_fact: DataFrame) -> DataFrame:
     )
 
 
-def latest_purchase_anchor(orders: DataFrame):
-    """The day after the latest purchase date: the 'today' of recency, as a scalar."""
-    return orders.agg(F.date_add(F.max(F.to_date("order_purchase_timestamp")), 1).alias("a")).first()["a"]
-
-
 def user_summary(delivery_fact: DataFrame, item_fact: DataFrame, anchor) -> DataFrame:
     """One row per person of the delivery fact: orders of any status, first and last
     order day, recency against `anchor`, delivered spend (0 if none), repeat flag."""
@@ -150,4 +145,3 @@ def monthly_trade_summary(trade_daily_df: DataFrame) -> DataFrame:
     return monthly.withColumn("aov", F.when(
         F.col("delivered_order_cnt") > 0,
         F.round(F.col("gmv") / F.col("delivered_order_cnt").cast("decimal(20,0)"), 2)).cast("double"))
-

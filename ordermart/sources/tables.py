@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # The nine landed source tables plus the seller address change log, in landing order.
 SOURCE_TABLES = (
@@ -148,12 +146,3 @@ class RawTables:
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {n: getattr(self, n) for n in RAW_TABLES}
-
-    @cached_property
-    def purchase_bounds(self) -> tuple:
-        """(first purchase date, last purchase date) of the orders: two scalars."""
-        row = self.shop_orders.agg(
-            F.min(F.to_date("order_purchase_timestamp")).alias("lo"),
-            F.max(F.to_date("order_purchase_timestamp")).alias("hi"),
-        ).first()
-        return row["lo"], row["hi"]

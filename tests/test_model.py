@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ordermart.plans import dimensions as dims
-from ordermart.plans import metrics, profiling, summaries
+from ordermart.plans import jobs, metrics, profiling, summaries
 from ordermart.plans.model import OrderModel
 from tests.small_tables import tables
 
@@ -281,3 +281,21 @@ def test_seller_history_follows_changed_input(spark, data_dir, tmp_path):
     pq.write_table(empty, changes)
     sellers = spark.read.parquet(str(tmp_path / "sellers.parquet")).count()
     assert jobs.seller_scd2(spark, str(tmp_path)).count() == sellers < before
+
+
+def test_month_end_without_known_buyers_has_zeros(spark):
+    at = lambda month, day: dt.datetime(2022, month, day)
+    orders = [("a", "known", at(1, 1)), ("b", "unknown", at(4, 20)), ("c", "unknown", at(7, 31))]
+    t = tables(spark, customers=[{"customer_id": "known", "customer_unique_id": "p"}],
+               shop_orders=[{"order_id": o, "customer_id": c, "order_purchase_timestamp": d} for o, c, d in orders])
+    got = [tuple(r)[1:] for r in metrics.rolling_repurchase(t["shop_orders"], t["customers"]).orderBy("snapshot_date").collect()]
+    assert got == [(dt.date(2022, 4, 30), 0, 0, None), (dt.date(2022, 7, 31), 0, 0, None)]
+
+
+def test_tables_without_orders_can_be_stored(spark, tmp_path):
+    for name, table in tables(spark, sellers=[{"seller_id": "s"}]).items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert jobs.date_dimension(spark, str(tmp_path)).count() == 0
+    assert jobs.trade_trend(spark, str(tmp_path)).count() == 0
+    assert jobs.buyers_by_period(spark, str(tmp_path)).count() == 0
+    assert jobs.seller_scd2(spark, str(tmp_path)).count() == 1

@@ -116,3 +116,15 @@ def test_one_damaged_file_fails_only_its_own_table(spark, tmp_path):
     report = landing.reconcile_tables(spark, sources, root, "2024-01-02", keys={}, amounts={}, expected_rows={"whole": 41})
     assert [(r.table_name, r.check, r.target_value, r.passed) for r in report.collect()] == [
         ("whole", "rows", 40.0, True), ("whole", "expected_rows", 40.0, False), ("damaged", "rows", None, False)]
+
+
+@pytest.mark.parametrize("dtype, good, bad", [
+    ("decimal(18,2)", ["1.5", "-2", "3.500", " 7.25 "], ["1.505", "1e2", "x"]),
+    ("double", ["1.5", "-2e-3", "NaN"], ["1.5d", "0x1", ""]),
+    ("date", ["2022-01-31"], ["2022", "2022-01", "2022-02-30"]),
+    ("timestamp_ntz", ["2022-01-31 10:00:00", "2022-01-31"], ["2022", "10:00", "2022-01-31 25:00:00"]),
+    ("int", ["01037", "-3"], ["1.0", "9999999999"])])
+def test_only_values_written_as_their_type_are_taken(spark, dtype, good, bad):
+    for values, malformed in ((good, 0), (bad, len(bad))):
+        raw = spark.createDataFrame([(v,) for v in [*values, None]], "v string")
+        assert landing.conform_table(raw, {"v": dtype})[1].first()["malformed"] == malformed
