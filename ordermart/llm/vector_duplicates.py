@@ -2,9 +2,11 @@
 
 Each pass turns a vector into a string of bits, one for the side of each random plane on
 which it lies, and orders the vectors by it; close ones come to lie near each other, and
-every vector is compared with a bounded number of followers. Equal vectors take part as
-one, and larger labels get more passes. Links of all passes are united to groups. Inside each group the links of every vector are then counted exactly,
-block by block.
+every vector is compared with a bounded number of followers. The planes go through the mean
+of the label, as real vectors often lie in a narrow cone that few planes through the origin
+would cut. Equal vectors take part as one, and larger and narrower labels get more passes.
+Links of all passes are united to groups. Inside each group the links of every vector are
+then counted exactly, block by block.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ MIN_COSINE = 0.93
 PASSES = 12
 #: Expected share of found links among pairs that are just close enough and have no other close vectors.
 RECALL = 0.95
+#: Passes at most. They keep the expected share up to a mean cosine of about 0.7 in a label of 100,000
+#: different vectors; in narrower ones most close pairs have other close vectors that join them.
+MOST_PASSES = 96
 PLANES = 62
 NEIGHBOURS = 16
 #: Vectors of a group that meet in one task: two blocks.
@@ -39,14 +44,41 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows**2).sum(axis=1, keepdims=True))
 
 
-def passes_for(vectors: int, least: float, neighbours: int) -> int:
+def passes_for(vectors: int, least: float, neighbours: int, mean_cosine: float = 0.0) -> int:
     """Passes that find a pair at a cosine of `least` among so many distinct vectors with a chance of RECALL.
 
     A pass finds it if both lie on the same side of so many first planes that no more than
-    `neighbours` vectors share these sides."""
+    `neighbours` vectors share these sides. Seen from the mean of vectors with a `mean_cosine`
+    among them, a close pair is further apart."""
     shared = max(0, math.ceil(math.log2(max(vectors, 1) / neighbours)))
-    found = (1 - math.acos(min(least, 1.0)) / math.pi) ** shared
-    return 1 if found >= RECALL else math.ceil(math.log(1 - RECALL) / math.log(1 - found))
+    seen = (least - mean_cosine) / (1 - mean_cosine) if mean_cosine < least else 0.0
+    found = (1 - math.acos(min(seen, 1.0)) / math.pi) ** shared
+    return 1 if found >= RECALL else min(MOST_PASSES, math.ceil(math.log(1 - RECALL) / math.log(1 - found)))
+
+
+def label_means(vectors: DataFrame, least: float, passes: int, neighbours: int) -> DataFrame:
+    """(label, size, mean, passes) for the vectors of each label and length."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in _same_size(whole, 1):
+                labels, which = np.unique(batch.column(0).to_numpy(), return_inverse=True)
+                order = np.argsort(which, kind="stable")
+                starts = np.searchsorted(which[order], np.arange(len(labels)))
+                sums = np.add.reduceat(unit_rows(batch.column(1))[order], starts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(labels), pa.array(np.full(len(labels), sums.shape[1], np.int32)), pa.array(np.bincount(which)), pa.array(list(sums))],
+                    ["label", "size", "n", "total"])
+
+    def finish(parts: pa.Table) -> pa.Table:
+        n, mean = sum(parts["n"].to_pylist()), np.sum(parts["total"].to_pylist(), axis=0)
+        # The mean over all pairs of different vectors.
+        cosine = (mean @ mean - n) / (n * (n - 1)) if n > 1 else 0.0
+        turns = max(passes, passes_for(n, least, neighbours, max(cosine, 0.0)))
+        return pa.table({"label": parts["label"][:1], "size": parts["size"][:1], "mean": [list(mean / n)], "passes": pa.array([turns], pa.int32())})
+
+    parts = vectors.select("label", "vector").mapInArrow(add, "label long, size int, n long, total array<double>")
+    return parts.groupBy("label", "size").applyInArrow(finish, "label long, size int, mean array<double>, passes int")
 
 
 def _planes(turn: int, size: int) -> np.ndarray:
@@ -60,19 +92,23 @@ def _same_size(batch: pa.RecordBatch, at: int) -> Iterator[pa.RecordBatch]:
     return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
-def close_vectors(vectors: DataFrame, least: float, passes: int, neighbours: int) -> DataFrame:
-    """Links (a, b) between `row`s of (row, label, vector) found in the passes, as few as hold each group together."""
+def close_vectors(vectors: DataFrame, least: float, neighbours: int) -> DataFrame:
+    """Links (a, b) between `row`s of (row, label, vector, mean, passes), as few as hold each group together."""
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worth = 1 << np.arange(PLANES - 1, -1, -1, dtype=np.int64)
         for whole in batches:
             for batch in _same_size(whole, 2):
                 unit = unit_rows(batch.column(2))
-                for turn in range(passes):
-                    key = (unit @ _planes(turn, unit.shape[1]) > 0) @ worth
+                unit -= batch.column(3).flatten().to_numpy().reshape(unit.shape)
+                passes = batch.column(4).to_numpy()
+                for turn in range(passes.max()):
+                    on = np.flatnonzero(passes > turn)
+                    key = (unit[on] @ _planes(turn, unit.shape[1]) > 0) @ worth
+                    own = batch if len(on) == len(batch) else batch.take(pa.array(on))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(key), turn, np.int32)), pa.array(np.full(len(key), unit.shape[1], np.int32)),
-                         batch.column(1), pa.array(key), batch.column(0), batch.column(2)],
+                         own.column(1), pa.array(key), own.column(0), own.column(2)],
                         ["turn", "size", "label", "key", "row", "vector"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +154,8 @@ def _link_counts(members: DataFrame, least: float) -> DataFrame:
             n[first] -= np.diagonal(linked)
         return pa.table({"row": table.column("row"), "n": n})
 
-    return met.groupBy("component", "i", "j").applyInArrow(count, "row long, n long").groupBy("row").agg(F.sum("n").alias("n_links"))
+    # Dealt by pairs of blocks; else all pairs of a large group would stay in the task that holds it.
+    return met.repartition("component", "i", "j").groupBy("component", "i", "j").applyInArrow(count, "row long, n long").groupBy("row").agg(F.sum("n").alias("n_links"))
 
 
 def near_vectors(embeddings: DataFrame, least: float = MIN_COSINE, passes: int = PASSES, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -138,9 +175,9 @@ def near_vectors(embeddings: DataFrame, least: float = MIN_COSINE, passes: int =
     usable = rows.filter(fit)
     distinct = stored(usable.groupBy("label", "vector").agg(
         F.min("row").alias("row"), F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
-    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    passes = max(passes, passes_for(largest, least, neighbours))
-    found = stored(components(close_vectors(distinct.select("row", "label", "vector"), least, passes, neighbours)), "vector-groups")
+    means = stored(label_means(distinct, least, passes, neighbours), "label-means")
+    placed = distinct.withColumn("size", F.size("vector")).join(means, ["label", "size"]).select("row", "label", "vector", "mean", "passes")
+    found = stored(components(close_vectors(placed, least, neighbours)), "vector-groups")
     members = distinct.join(found, distinct["row"] == found["node"]).select("row", "vec_id", "copies", "component", "vector")
     names = members.groupBy("component").agg(F.min("vec_id").alias("component_id"))
     groups = members.select("row", "component").join(names, "component").join(_link_counts(members, least), "row").select(

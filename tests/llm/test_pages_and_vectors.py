@@ -82,3 +82,23 @@ def test_larger_labels_get_more_passes():
         crowd = np.sort(random.random(100_000))
         found |= np.diff(np.searchsorted(crowd, places), axis=1)[:, 0] < 16
     assert found.mean() >= vector_duplicates.RECALL - 0.01
+
+
+def test_links_in_a_narrow_cone(spark):
+    """Made-up vectors with a mean cosine of 0.7, among them 200 pairs that are just close enough."""
+    pick = np.random.default_rng(5)
+    size, pairs, c = 96, 200, 0.7
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    axis = unit(np.ones(size))
+    side = lambda n: (lambda x: unit(x - np.outer(x @ axis, axis)))(pick.standard_normal((n, size)))
+    spread = side(5000)
+    near = (0.938 - c) / (1 - c)  # cosine of the parts beside the axis
+    other = side(pairs)
+    other = unit(other - (other * spread[:pairs]).sum(1, keepdims=True) * spread[:pairs])
+    beside = np.concatenate([spread, near * spread[:pairs] + np.sqrt(1 - near**2) * other])
+    vectors = np.sqrt(c) * axis + np.sqrt(1 - c) * beside
+    cosines = vectors[:5000] @ vectors[5000:].T
+    assert (np.diagonal(cosines) >= 0.93).all() and 0.68 < cosines.mean() < 0.72
+    rows = [(i, 1, v.tolist()) for i, v in enumerate(vectors)]
+    got = vector_duplicates.near_vectors(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")).filter("vec_id >= 5000").collect()
+    assert np.mean([r.component_id == r.vec_id - 5000 for r in got]) >= 0.9
