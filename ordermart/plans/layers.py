@@ -21,13 +21,16 @@ from ordermart.operators.checks import GateFailed, assert_passed
 from ordermart.plans import gates, metrics, summaries
 from ordermart.plans.model import OrderModel
 from ordermart.sources.landing import conform_all, land_sources, reconcile_tables
-from ordermart.sources.snapshots import Release, dt_string, in_force, new_run, publish, read_snapshot, store
+from ordermart.sources.snapshots import Release, dt_string, in_force, new_run, publish, read_layer, read_snapshot, store
 from ordermart.sources.tables import RAW_TABLES, SOURCE_TABLES
 
 DETAIL_ORDER = ("dim_date", "dim_seller", "dim_customer", "dim_product", "dim_geolocation",
                 "fact_order_item", "fact_payment", "fact_review", "fact_delivery")
 SUMMARY_TABLES = ("summary_trade_daily", "summary_payment_daily", "summary_user", "summary_product")
 METRIC_TABLES = ("metric_trade_trend", "metric_repurchase", "metric_retention", "metric_rfm")
+#: What the order model calls the summaries.
+_ATTRIBUTES = {"summary_trade_daily": "trade_daily", "summary_payment_daily": "payment_daily",
+               "summary_user": "user_summary", "summary_product": "product_summary"}
 #: Tables of a refresh by layer.
 LAYERS = {"raw": SOURCE_TABLES, "detail": DETAIL_ORDER, "summary": SUMMARY_TABLES, "metric": METRIC_TABLES}
 
@@ -141,6 +144,15 @@ def _run_layers(spark: SparkSession, sources: Mapping[str, str], seller_changes:
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 
+def stored_model(spark: SparkSession, root: str, dt) -> OrderModel:
+    """The order model of a stored batch date: its dimensions, facts and summaries are read from
+    the warehouse `root` instead of being built from raw tables, for reports on them."""
+    model = OrderModel({})
+    for name, table in read_layer(spark, root, (*DETAIL_ORDER, *SUMMARY_TABLES), dt).items():
+        model.__dict__[_ATTRIBUTES.get(name, name)] = table
+    return model
+
+
 def read_released(spark: SparkSession, release: Release, layer: str, table: str) -> DataFrame:
     """A table of the refresh that `release` (see `snapshots.in_force`) stands for."""
     return release.read(spark, f"{'raw' if layer == 'raw' else 'warehouse'}/{table}")

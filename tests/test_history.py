@@ -8,7 +8,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from ordermart.plans import history, jobs, reports
+from ordermart.plans import history, jobs, layers, metrics, reports
 from ordermart.plans.model import OrderModel
 from tests.small_tables import tables
 
@@ -80,3 +80,12 @@ def test_no_orders_give_no_restatement(spark, tmp_path):
         table.write.parquet(f"{tmp_path}/{name}.parquet")
     assert jobs.trade_restatement_report(spark, str(tmp_path)).count() == 0
     assert jobs.backfill_warehouse(spark, str(tmp_path)).count() == 0
+
+
+def test_reports_from_stored_layers(spark, model, tmp_path):
+    root, day = str(tmp_path / "stored"), dt.date(2022, 3, 2)
+    history.build_as_of(model, root, day)
+    stored, raw = layers.stored_model(spark, root, day), OrderModel(history.known_on(model, day))
+    for report in (lambda m: metrics.trade_kpis(m.fact_order_item, m.fact_delivery), lambda m: metrics.trade_trend(m.trade_daily),
+                   lambda m: m.payment_daily, lambda m: m.product_summary, lambda m: m.user_summary.drop("recency_days")):
+        assert sorted(map(tuple, report(stored).collect())) == sorted(map(tuple, report(raw).collect()))
