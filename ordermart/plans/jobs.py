@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermart.plans import dimensions as dims
 from ordermart.operators.checks import Expectation, expect_metrics, union_reports
-from ordermart.plans import buyers, facts, gates, history, layers, metrics, profiling, registry, relations, reports, summaries, upkeep
+from ordermart.plans import buyers, column_profiles, facts, gates, history, keys, layers, metrics, profiling, registry, relations, reports, summaries, upkeep
 from ordermart.plans.model import OrderModel
 from ordermart.session import warehouse_root
 from ordermart.sources.snapshots import new_run, store
@@ -747,3 +747,13 @@ def buyers_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
 def discover_relations(spark: SparkSession, source_dir: str, max_orphan_pct: float = 10.0) -> DataFrame:
     """Columns of the raw tables that refer to keys of other tables, with their share of orphans."""
     return relations.discover_relations(_raw_dict(spark, source_dir), max_orphan_pct)
+
+
+def discover_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every minimal key of every raw table, with the rows that lack a part of it."""
+    return keys.discover_keys(_raw_dict(spark, source_dir))
+
+
+def merged_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts, quantiles and frequent values of every raw column, merged from stored profiles of monthly batches."""
+    return column_profiles.merged_column_profile(_raw_dict(spark, source_dir), new_run(f"{warehouse_root(spark, source_dir)}/profiles"))
