@@ -1,6 +1,9 @@
 """Page and vector operators on small inputs."""
 
+import time
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ordermart.llm import page_text, vector_duplicates
@@ -27,6 +30,40 @@ def test_pages_of_one_path_fill_many_ranges(spark, monkeypatch):
     assert {(r.page_id, r.text) for r in page_text.extracted(frame).collect()} == {(i, f"Text {i}") for i in range(1000)}
 
 
+@pytest.mark.parametrize("html, text", [  # made-up pages
+    ("<head><meta charset=x><title>t</title><p>Text", "Text"),
+    ("<div class='content no-sidebar'><p>Text</div>", "Text"),
+    ("<article>A<div data-class='menu' title='x class=menu'>Text</div>B</article>", "A\nText\nB"),
+    ("<article><header class=entry-header><h1>Head</h1></header>A<section id=comments><article class=comment>no</article></section>B</article>", "Head\nA\nB"),
+    ("<p class=advert>no<p>Text<ul><li class=menu>no<li>Yes</ul>", "Text\nYes"),
+    ("<p>Text</p><article class='comment'>no</article>", "Text"),
+    ("<form id=page><article>Text</article></form>", "Text"),
+    ("<p>Text</p><aside><article>Another story</article></aside>", "Text"),
+    ("<div class=ad>no<div>no</div>no</div>Text <span class=share>no <span>no</span> no</span>", "Text"),
+    ("<table><tr><td>A<td class=ads>no<tr><td>B</table><nav>never closed", "A\nB"),
+    ("<svg/><p>a &lt; b<br>c</b></p></article></nope> d <a href='x>y'>e</a", "a < b c\nd e"),
+    ("<div role=navigation>no</div><!-- <p>no --><script>'<p>no'</script >Text<!-- no", "Text")])
+def test_markup_of_ordinary_pages(html, text):
+    assert page_text.main_text(page_text.blocks(html), None) == text
+
+
+@pytest.mark.parametrize("html", ["<a " * 20_000, "<a '" * 20_001, "<!" * 30_000, "<script" * 9000, "<div class=menu>" * 5000 + "</x>" * 9000, "<li>" * 20_000])
+def test_broken_markup_takes_time_in_proportion(html):
+    start = time.process_time()
+    page_text.blocks(html)
+    assert time.process_time() - start < 2
+
+
+def test_copies_are_no_neighbours(spark):
+    # Made-up pages: copies of an article and one more page of the host.
+    article = "".join(f"<p>Sentence {i} of the story." for i in range(9))
+    pages = [(i, f"http://h/a/{i}", f"<p>Shared line{article}" + (f"<p>Copy {i}" if i % 2 else "")) for i in range(40)]
+    pages.append((99, "http://h/b/1", "<p>Shared line<p>Something else"))
+    got = {r.page_id: r.text for r in page_text.extracted(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    story = "\n".join(f"Sentence {i} of the story." for i in range(9))
+    assert got == {i: story + (f"\nCopy {i}" if i % 2 else "") for i in range(40)} | {99: "Something else"}
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     assert page_text.common_lines(list("abcbdab"), list("bdcaba")).__len__() == 4
     assert page_text.common_lines([], ["a"]) == set()
