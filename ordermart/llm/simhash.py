@@ -1,10 +1,11 @@
 """Near-duplicate documents by SimHash fingerprints, searched through vantage-point trees.
 
-A fingerprint has a bit set where most shingle hashes have it. Fingerprints are dealt to
-shards by their distance to a few vantage points; one that lies within the link distance
-of a boundary is also compared in the shards beyond it, so every pair in reach meets.
-Inside a shard a tree of the same kind rules out most comparisons by the triangle
-inequality. The search is exact.
+A fingerprint has a bit set where most shingle hashes have it. Two that are 3 bits apart or
+closer agree in at least one of their four 16-bit blocks. So each fingerprint is dealt to
+four shards, one for each block, by the distance of the block to vantage points; one near a
+boundary is also compared in the shards beyond it, so every pair in reach meets. Inside a
+shard a tree of the same kind rules out most comparisons by the triangle inequality. The
+search is exact, and the number of copies doesn't grow with the corpus.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 #: Fingerprints of a shard, about; they take 8 bytes each in a task.
 SHARD_ROWS = 40_000
-#: Fingerprints from which the shards' boundaries are taken.
-SAMPLE_ROWS = 4096
+#: Fingerprints from which boundaries are taken where very many agree in a block.
+SAMPLE_ROWS = 16_384
+#: Blocks of a fingerprint, and the bits of each.
+BLOCKS, BLOCK_BITS = 4, 16
 _LEAF = 256
 
 
@@ -65,26 +68,31 @@ def fingerprints(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
 
 
 class Shards:
-    """A tree of vantage points whose leaves are shards. Distances below a node's `radius` go left."""
+    """A tree of vantage points whose leaves are shards. Distances below a node's `radius` go left.
 
-    def __init__(self, sample: np.ndarray, total: int, shard_rows: int):
+    Each of the points stands for `weights` fingerprints; a leaf has about `shard_rows` of them,
+    or more if its points can't be parted."""
+
+    def __init__(self, points: np.ndarray, weights: np.ndarray, shard_rows: int):
         self.nodes: list[tuple[int, int, int, int]] = []  # vantage point, radius, left, right; a leaf is ~number
-        self.leaves = 0
-        self.root = self._grow(sample, total / max(1, len(sample)), shard_rows)
-
-    def _grow(self, points: np.ndarray, weight: float, rows: int) -> int:
-        if len(points) >= 8 and len(points) * weight > rows:
-            far = np.bitwise_count(points ^ points[0])
-            radius = int(np.median(far[1:]))
-            radius += radius == 0
-            left, right = points[far < radius], points[far >= radius]
-            if len(left) and len(right):
+        self.sizes: list[float] = []
+        self.root = self._grow(points, weights, shard_rows)
+
+    def _grow(self, points: np.ndarray, weights: np.ndarray, rows: int) -> int:
+        total = float(weights.sum())
+        if len(points) > 1 and total > rows:
+            centre = points[np.argmax(weights)]
+            far = np.bitwise_count(points ^ centre).astype(np.int64)
+            below = np.cumsum(np.bincount(far, weights))  # fingerprints up to each distance
+            radius = 1 + int(np.argmin(np.abs(below[:-1] - total / 2))) if len(below) > 1 else 0
+            left = far < radius
+            if left.any() and not left.all():
                 at = len(self.nodes)
                 self.nodes.append((0, 0, 0, 0))
-                self.nodes[at] = (int(points[0]), radius, self._grow(left, weight, rows), self._grow(right, weight, rows))
+                self.nodes[at] = (int(centre), radius, self._grow(points[left], weights[left], rows), self._grow(points[~left], weights[~left], rows))
                 return at
-        self.leaves += 1
-        return ~(self.leaves - 1)
+        self.sizes.append(total)
+        return ~(len(self.sizes) - 1)
 
     def deal(self, bits: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(shard, rows, is the row at home there) for all shards within reach of each row."""
@@ -104,6 +112,55 @@ class Shards:
             todo.append((right, rows[go], home[go] & (far[go] >= radius)))
 
 
+def block_of(bits: np.ndarray, block: int) -> np.ndarray:
+    return (bits >> np.uint64(block * BLOCK_BITS)) & np.uint64((1 << BLOCK_BITS) - 1)
+
+
+class BlockShards:
+    """The shards of all blocks, from how many fingerprints have each value of each block.
+
+    Where one value alone has too many, these are parted by their whole fingerprints."""
+
+    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]], sample: np.ndarray, reach: int, shard_rows: int):
+        self.reach = reach
+        self.tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # by value: first place, then shards and whether at home
+        self.large: dict[int, Shards] = {}
+        self.inner_base: dict[int, int] = {}
+        self.shards = 0
+        for block, (values, numbers) in enumerate(counts):
+            tree = Shards(values, numbers, shard_rows)
+            every = np.arange(1 << BLOCK_BITS, dtype=np.uint64)
+            dealt = [(rows, np.full(len(rows), self.shards + leaf), home) for leaf, rows, home in tree.deal(every, reach // BLOCKS)]
+            value, shard, home = map(np.concatenate, zip(*dealt))
+            order = np.argsort(value, kind="stable")
+            self.tables.append((np.searchsorted(value[order], np.arange(len(every) + 1)), shard[order].astype(np.int32), home[order]))
+            for leaf in np.flatnonzero(np.array(tree.sizes) > 2 * shard_rows).tolist():
+                within = np.zeros(len(every), dtype=bool)
+                within[value[(shard == self.shards + leaf) & home]] = True
+                points = sample[within[block_of(sample, block).astype(np.int64)]]
+                if len(points):
+                    self.large[self.shards + leaf] = Shards(points, np.full(len(points), tree.sizes[leaf] / len(points)), shard_rows)
+            self.shards += len(tree.sizes)
+        for shard, inner in self.large.items():
+            self.inner_base[shard], self.shards = self.shards, self.shards + len(inner.sizes)
+
+    def deal(self, bits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(shards, rows, is the row at home there) so that all rows within reach of each other meet."""
+        for block, (first, shards, at_home) in enumerate(self.tables):
+            value = block_of(bits, block).astype(np.int64)
+            number = first[value + 1] - first[value]
+            rows = np.repeat(np.arange(len(bits)), number)
+            places = np.arange(len(rows)) - np.repeat(np.cumsum(number) - number, number) + np.repeat(first[value], number)
+            shard, home = shards[places], at_home[places]
+            whole = np.ones(len(rows), dtype=bool)
+            for large, inner in self.large.items():
+                if len(among := np.flatnonzero(shard == large)):
+                    whole[among] = False
+                    for leaf, some, inner_home in inner.deal(bits[rows[among]], self.reach):
+                        yield np.full(len(some), self.inner_base[large] + leaf, np.int32), rows[among[some]], home[among[some]] & inner_home
+            yield shard[whole], rows[whole], home[whole]
+
+
 def close_pairs(points: np.ndarray, queries: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All (point index, query index) at most `reach` bits apart, in pieces."""
     todo = [(np.arange(len(points)), np.arange(len(queries)))]
@@ -130,17 +187,21 @@ def close_pairs(points: np.ndarray, queries: np.ndarray, reach: int) -> Iterator
 
 def linked_fingerprints(prints: DataFrame, reach: int = MAX_BITS, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Links (a, b) that join all fingerprints of the distinct `bits` within reach, directly or by others."""
-    total = prints.count()
+    prints = prints.select("bits")
+    value = lambda block: F.shiftrightunsigned("bits", block * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
+    cells = F.inline(F.array(*[F.struct(F.lit(b).alias("block"), value(b).cast("int").alias("value")) for b in range(BLOCKS)]))
+    # A row for each value of a block at most, however many fingerprints there are.
+    counts = prints.select(cells).groupBy("block", "value").count().toPandas()
     sample = [r.bits for r in prints.orderBy(F.xxhash64("bits"), "bits").limit(SAMPLE_ROWS).collect()]
-    shards = Shards(np.array(sample, dtype=np.int64).view(np.uint64), total, shard_rows)
+    by_block = [counts[counts["block"] == b].sort_values("value") for b in range(BLOCKS)]
+    shards = BlockShards([(c["value"].to_numpy().astype(np.uint64), c["count"].to_numpy()) for c in by_block],
+                         np.array(sample, dtype=np.int64).view(np.uint64), reach, shard_rows)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = batch.column(0).to_numpy()
-            for shard, rows, home in shards.deal(bits.view(np.uint64), reach):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), shard, dtype=np.int32)), pa.array(bits[rows]), pa.array(home)],
-                    ["shard", "bits", "home"])
+            for shard, rows, home in shards.deal(bits.view(np.uint64)):
+                yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(bits[rows]), pa.array(home)], ["shard", "bits", "home"])
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("home", ascending=False)
@@ -152,7 +213,7 @@ def linked_fingerprints(prints: DataFrame, reach: int = MAX_BITS, shard_rows: in
         moved = np.flatnonzero(labels != np.arange(len(bits)))
         return pd.DataFrame({"a": bits[moved], "b": bits[labels[moved]]})
 
-    dealt = prints.select("bits").mapInArrow(deal, "shard int, bits long, home boolean")
+    dealt = prints.mapInArrow(deal, "shard int, bits long, home boolean")
     return dealt.groupBy("shard").applyInPandas(search, "a long, b long")
 
 

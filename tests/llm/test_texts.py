@@ -101,6 +101,40 @@ def test_tree_search_finds_all_close_fingerprints():
     assert found == set(zip(*(x.tolist() for x in np.nonzero(np.bitwise_count(points[:, None] ^ points) <= 3))))
 
 
+def block_counts(points, scale=1):
+    return [(v, n * scale) for v, n in (np.unique(simhash.block_of(points, b), return_counts=True) for b in range(simhash.BLOCKS))]
+
+
+@pytest.mark.parametrize("reach", [3, 5])
+def test_close_fingerprints_meet_in_a_shard(reach):
+    random = np.random.default_rng(7)
+    base = random.integers(0, 2**63, 1500, dtype=np.uint64)
+    base[:700] = base[:700] >> np.uint64(16) << np.uint64(16)  # many agree in a block
+    points = np.unique(np.concatenate([base, *(base[:900] ^ (np.uint64(1) << random.integers(0, 64, 900, dtype=np.uint64)) ^ (
+        np.uint64(1) << random.integers(0, 64, 900, dtype=np.uint64)) for _ in range(2))]))
+    shards = simhash.BlockShards(block_counts(points), points[::5], reach, 50)
+    assert shards.large
+    members = {}
+    for shard, rows, home in shards.deal(points):
+        for s, r, h in zip(shard.tolist(), rows.tolist(), home.tolist()):
+            members.setdefault(s, []).append((r, h))
+    met = {(a, b) for m in members.values() for a, h in m if h for b, _ in m}
+    near = set(zip(*(x.tolist() for x in np.nonzero(np.bitwise_count(points[:, None] ^ points) <= reach))))
+    assert len(near) > len(points) and near <= met | {(b, a) for a, b in met}
+
+
+@pytest.mark.parametrize("total", [10**6, 10**8, 10**9])
+def test_shards_stay_small_in_large_corpora(total):
+    """Random fingerprints that stand for `total` of them."""
+    values = np.arange(1 << 16, dtype=np.uint64)
+    numbers = np.random.default_rng(8).poisson(total / len(values), len(values))
+    points = np.random.default_rng(9).integers(0, 2**64, 200_000, dtype=np.uint64)
+    shards = simhash.BlockShards([(values, numbers)] * simhash.BLOCKS, points[:100], 3, simhash.SHARD_ROWS)
+    dealt = np.concatenate([shard for shard, _, _ in shards.deal(points)])
+    assert len(dealt) == simhash.BLOCKS * len(points)
+    assert np.bincount(dealt).max() * total / len(points) < 2 * simhash.SHARD_ROWS + 20 * total / len(points)
+
+
 def test_private_data_by_the_plain_patterns(spark):
     # Made-up addresses and numbers.
     texts = ["a@b.c_d@e.f", "x.@a.b.@d.e..", "1.2.3.4.5.6.7.8 256.1.1.1 0001.2.3.4", "4111 1111 1111 1111", "4111-1111-1111-1111 41  11",
