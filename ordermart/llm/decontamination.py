@@ -1,15 +1,18 @@
 """Finding passages of a benchmark in documents.
 
-All windows of the benchmark's words, in normal form, make one Aho-Corasick automaton.
-Each text is brought to the same form and read once; hits are mapped back to places in
-the original text. A benchmark too large for one automaton is taken in blocks.
+All windows of the benchmark's words, in normal form, make one Aho-Corasick automaton, in
+which every different word is a pair of characters. Each text is brought to the same form and read
+once; hits are mapped back to places in the original text. A benchmark too large for one
+automaton is taken in blocks.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import reduce
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -21,8 +24,8 @@ from ordermart.llm.storage import read_table
 from ordermart.llm.textarrays import slices
 
 WINDOW_WORDS = 10
-#: Characters of benchmark text in one automaton, at most (but one item at least).
-BLOCK_CHARACTERS = 4_000_000
+#: Windows in one automaton, at most. They take about 300 MB in every Python worker.
+BLOCK_WINDOWS = 250_000
 #: Digits, lower-case letters and all bytes of other characters stand for themselves; the rest parts words.
 _NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -32,39 +35,36 @@ def normal_words(text: bytes) -> list[bytes]:
     return text.translate(_NORMAL).split()
 
 
-def _joined(words: list[bytes]) -> str:
-    """Words between single spaces, a character for each byte."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
 class Windows:
-    """The windows of some benchmark items, and the automaton that finds them."""
-
-    def __init__(self, items: list[tuple[str | None, str]], size: int):
+    """The windows of some benchmark items, given by their words, and the automaton that finds them."""
+
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], size: int):
+        # First and second characters come from ranges of their own, so a match never starts within a word. With one
+        # character a word, the automaton would look through all words at its root.
+        known = dict.fromkeys(word for _, words in items for word in words)
+        base = math.isqrt(len(known)) + 1
+        self.codes = {word: chr(1 + n // base) + chr(1 + base + n % base) for n, word in enumerate(known)}
         owners: dict[str, set[str]] = {}
-        lengths = {}
-        for item, text in items:
-            words = normal_words(text.encode())
+        for item, words in items:
+            coded = "".join(map(self.codes.get, words))
             for i in range(max(1, len(words) - size + 1) if words else 0):
-                part = words[i:i + size]
-                owners.setdefault(key := _joined(part), set()).update([item] if item is not None else [])
-                lengths[key] = len(part)
-        self.entries = [(key, lengths[key], sorted(own)) for key, own in owners.items()]
+                owners.setdefault(coded[2 * i:2 * (i + size)], set()).update([item] if item is not None else [])
+        self.entries = [(key, sorted(own)) for key, own in owners.items()]
         self._automaton = None
 
     def __getstate__(self):
         return self.__dict__ | {"_automaton": None}
 
-    def hits(self, text: str) -> Iterator[tuple[int, int]]:
-        """(last character, entry) of each window in the text; each task builds the automaton once."""
+    def hits(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """(last character, entry) of each window among the words; each task builds the automaton once."""
         if not self.entries:
             return iter(())
         if self._automaton is None:
             self._automaton = ahocorasick.Automaton()
-            for i, (key, _, _) in enumerate(self.entries):
+            for i, (key, _) in enumerate(self.entries):
                 self._automaton.add_word(key, i)
             self._automaton.make_automaton()
-        return self._automaton.iter(text)
+        return self._automaton.iter("".join(map(self.codes.get, words, repeat("\0\0"))))
 
 
 def _runs(hit: np.ndarray) -> list[tuple[int, int]]:
@@ -75,17 +75,12 @@ def _runs(hit: np.ndarray) -> list[tuple[int, int]]:
 def search(text: bytes, windows: Windows) -> tuple[int, list[tuple[int, int]], list[str]]:
     """Number of words, runs of hit words, and ids of the items found."""
     words = normal_words(text)
-    joined = _joined(words)
-    found = list(windows.hits(joined))
-    if not found:
-        return len(words), [], []
-    spaces = np.flatnonzero(np.frombuffer(joined.encode("latin-1"), np.uint8) == 32)
     change = np.zeros(len(words) + 1, np.int64)
     items: set[str] = set()
-    for last, entry in set(found):
-        _, length, own = windows.entries[entry]
-        end = int(np.searchsorted(spaces, last))
-        change[end - length] += 1
+    for last, entry in windows.hits(words):
+        key, own = windows.entries[entry]
+        end = (last + 1) // 2
+        change[end - len(key) // 2] += 1
         change[end] -= 1
         items.update(own)
     return len(words), _runs(np.cumsum(change)[:-1] > 0), sorted(items)
@@ -107,14 +102,18 @@ _RESULT = pa.schema([
 
 
 def _blocks(benchmark: DataFrame, size: int) -> Iterator[Windows]:
-    block, characters = [], 0
+    """Automata of at most BLOCK_WINDOWS windows each; a long item can take several."""
+    block, room = [], BLOCK_WINDOWS
     for row in benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).filter(
             "text is not null").toLocalIterator():
-        if block and characters + len(row.text) > BLOCK_CHARACTERS:
-            yield Windows(block, size)
-            block, characters = [], 0
-        block.append((row.item_id, row.text))
-        characters += len(row.text)
+        words, first = normal_words(row.text.encode()), 0
+        while first < max(1, len(words) - size + 1):
+            if not room:
+                yield Windows(block, size)
+                block, room = [], BLOCK_WINDOWS
+            part = words[first:first + room + size - 1]
+            block.append((row.item_id, part))
+            first, room = first + room, room - max(1, len(part) - size + 1)
     yield Windows(block, size)
 
 

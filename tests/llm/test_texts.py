@@ -70,8 +70,8 @@ def test_benchmark_passages(spark, documents, rows, monkeypatch):
                     found |= own
         want.append((i, len(w), len(hit), sorted(str(x) for x in found if x is not None)))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for characters in (decontamination.BLOCK_CHARACTERS, 50):  # in one block and in several
-        monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", characters)
+    for most in (decontamination.BLOCK_WINDOWS, 7):  # in one block and in several
+        monkeypatch.setattr(decontamination, "BLOCK_WINDOWS", most)
         got = decontamination.benchmark_passages(documents, benchmark).collect()
         assert ordered((r.doc_id, r.n_words, r.n_hit, r.item_ids) for r in got) == ordered(want)
     for r in got:  # places lead back to the same words
