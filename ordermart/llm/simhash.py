@@ -238,12 +238,18 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, reach: int
 
 
 def one_of_each_group(documents: DataFrame, **options) -> DataFrame:
-    """The documents without those that have a near duplicate with a smaller doc_id.
-
-    Rows that repeat a doc_id stay or go together, and rows without a doc_id stay."""
-    name = unused(documents, "_spare")
-    spare = near_duplicates(documents, **options).filter("doc_id > component_id").select(F.col("doc_id").alias(name)).distinct()
-    return documents.join(spare, F.col("doc_id") == F.col(name), "left_anti")
+    """The documents, but only one row of each group of near duplicates: that with the smallest doc_id.
+
+    Rows that repeat a doc_id, and rows without one, are documents of their own; of those that could
+    stay alike, any one does. A row without a doc_id stays only if its group has no other."""
+    row = unused(documents, "_row")
+    # Stored with their numbers, so that a task that runs again finds the same ones.
+    rows = stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), **options).select(F.col("doc_id").alias("at"), "component_id")
+    placed = stored(groups.join(rows.select(F.col(row).alias("at"), F.col("doc_id").cast("long").alias("id")), "at"), "grouped-documents")
+    first = placed.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "at"))["at"].alias("kept"))
+    spare = placed.join(first, "component_id").filter("at <> kept").select(F.col("at").alias(row))
+    return rows.join(spare, row, "left_anti").select(documents.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
