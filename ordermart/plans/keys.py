@@ -18,6 +18,8 @@ from ordermart.sources.snapshots import materialised
 
 #: Rows of a table that are compared with each other before any pass over the whole.
 SAMPLE_ROWS = 1000
+#: Repeated hashes of a column set that are looked up in the rows.
+LOOKED_UP = 1024
 
 
 def smallest_open_sets(columns: int, agreeing: Iterable[int]) -> set[int]:
@@ -54,20 +56,34 @@ def _sampled(rows: DataFrame) -> set[int]:
     return found
 
 
-def _broken(name: str, rows: DataFrame, sets: Iterable[int]) -> DataFrame:
-    """(table_name, tried, agreeing) for all sets that two rows agree in, with all that these rows agree in.
+def _broken(rows: DataFrame, sets: Iterable[int]) -> list[tuple[int, int]]:
+    """(tried, agreeing) for every set that two rows agree in, with all that such rows agree in.
 
-    The least and the greatest row of a group stand for the others, so a group of any size takes one row of memory."""
+    Rows with equal values have equal hashes, so only hashes are shuffled for all rows. Of the hashes
+    that come twice, a bounded number is looked up; a set whose looked-up rows all differ is
+    broken only by others, if any, and then all of them are."""
     names = [f"c{i}" for i in range(len(rows.columns))]
-    wanted = [[c for i, c in enumerate(names) if s >> i & 1] for s in sorted(sets)]
-    whole = F.struct(*names)
-    pairs = rows.toDF(*names).groupingSets(wanted, *names).agg(F.grouping_id().alias("absent"), F.min(whole).alias("a"), F.max(whole).alias("b"))
-    # grouping_id has the first column in its highest bit and marks the columns that a set lacks.
-    tried = reduce(lambda x, y: x.bitwiseOR(y), [F.when(F.getbit("absent", F.lit(len(names) - 1 - i)) == 0, 1 << i).otherwise(0).cast("long")
-                                                 for i in range(len(names))])
+    values = lambda s: [f(c) for f in (F.col, F.isnull) for i, c in enumerate(names) if s >> i & 1]
+    tries = F.array(*[F.struct(F.lit(s).cast("long").alias("tried"), F.xxhash64(*values(s)).alias("hash")) for s in sorted(sets)])
+    repeated = rows.toDF(*names).select(F.inline(tries)).groupBy("tried", "hash").agg(F.count("*").alias("rows")).filter("rows > 1")
+    share = F.pmod("hash", F.lit(LOOKED_UP))
+    some = repeated.groupBy("tried", share.alias("share")).agg(F.min("hash").alias("hash"), F.count("*").alias("hashes")).collect()
+    if not some:
+        return []
+    spark = rows.sparkSession
+    found = _compared(rows, names, tries, F.broadcast(spark.createDataFrame([(r.tried, r.hash) for r in some], "tried long, hash long")))
+    unsettled = {r.tried for r in some if r.hashes > 1} - {tried for tried, _ in found}
+    return found + (_compared(rows, names, tries, repeated.filter(F.col("tried").isin(*unsettled)).select("tried", "hash")) if unsettled else [])
+
+
+def _compared(rows: DataFrame, names: list[str], tries, hashes: DataFrame) -> list[tuple[int, int]]:
+    """What `_broken` gives, from the rows with the given hashes. The least and the greatest row of a
+    group stand for the others, so a group of any size takes one row of memory."""
+    chosen = rows.toDF(*names).select("*", F.inline(tries)).join(hashes, ["tried", "hash"], "left_semi")
+    key = [F.when(F.getbit("tried", F.lit(i)) == 1, F.col(c)).alias(f"k{i}") for i, c in enumerate(names)]
+    pairs = chosen.groupBy("tried", *key).agg(F.min(F.struct(*names)).alias("a"), F.max(F.struct(*names)).alias("b"))
     agreeing = _agreeing(F.col("a"), F.col("b"), names)
-    return pairs.select(F.lit(name).alias("table_name"), tried.alias("tried"), agreeing.alias("agreeing")).filter(
-        F.col("agreeing") != (1 << len(names)) - 1).distinct()
+    return [tuple(r) for r in pairs.select("tried", agreeing.alias("agreeing")).filter(F.col("agreeing") != (1 << len(names)) - 1).distinct().collect()]
 
 
 def discover_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -82,14 +98,12 @@ def discover_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     keys: dict[str, set[int]] = {n: set() for n in rows}
     while True:
         open_ = {n: smallest_open_sets(len(t.columns), agreeing[n]) - keys[n] for n, t in rows.items()}
-        checks = [_broken(n, rows[n], sets) for n, sets in open_.items() if sets]
-        if not checks:
+        if not any(open_.values()):
             break
-        # One row for each set of columns that rows agree in.
-        broken = reduce(DataFrame.unionByName, checks).collect()
         for n, sets in open_.items():
-            keys[n] |= sets - {r.tried for r in broken if r.table_name == n}
-            agreeing[n].update(r.agreeing for r in broken if r.table_name == n)
+            broken = _broken(rows[n], sets) if sets else []
+            keys[n] |= sets - {tried for tried, _ in broken}
+            agreeing[n].update(both for _, both in broken)
     found = []
     for n, t in rows.items():
         sets = [[c for i, c in enumerate(t.columns) if s >> i & 1] for s in sorted(keys[n])]

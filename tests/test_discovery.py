@@ -81,3 +81,11 @@ def test_profile_of_tables_without_rows(spark, tmp_path, data_dir):
     tables = {n: t.filter(F.lit(False)) for n, t in RawTables(spark, f"{data_dir}/odd").as_dict().items()}
     rows = column_profiles.merged_column_profile(tables, str(tmp_path)).collect()
     assert len(rows) == sum(len(t.columns) for t in tables.values()) and {(r.row_cnt, r.null_cnt, r.distinct_estimate) for r in rows} == {(0, 0, 0.0)}
+
+
+def test_keys_stay_exact_when_hashes_of_different_values_meet(spark, monkeypatch):
+    monkeypatch.setattr(keys, "SAMPLE_ROWS", 2)
+    monkeypatch.setattr(keys, "LOOKED_UP", 1)
+    monkeypatch.setattr(keys.F, "xxhash64", lambda *columns: F.length(F.concat_ws("", *columns)).cast("long") % 2)
+    table = spark.createDataFrame([(str(i), str(i % 7), str(i // 7), "x") for i in range(40)], "a string, b string, c string, d string")
+    assert {r.key_columns for r in keys.discover_keys({"t": table}).collect()} == {"a", "b,c"}
