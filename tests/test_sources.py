@@ -128,3 +128,10 @@ def test_only_values_written_as_their_type_are_taken(spark, dtype, good, bad):
     for values, malformed in ((good, 0), (bad, len(bad))):
         raw = spark.createDataFrame([(v,) for v in [*values, None]], "v string")
         assert landing.conform_table(raw, {"v": dtype})[1].first()["malformed"] == malformed
+
+
+def test_large_sources_are_written_in_files_that_tasks_share(spark, workdir):
+    rows = [(str(i), f"line {i}\nanother") for i in range(10)]
+    write_raw_csv(spark.createDataFrame(rows, "id string, comment string").coalesce(1), f"{workdir}/parts", rows_per_file=4)
+    back = read_raw_csv(spark, f"{workdir}/parts")
+    assert len(back.inputFiles()) == 3 and sorted(tuple(r) for r in back.collect()) == sorted(rows)
