@@ -12,6 +12,7 @@ from ordermart.functions.columns import date_key, has_text, zip_int
 from ordermart.functions.rules import FALLBACK_CATEGORIES, UNCATEGORIZED, UNKNOWN_CATEGORY, UNKNOWN_PLACE
 from ordermart.operators.ranking import dense_index, top_k
 from ordermart.operators.scd2 import apply_changes
+from ordermart.plans.facts import orders_with_persons
 
 SELLER_ATTRS = ("seller_city", "seller_state")
 
@@ -72,11 +73,16 @@ def seller_history(sellers: DataFrame, changes: DataFrame, first_start: Column)
 
 
 def customer_dimension(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Type-1 person dimension of the persons with orders."""
+    return latest_addresses(orders_with_persons(orders, customers))
+
+
+def latest_addresses(placed: DataFrame) -> DataFrame:
     """Type-1 person dimension: each person's zip, city and state from their latest
     order (purchase time, then greater customer_id). An aggregate, not a window, so
-    a person with very many orders is combined map-side instead of in one task."""
-    joined = customers.join(orders.select("customer_id", "order_purchase_timestamp"), "customer_id")
-    latest = joined.groupBy("customer_unique_id").agg(
+    a person with very many orders is combined map-side instead of in one task.
+    `placed` are the orders with their persons."""
+    latest = placed.groupBy("customer_unique_id").agg(
         F.max(F.struct("order_purchase_timestamp", "customer_id", "customer_zip_code_prefix",
                        "customer_city", "customer_state")).alias("_l")
     )

@@ -16,19 +16,19 @@ from ordermart.operators.joins import point_in_time_join
 
 def orders_with_persons(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders inner-joined to their customer row: one row per order with the person
-    (customer_unique_id) and the customer's zip and state."""
+    (customer_unique_id) and the customer's zip, city and state."""
     return orders.join(
-        customers.select("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_state"),
+        customers.select("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"),
         "customer_id",
     )
 
 
-def order_item_fact(items: DataFrame, orders: DataFrame, customers: DataFrame, seller_versions: DataFrame) -> DataFrame:
+def order_item_fact(items: DataFrame, placed: DataFrame, seller_versions: DataFrame) -> DataFrame:
     """One row per (order, item): exact repeated item rows once, with purchase day,
     person, product, the seller version in force on the purchase day, the customer's
     zip, money, status and validity. Items with no order, customer or seller
-    version drop out."""
-    op = orders_with_persons(orders, customers).select(
+    version drop out. `placed` are the orders with their persons, as for every fact."""
+    op = placed.select(
         "order_id", "order_status", "customer_unique_id", "customer_zip_code_prefix",
         F.to_date("order_purchase_timestamp").alias("_purchase_date"),
     )
@@ -56,11 +56,10 @@ def order_item_fact(items: DataFrame, orders: DataFrame, customers: DataFrame, s
     )
 
 
-def payment_fact(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+def payment_fact(payments: DataFrame, placed: DataFrame) -> DataFrame:
     """One row per payment row, dated by order approval (NULL when unapproved); the
     type is kept as stored and 'not_defined' is flagged."""
-    op = orders_with_persons(orders, customers).select(
-        "order_id", "order_status", "customer_unique_id", "order_approved_at")
+    op = placed.select("order_id", "order_status", "customer_unique_id", "order_approved_at")
     joined = payments.join(op, "order_id")
     return joined.select(
         "order_id",
@@ -77,14 +76,14 @@ def payment_fact(payments: DataFrame, orders: DataFrame, customers: DataFrame) -
 
 def reused_review_ids(reviews: DataFrame) -> DataFrame:
     """review_id values that appear with more than one distinct order_id."""
-    return (reviews.groupBy("review_id").agg(F.count_distinct("order_id").alias("_orders"))
-            .filter(F.col("_orders") > 1).select("review_id", F.lit(1).alias("_reused")))
+    return (reviews.groupBy("review_id").agg(F.min("order_id").alias("_first"), F.max("order_id").alias("_last"))
+            .filter(F.col("_first") != F.col("_last")).select("review_id", F.lit(1).alias("_reused")))
 
 
-def review_fact(reviews: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+def review_fact(reviews: DataFrame, placed: DataFrame) -> DataFrame:
     """One row per (review, order), not deduplicated beyond exact repeats, with a
     comment flag (any non-white-space character) and a reused-id flag."""
-    op = orders_with_persons(orders, customers).select("order_id", "customer_unique_id")
+    op = placed.select("order_id", "customer_unique_id")
     # The comment is reduced to its flag first, so that its text is neither shuffled nor compared.
     flagged = reviews.select("review_id", "order_id", "review_creation_date", "review_score",
                              flag(has_text("review_comment_message")).alias("has_comment"))
@@ -110,13 +109,13 @@ DELIVERY_COLUMNS = (
 )
 
 
-def delivery_fact(orders: DataFrame, customers: DataFrame, payments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def delivery_fact(placed: DataFrame, payments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Order-grain accumulating snapshot: milestone timestamps and date keys, five
     signed stage durations in days, on-time (timestamps compared, NULL when either is
     missing), missing-payment and validity flags. `keep` carries extra columns of the
     order's customer row (for example customer_state)."""
     paid = payments.select("order_id").distinct().withColumn("_paid", F.lit(1))
-    op = orders_with_persons(orders, customers).join(paid, "order_id", "left")
+    op = placed.join(paid, "order_id", "left")
     purchase, approved = F.col("order_purchase_timestamp"), F.col("order_approved_at")
     carrier, delivered = F.col("order_delivered_carrier_date"), F.col("order_delivered_customer_date")
     estimate = F.col("order_estimated_delivery_date")

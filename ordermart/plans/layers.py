@@ -21,7 +21,7 @@ from ordermart.operators.checks import GateFailed, assert_passed
 from ordermart.plans import gates, metrics, summaries
 from ordermart.plans.model import OrderModel
 from ordermart.sources.landing import conform_all, land_sources, reconcile_tables
-from ordermart.sources.snapshots import Release, dt_string, in_force, new_run, publish, read_layer, read_snapshot, store
+from ordermart.sources.snapshots import Release, dt_string, in_force, materialised, new_run, publish, read_layer, read_snapshot, store
 from ordermart.sources.tables import RAW_TABLES, SOURCE_TABLES
 
 DETAIL_ORDER = ("dim_date", "dim_seller", "dim_customer", "dim_product", "dim_geolocation",
@@ -50,6 +50,7 @@ def build_detail_layer(model: OrderModel, root: str, dt, keep_other_dates: bool
     (table_name, row_count) read back after writing."""
     spark = model.raw("shop_orders").sparkSession
     stored, counts = {}, []
+    model = model.with_stored_orders()
     for name in DETAIL_ORDER:
         df, n = _put(root, name, getattr(model, name), dt, keep_other_dates)
         stored[name] = df
@@ -81,10 +82,11 @@ def build_metric_layer(summary: Mapping[str, DataFrame], orders: DataFrame, cust
                        root: str, dt, keep_other_dates: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
     """Write trend, repurchase (whole period and rolling), retention and RFM."""
     spark = orders.sparkSession
+    bought = materialised(metrics.person_orders(orders, customers), "person-orders")
     built = {
         "metric_trade_trend": metrics.trade_trend(summary["summary_trade_daily"]),
-        "metric_repurchase": metrics.repurchase_report(orders, customers),
-        "metric_retention": metrics.cohort_retention(orders, customers),
+        "metric_repurchase": metrics.repurchase_report(orders, customers, bought),
+        "metric_retention": metrics.cohort_retention(orders, customers, bought=bought),
         "metric_rfm": metrics.rfm_segments(summary["summary_user"]),
     }
     stored, counts = {}, []

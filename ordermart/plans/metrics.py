@@ -61,10 +61,10 @@ def purchase_days(orders: DataFrame) -> DataFrame:
     return orders.select(F.to_date("order_purchase_timestamp").alias("d"))
 
 
-def repurchase_rate(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def repurchase_rate(orders: DataFrame, customers: DataFrame, bought: DataFrame | None = None) -> DataFrame:
     """Whole-period repurchase: persons with 2+ orders (same-day orders count) among
     persons with an order on or before the latest purchase date."""
-    po = person_orders(orders, customers)
+    po = person_orders(orders, customers) if bought is None else bought
     max_date = purchase_days(orders).agg(F.max("d").alias("max_date"))
     per_person = po.groupBy("person").agg(F.count(F.lit(1)).alias("n"), F.max("d").alias("_last"))
     totals = per_person.agg(
@@ -94,12 +94,13 @@ def rolling_snapshots(days: DataFrame, window_days: int = ROLLING_WINDOW_DAYS) -
                      & (F.col("snapshot_date") <= F.col("max_date"))).select("snapshot_date")
 
 
-def rolling_repurchase(orders: DataFrame, customers: DataFrame, window_days: int = ROLLING_WINDOW_DAYS) -> DataFrame:
+def rolling_repurchase(orders: DataFrame, customers: DataFrame, window_days: int = ROLLING_WINDOW_DAYS,
+                       bought: DataFrame | None = None) -> DataFrame:
     """Repurchase rate over (s - window_days, s] at each snapshot month end s.
 
     Instead of a range join, each (person, day) is sent to the month ends s with
     d <= s < d + window_days (at most four), then kept when s is a snapshot."""
-    po = person_orders(orders, customers)
+    po = person_orders(orders, customers) if bought is None else bought
     per_day = po.groupBy("person", "d").agg(F.count(F.lit(1)).alias("n"))
     candidates = F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(window_days // 28 + 1)),
@@ -125,17 +126,20 @@ def rolling_repurchase(orders: DataFrame, customers: DataFrame, window_days: int
     )
 
 
-def repurchase_report(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    return repurchase_rate(orders, customers).unionByName(rolling_repurchase(orders, customers))
+def repurchase_report(orders: DataFrame, customers: DataFrame, bought: DataFrame | None = None) -> DataFrame:
+    """Both rates. `bought`, here as in each of them, is `person_orders` where it is stored already."""
+    bought = person_orders(orders, customers) if bought is None else bought
+    return repurchase_rate(orders, customers, bought).unionByName(rolling_repurchase(orders, customers, bought=bought))
 
 
-def cohort_retention(orders: DataFrame, customers: DataFrame, offsets: Sequence[int] = RETENTION_OFFSETS) -> DataFrame:
+def cohort_retention(orders: DataFrame, customers: DataFrame, offsets: Sequence[int] = RETENTION_OFFSETS,
+                     bought: DataFrame | None = None) -> DataFrame:
     """Day-n retention of first-purchase cohorts: retained = ordered exactly on cohort
     day + n. Pairs past the latest purchase date are omitted; zero pairs are kept.
 
     Orders are first reduced to distinct (person, day), so even a person with a
     huge number of orders has at most one row per calendar day."""
-    po = person_orders(orders, customers).distinct()
+    po = (person_orders(orders, customers) if bought is None else bought).distinct()
     max_date = purchase_days(orders).agg(F.max("d").alias("max_date"))
     firsts = po.groupBy("person").agg(F.min("d").alias("cohort_date"))
     sizes = firsts.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))

@@ -44,7 +44,7 @@ def write_snapshot(df: DataFrame, root: str, table: str, dt, keep_other_dates: b
     this dt. Returns the folder of the new version."""
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = f"{table_location(root, table)}/{version}"
-    df.withColumn(DT, F.lit(dt_string(dt))).write.partitionBy(DT).parquet(path)
+    df.withColumn(DT, F.lit(dt_string(dt))).write.option("compression", "zstd").partitionBy(DT).parquet(path)
     entry = df.sparkSession.range(1).select(
         F.lit(version).alias("version"), F.lit(dt_string(dt)).alias("for_date"), F.lit(not keep_other_dates).alias("replaces_all"),
         F.lit(df.schema.json()).alias("columns"))

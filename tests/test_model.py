@@ -299,3 +299,11 @@ def test_tables_without_orders_can_be_stored(spark, tmp_path):
     assert jobs.trade_trend(spark, str(tmp_path)).count() == 0
     assert jobs.buyers_by_period(spark, str(tmp_path)).count() == 0
     assert jobs.seller_scd2(spark, str(tmp_path)).count() == 1
+
+
+def test_facts_of_a_build_read_the_joined_orders_from_storage(spark):
+    plain, stored = OrderModel(_trade_tables(spark)), OrderModel(_trade_tables(spark)).with_stored_orders()
+    for name in ("dim_customer", "fact_payment", "fact_review", "fact_delivery"):
+        table = getattr(stored, name)
+        assert any("orders-with-persons" in f for f in table.inputFiles())
+        assert sorted(map(str, table.collect())) == sorted(map(str, getattr(plain, name).collect()))
