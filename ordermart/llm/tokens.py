@@ -1,17 +1,15 @@
-"""Token ids of whole texts, with the pieces between spaces encoded only once."""
+"""Token ids of whole texts."""
 
 from __future__ import annotations
 
 import json
 from functools import cache
 
-import numpy as np
 import tiktoken
 
-#: Splits text before the merges of a byte-level vocabulary apply.
-_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces that a task keeps, about 200 bytes each.
-_KEPT = 250_000
+#: Splits text before the merges of a byte-level vocabulary apply. Runs of one kind are taken
+#: whole, as nothing after them could make them shorter, so the search never steps back.
+_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 def _byte_characters() -> dict[str, int]:
@@ -22,7 +20,10 @@ def _byte_characters() -> dict[str, int]:
 
 
 class Encoder:
-    """Encodes as the vocabulary file (JSON of the tokenizers library, byte-level merges) prescribes."""
+    """Encodes as the vocabulary file (JSON of the tokenizers library, byte-level merges) prescribes.
+
+    Each text is encoded in one go. Looking up words that were encoded before costs more than
+    encoding them, the more so where most words are rare."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -31,46 +32,10 @@ class Encoder:
         of = _byte_characters()
         ranks = {bytes(of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding("corpus", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self.sizes = np.zeros(max([*ranks.values(), *special.values()]) + 1, dtype=np.int64)
-        for token, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
-            self.sizes[i] = len(token)
-        self.known: dict[str, bytes | None] = {}
-
-    def whole(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces with a space before each, all in one text.
-
-        Tokens never reach over the start of white space, so each piece gets its own
-        ids, unless white space around its end would join that of the next one."""
-        alone = [p for p in pieces if p and not p[-1].isspace()]
-        self.known.update(dict.fromkeys(set(pieces) - set(alone)))
-        raw = self.whole("".join(f" {p}" for p in alone))
-        ends = np.cumsum(self.sizes[np.frombuffer(raw, "<u4")])
-        lengths = np.fromiter((len(p.encode()) + 1 for p in alone), np.int64, len(alone))
-        last = 0
-        for piece, end in zip(alone, (4 * np.searchsorted(ends, np.cumsum(lengths)) + 4).tolist()):
-            self.known[piece] = raw[last:end]
-            last = end
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > _KEPT:
-            self.known.clear()
-        split = [text.split(" ") for text in texts]
-        if new := list(set().union(*(s[1:] for s in split)).difference(self.known)):
-            self._learn(new)
-        known, out = self.known, []
-        for text, pieces in zip(texts, split):
-            first, rest = pieces[0], pieces[1:]
-            try:
-                if first and first[-1].isspace():
-                    raise TypeError
-                out.append(self.whole(first) + b"".join(map(known.__getitem__, rest)))
-            except TypeError:  # a piece that can't be encoded apart from its neighbours
-                out.append(self.whole(text))
-        return out
+        return [self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() for text in texts]
 
 
 @cache

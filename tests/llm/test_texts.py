@@ -218,6 +218,23 @@ def test_packing_keeps_every_token_once(documents, rows):
     assert placed.sum().max() <= 256
 
 
+def test_encoding_is_exact_and_keeps_no_words():
+    import os
+
+    from tokenizers import Tokenizer
+
+    from ordermart.llm.tokens import Encoder
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, tokenizer, random = Encoder(path), Tokenizer.from_file(path), np.random.default_rng(4)
+    held = lambda: {k: len(v) for k, v in vars(encoder).items() if hasattr(v, "__len__")}
+    # Made-up texts of rare words, contractions and white space of all kinds.
+    parts = [" ", "  ", "\n", "\t ", "\u3000", "'s", "'LL", "é", "漢", "12", "?!", *("".join(random.choice(list("abcdef"), 9)) for _ in range(400))]
+    texts, before = ["".join(random.choice(parts, 40)) for _ in range(500)], held()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [
+        tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert held() == before
+
+
 def test_fullest_finds_the_best_sum():
     random = np.random.default_rng(2)
     for _ in range(50):
