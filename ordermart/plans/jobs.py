@@ -541,7 +541,7 @@ def build_metric_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     root = warehouse_root(spark, source_dir)
     detail = _stored_detail(spark, source_dir, m)
     summary, _ = layers.build_summary_layer(detail, m.anchor, root, m.anchor)
-    _, counts = layers.build_metric_layer(summary, m.raw("shop_orders"), m.raw("customers"), root, m.anchor)
+    _, counts = layers.build_metric_layer(summary, m.raw("shop_orders"), detail["fact_delivery"], root, m.anchor)
     return counts
 
 
@@ -708,7 +708,7 @@ def update_summaries(spark: SparkSession, source_dir: str, old: int = 30, new: i
     count the rows added, removed, changed and unchanged."""
     m, root = model_of(spark, source_dir), f"{warehouse_root(spark, source_dir)}/updated"
     before, after = _two_dates(m, old, new)
-    then, now = (OrderModel(history.known_on(m, dt)) for dt in (before, after))
+    then, now = (history.model_as_of(m, dt) for dt in (before, after))
     detail, _ = layers.build_detail_layer(then, root, before, keep_other_dates=True)
     layers.build_summary_layer(detail, before, root, before, keep_other_dates=True)
     layers.build_detail_layer(now, root, after, keep_other_dates=True)

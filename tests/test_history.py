@@ -89,3 +89,17 @@ def test_reports_from_stored_layers(spark, model, tmp_path):
     for report in (lambda m: metrics.trade_kpis(m.fact_order_item, m.fact_delivery), lambda m: metrics.trade_trend(m.trade_daily),
                    lambda m: m.payment_daily, lambda m: m.product_summary, lambda m: m.user_summary.drop("recency_days")):
         assert sorted(map(tuple, report(stored).collect())) == sorted(map(tuple, report(raw).collect()))
+
+
+def test_dates_share_the_orders_joined_to_persons(model):
+    first, second = (history.model_as_of(model, dt.date(2022, *day)) for day in ((2, 1), (3, 2)))
+    assert first.with_stored_orders().placed.inputFiles() == second.with_stored_orders().placed.inputFiles()
+    for then, day in ((first, dt.date(2022, 2, 1)), (second, dt.date(2022, 3, 2))):
+        apart = OrderModel(history.known_on(model, day))
+        assert sorted(map(str, then.fact_delivery.collect())) == sorted(map(str, apart.fact_delivery.collect()))
+
+
+def test_metrics_of_a_build_need_no_join_to_customers(spark, model):
+    orders, bought = model.raw("shop_orders"), metrics.persons_bought(model.fact_delivery)
+    for report in (metrics.repurchase_report, metrics.cohort_retention):
+        assert sorted(map(str, report(orders, bought=bought).collect())) == sorted(map(str, report(orders, model.raw("customers")).collect()))
