@@ -476,7 +476,7 @@ def upper_tables(m: OrderModel) -> dict[str, DataFrame]:
         "summary_payment_daily": m.payment_daily,
         "summary_user": m.user_summary,
         "summary_product": m.product_summary,
-        "metric_repurchase": metrics.repurchase_report(m.raw("shop_orders"), m.raw("customers")),
+        "metric_repurchase": metrics.repurchase_report(m.raw("shop_orders"), bought=metrics.persons_bought(m.placed, "customer_unique_id")),
         "products": m.raw("products"),
     }
 
@@ -498,7 +498,7 @@ def metric_completeness_check(spark: SparkSession, source_dir: str, segments: in
 
 
 def _metric_completeness(m: OrderModel, segments: int) -> DataFrame:
-    orders, customers = m.raw("shop_orders"), m.raw("customers")
+    orders, bought = m.raw("shop_orders"), metrics.persons_bought(m.placed, "customer_unique_id")
     return gates.metric_completeness_check(
         orders, customers, metrics.rolling_repurchase(orders, customers),
         metrics.rfm_segments(m.user_summary),
@@ -550,7 +550,7 @@ def all_layers(m: OrderModel) -> dict[str, DataFrame]:
     m = m.with_stored_facts()
     upper = upper_tables(m)
     return {**m.detail_tables(), **upper, "metric_rfm": metrics.rfm_segments(upper["summary_user"]),
-            "metric_retention": metrics.cohort_retention(m.raw("shop_orders"), m.raw("customers"))}
+            "metric_retention": metrics.cohort_retention(m.raw("shop_orders"), bought=metrics.persons_bought(m.placed, "customer_unique_id"))}
 
 
 def freeze_golden_values(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
