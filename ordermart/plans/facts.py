@@ -6,7 +6,7 @@ to order-grain data only (orders with their person), never to another many-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.columns import date_key, days_between, flag, has_text, money, zip_int
@@ -74,12 +74,6 @@ def payment_fact(payments: DataFrame, placed: DataFrame) -> DataFrame:
     )
 
 
-def reused_review_ids(reviews: DataFrame) -> DataFrame:
-    """review_id values that appear with more than one distinct order_id."""
-    return (reviews.groupBy("review_id").agg(F.min("order_id").alias("_first"), F.max("order_id").alias("_last"))
-            .filter(F.col("_first") != F.col("_last")).select("review_id", F.lit(1).alias("_reused")))
-
-
 def review_fact(reviews: DataFrame, placed: DataFrame) -> DataFrame:
     """One row per (review, order), not deduplicated beyond exact repeats, with a
     comment flag (any non-white-space character) and a reused-id flag."""
@@ -87,8 +81,11 @@ def review_fact(reviews: DataFrame, placed: DataFrame) -> DataFrame:
     # The comment is reduced to its flag first, so that its text is neither shuffled nor compared.
     flagged = reviews.select("review_id", "order_id", "review_creation_date", "review_score",
                              flag(has_text("review_comment_message")).alias("has_comment"))
-    joined = (flagged.join(op, "order_id").dropDuplicates()
-              .join(reused_review_ids(reviews), "review_id", "left"))
+    # A review_id is reused when it has more than one order, be it a known one or not. Told before
+    # the join, so that the joined rows need not be shuffled by review_id.
+    same_id = Window.partitionBy("review_id")
+    reused = F.col("review_id").isNotNull() & (F.min("order_id").over(same_id) != F.max("order_id").over(same_id))
+    joined = flagged.withColumn("_reused", flag(reused)).join(op, "order_id").dropDuplicates()
     return joined.select(
         "review_id",
         "order_id",
@@ -96,7 +93,7 @@ def review_fact(reviews: DataFrame, placed: DataFrame) -> DataFrame:
         F.col("customer_unique_id").alias("customer_key"),
         F.col("review_score").cast("int").alias("review_score"),
         "has_comment",
-        F.coalesce(F.col("_reused"), F.lit(0)).alias("is_review_id_reused"),
+        F.col("_reused").alias("is_review_id_reused"),
     )
 
 
