@@ -19,7 +19,7 @@ from ordermart.operators.checks import Expectation, expect_metrics, union_report
 from ordermart.plans import buyers, column_profiles, facts, gates, history, keys, layers, metrics, profiling, registry, relations, reports, summaries, upkeep
 from ordermart.plans.model import OrderModel
 from ordermart.session import warehouse_root
-from ordermart.sources.snapshots import new_run, store
+from ordermart.sources.snapshots import materialised, new_run, store
 from ordermart.sources.tables import RawTables
 
 
@@ -500,9 +500,9 @@ def metric_completeness_check(spark: SparkSession, source_dir: str, segments: in
 def _metric_completeness(m: OrderModel, segments: int) -> DataFrame:
     orders, bought = m.raw("shop_orders"), metrics.persons_bought(m.placed, "customer_unique_id")
     return gates.metric_completeness_check(
-        orders, customers, metrics.rolling_repurchase(orders, customers),
+        orders, m.raw("customers"), metrics.rolling_repurchase(orders, bought=bought),
         metrics.rfm_segments(m.user_summary),
-        metrics.cohort_retention(orders, customers), segments)
+        metrics.cohort_retention(orders, bought=bought), segments)
 
 
 def order_count_grain_diff(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -570,9 +570,16 @@ def golden_value_checks(spark: SparkSession, source_dir: str, frozen_path: str |
     if frozen_path is not None:
         frozen = spark.read.schema("check string, value double").json(frozen_path).collect()
         return gates.golden_value_checks(all_layers(m), {r.check: r.value for r in frozen})
-    raw_orders = m.raw("shop_orders").join(m.raw("customers").select("customer_id"), "customer_id")
+    return _facts_against_raw(m.with_stored_orders())
+
+
+def _facts_against_raw(m: OrderModel) -> DataFrame:
+    """Aggregates of the facts against values computed from the raw tables by a separate plain route."""
+    raw_orders = materialised(m.raw("shop_orders").join(m.raw("customers").select("customer_id"), "customer_id")
+                              .select("order_id", "order_status"), "known-orders")
     raw_pay = m.raw("order_payments").join(raw_orders.select("order_id"), "order_id")
-    raw_items = m.raw("order_items").dropDuplicates().join(raw_orders.select("order_id", "order_status"), "order_id")
+    # Equal rows share their order, so dealt by order they meet, and meet their order too.
+    raw_items = m.raw("order_items").repartition("order_id").dropDuplicates().join(raw_orders, "order_id")
     frozen = {
         "delivery_rows": raw_orders.count(),
         "payment_rows": raw_pay.count(),
@@ -595,7 +602,7 @@ def golden_value_checks(spark: SparkSession, source_dir: str, frozen_path: str |
 def detail_layer_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every detail-layer gate in one report: keys, foreign keys, seller history,
     calendar bounds, per-status order counts, and values against the raw tables."""
-    m = model_of(spark, source_dir)
+    m = model_of(spark, source_dir).with_stored_facts()
     detail = m.detail_tables()
     status = gates.status_distribution_check(m.raw("shop_orders"), m.fact_delivery).select(
         F.concat(F.lit("status_count_"), F.coalesce("order_status", F.lit("NULL"))).alias("check"),
@@ -606,7 +613,7 @@ def detail_layer_checks(spark: SparkSession, source_dir: str) -> DataFrame:
         gates.scd2_integrity_check(m.dim_seller),
         gates.calendar_bounds_check(m.dim_date, m.calendar_start, m.calendar_end),
         status,
-        golden_value_checks(spark, source_dir),
+        _facts_against_raw(m),
     ])
 
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ordermart.plans import dimensions as dims
-from ordermart.plans import jobs, metrics, profiling, summaries
+from ordermart.plans import facts, jobs, metrics, profiling, summaries
 from ordermart.plans.model import OrderModel
 from tests.small_tables import tables
 
@@ -307,3 +307,26 @@ def test_facts_of_a_build_read_the_joined_orders_from_storage(spark):
         table = getattr(stored, name)
         assert any("orders-with-persons" in f for f in table.inputFiles())
         assert sorted(map(str, table.collect())) == sorted(map(str, getattr(plain, name).collect()))
+
+
+def test_reused_review_ids_are_told_before_the_only_join(spark):
+    # "twice" has a second order that isn't known; a missing id is never a reused one.
+    reviews = [("twice", "a", 1), ("twice", "gone", 1), ("once", "a", 0), ("once", "a", 0), (None, "a", 0), (None, "b", 0)]
+    t = tables(spark, customers=[{"customer_id": "c", "customer_unique_id": "p"}],
+               shop_orders=[order(o, "c", "delivered", T(2022, 1, 1)) for o in "ab"],
+               order_reviews=[{"review_id": r, "order_id": o, "review_score": 5} for r, o, _ in reviews])
+    model = OrderModel(t).with_stored_orders()
+    found = model.fact_review
+    assert {(r.review_id, r.order_id, r.is_review_id_reused) for r in found.filter("review_id is not null").collect()} == {("twice", "a", 1), ("once", "a", 0)}
+    assert [r.is_review_id_reused for r in found.filter("review_id is null").collect()] == [0, 0]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
+def test_detail_checks_compute_each_fact_once(spark, tmp_path, monkeypatch):
+    for name, table in _trade_tables(spark).items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    built = []
+    fact = facts.delivery_fact
+    monkeypatch.setattr(facts, "delivery_fact", lambda *a, **b: built.append(1) or fact(*a, **b))
+    assert jobs.detail_layer_checks(spark, str(tmp_path)).count() > 20
+    assert len(built) == 1
