@@ -1,7 +1,8 @@
 """What differs between two states of a table.
 
 Rows are compared by checksums that don't depend on their order, one per group or per
-bucket of keys. Where both states agree, no row is shuffled.
+bucket of keys. Where both states agree, no row is shuffled, and elsewhere two numbers a row
+tell which rows are worth it.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermart.operators.joins import fits_broadcast
+from ordermart.sources.snapshots import materialised
+
 #: Groups of keys whose checksums are compared before any row.
 BUCKETS = 4096
 
@@ -47,19 +51,36 @@ def only_keys(df: DataFrame, column: str, keys: DataFrame, kept: bool = True) ->
     return df.join(listed, F.col(column).eqNullSafe(F.col("_listed")), "left_semi" if kept else "left_anti")
 
 
+def _only_differing(old: DataFrame, new: DataFrame, key: Sequence[str], columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both tables without the rows that are equal in the other one, as long as the keys that are left fit a broadcast.
+
+    Rows meet as a hash of their key and one of all their columns, which takes a fraction of the
+    shuffle that whole rows take."""
+    parts = [F.col(c) for c in (*key, *columns)]
+    # Shortened, so that even many rows of one key don't pass 64 bits when summed.
+    whole = F.shiftright(F.xxhash64(*parts, *[c.isNull() for c in parts]), 16)
+    old, new = (df.withColumn("_key_hash", F.xxhash64(*key)) for df in (old, new))
+    sides = old.select("_key_hash", whole.alias("_row")).unionAll(new.select("_key_hash", (-whole).alias("_row")))
+    differing = materialised(sides.groupBy("_key_hash").agg(F.try_sum("_row").alias("_left")).filter("_left is null or _left <> 0").select("_key_hash"), "differing-keys")
+    if fits_broadcast(differing):
+        old, new = (df.join(F.broadcast(differing), "_key_hash", "left_semi") for df in (old, new))
+    return old.drop("_key_hash"), new.drop("_key_hash")
+
+
 def changed_rows(old: DataFrame, new: DataFrame, key: Sequence[str], tolerance: float = 0.0, buckets: int = BUCKETS) -> DataFrame:
     """One row per key that differs: the key's columns, change ('added', 'removed' or 'changed') and
     changed_columns, the names of the columns that differ (ascending, empty unless changed).
 
     A key identifies one row of a table; null in it equals null. Numbers differ when more than
-    `tolerance` apart, other values when not exactly equal; null equals only null. Only buckets
-    of keys with different checksums are shuffled and compared row by row."""
+    `tolerance` apart, other values when not exactly equal; null equals only null. Only rows that
+    differ are shuffled whole and compared column by column."""
     columns = sorted(c for c in new.columns if c not in key)
     bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
     old, new = (df.select(*key, *columns).withColumn("_bucket", bucket) for df in (old, new))
     # One row a bucket at most, so the list may be broadcast.
     open_ = F.broadcast(changed_groups(old, new, "_bucket", [*key, *columns]))
-    left, right = (df.join(open_, "_bucket", "left_semi").select(F.struct(*key).alias(f"{side}_key"), F.struct(*columns).alias(side))
+    old, new = _only_differing(*(df.join(open_, "_bucket", "left_semi") for df in (old, new)), key, columns)
+    left, right = (df.select(F.struct(*key).alias(f"{side}_key"), F.struct(*columns).alias(side))
                    for df, side in ((old, "old"), (new, "new")))
     both = left.join(right, same_key([F.col(f"old_key.{k}") for k in key], [F.col(f"new_key.{k}") for k in key]), "full")
 

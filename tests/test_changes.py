@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ordermart.operators import changes
 from ordermart.operators.changes import changed_rows
 from ordermart.operators.joins import as_of_merge, point_in_time_join
 from ordermart.plans import history, registry, relations, summaries, upkeep
@@ -54,6 +55,19 @@ def test_changed_rows(spark):
     assert changed_rows(a, a, ["a", "b"]).count() == 0
 
 
+def test_only_differing_rows_are_compared(spark):
+    old = spark.range(20_000).select("id", F.md5(F.col("id").cast("string")).alias("text"))
+    new = old.withColumn("text", F.when(F.col("id") % 5_000 == 7, "other").otherwise(F.col("text"))).filter("id > 0")
+    left, right = changes._only_differing(old, new, ["id"], ["text"])
+    assert sorted(r.id for r in left.collect()) == [0, 7, 5_007, 10_007, 15_007]
+    assert sorted(r.id for r in right.collect()) == [7, 5_007, 10_007, 15_007]
+    # One bucket holds every key, so its checksum alone would let all rows through.
+    found = changed_rows(old, new, ["id"], buckets=1)
+    assert sorted((r.id, r.change) for r in found.collect()) == [(0, "removed"), *((n, "changed") for n in (7, 5_007, 10_007, 15_007))]
+    # Repeated rows count: two against one is a difference.
+    assert changes._only_differing(old.union(old.limit(1)), old, ["id"], ["text"])[0].count() == 2
+
+
 def test_updated_summaries_equal_a_rebuild(spark):
     pick, at = random.Random(2), lambda n: dt.datetime(2022, 1, 1, 12) + dt.timedelta(days=n)
     ids = range(40)
