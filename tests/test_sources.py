@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+import threading
 import uuid
 
 import pytest
@@ -49,6 +50,26 @@ def test_land_twice_never_doubles_and_missing_file_fails_first(spark, workdir):
     assert not os.path.exists(f"{workdir}/raw/absent")
 
 
+def test_tables_are_landed_side_by_side(spark, workdir, monkeypatch):
+    df = spark.createDataFrame(TRICKY, "review_id string, order_id string, msg string, zip string")
+    sources = {name: f"{workdir}/src/{name}" for name in ("reviews", "answers")}
+    for path in sources.values():
+        write_raw_csv(df.coalesce(1), path)
+    both_begun = threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(landing, "write_snapshot", lambda *a: (both_begun.wait(), write_snapshot(*a)))
+    report = landing.land_sources(spark, sources, f"{workdir}/raw", "2024-01-02")
+    assert [tuple(r) for r in report.collect()] == [("reviews", len(TRICKY)), ("answers", len(TRICKY))]
+
+
+def test_missing_file_leaves_all_tables_untouched(spark, workdir):
+    df = spark.createDataFrame(TRICKY, "review_id string, order_id string, msg string, zip string")
+    write_raw_csv(df.coalesce(1), f"{workdir}/src/reviews")
+    sources = {"reviews": f"{workdir}/src/reviews", "absent": f"{workdir}/src/absent"}
+    with pytest.raises(landing.MissingSource, match="absent"):
+        landing.land_sources(spark, sources, f"{workdir}/raw", "2024-01-02")
+    assert not os.path.exists(f"{workdir}/raw")
+
+
 def test_single_line_reading_refuses_quoted_line_breaks(spark, workdir):
     df = spark.createDataFrame(TRICKY, "review_id string, order_id string, msg string, zip string")
     write_raw_csv(df.coalesce(1), f"{workdir}/src/reviews")
